@@ -54,16 +54,26 @@ def route_requests(requests: DataFrame, known_line_items: DataFrame, known_adver
     return routed.withColumn("route", route).drop("_adv_known", "_li_known")
 
 
-def cut_at_goal(candidates: DataFrame, extra_cols: list[str] | None = None) -> DataFrame:
-    """Order each request's candidates by reach and keep the prefix that meets the goal.
+def cut_at_goal(
+    candidates: DataFrame,
+    extra_cols: list[str] | None = None,
+    group_col: str = "request_id",
+    key_cols: list[str] | None = None,
+) -> DataFrame:
+    """Order each group's candidates by reach and keep the prefix that meets the goal.
+
+    ``candidates`` holds one row per (group, tactic) with ``user_reach``
+    (non-null), ``average_freq_cap`` and ``number_of_impression``. Returns
+    ``key_cols`` (by default the request columns), ``extra_cols``, ``pos``
+    from 1, ``tactic``, ``impression_provided`` and ``cum_impression``.
 
-    ``candidates`` holds one row per (request, tactic) with ``user_reach``
-    (non-null), ``average_freq_cap`` and ``number_of_impression``. Returns the
-    request columns, ``pos`` from 1, ``tactic``, ``impression_provided`` and
-    ``cum_impression``, plus ``extra_cols``.
+    A group holds the candidates of one request, so the window partitions are
+    bounded by the candidate count of one entity.
     """
     extra_cols = extra_cols or []
-    order = Window.partitionBy("request_id").orderBy(F.col("user_reach").desc(), F.col("tactic").asc())
+    if key_cols is None:
+        key_cols = ["request_id", "line_item_id", "advertiser_id"]
+    order = Window.partitionBy(group_col).orderBy(F.col("user_reach").desc(), F.col("tactic").asc())
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     provided = (F.col("user_reach") * F.col("average_freq_cap")).cast("bigint")
     ranked = (
@@ -74,16 +84,7 @@ def cut_at_goal(candidates: DataFrame, extra_cols: list[str] | None = None) -> D
     before = F.col("cum_impression") - F.col("impression_provided")
     goal = F.col("number_of_impression")
     kept = ranked.where((F.col("cum_impression") <= goal) | (before < goal))
-    return kept.select(
-        "request_id",
-        "line_item_id",
-        "advertiser_id",
-        *extra_cols,
-        "pos",
-        "tactic",
-        "impression_provided",
-        "cum_impression",
-    )
+    return kept.select(*key_cols, *extra_cols, "pos", "tactic", "impression_provided", "cum_impression")
 
 
 def plan_requests(

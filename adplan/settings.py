@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -30,16 +31,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs cut long lineages with reliable checkpoints there, so a lost executor
-    never forces a recomputation from the raw tables.
+    never forces a recomputation from the raw tables. A cluster must name the
+    folder; only a local session without one gets a fresh scratch folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        path = tempfile.mkdtemp(prefix="adplan-checkpoints-")
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir()
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
