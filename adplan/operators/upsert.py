@@ -34,8 +34,17 @@ def latest_per_key(rows: DataFrame, key: str = "line_item_id", order: str = "set
 
 
 
-def merge_latest(spark: SparkSession, incoming: DataFrame, table_dir: str, schema: T.StructType) -> DataFrame:
-    """Merge ``incoming`` setups into the current table under ``table_dir`` and return the new table.
+def merge_latest(
+    spark: SparkSession,
+    incoming: DataFrame,
+    table_dir: str,
+    schema: T.StructType,
+    key: str = "line_item_id",
+    order: str = "setup_at",
+) -> DataFrame:
+    """Merge ``incoming`` rows into the current table under ``table_dir`` and return the new table.
+
+    The row with the greatest ``order`` per ``key`` wins.
 
     The table is a folder of versions; ``_CURRENT`` names the live one. A
     merge writes a new version from (stored rows + incoming rows), keeping the
@@ -47,7 +56,7 @@ def merge_latest(spark: SparkSession, incoming: DataFrame, table_dir: str, schem
     if current is not None:
         stored = spark.read.schema(schema).parquet(current)
         merged_input = stored.unionByName(merged_input)
-    merged = latest_per_key(merged_input)
+    merged = latest_per_key(merged_input, key, order)
     version = posixpath.join(table_dir, f"v-{uuid.uuid4().hex}")
     merged.write.mode("errorifexists").parquet(version)
     _write_pointer(spark, table_dir, version)
