@@ -111,6 +111,11 @@ class StoredFit:
     def metrics(self) -> DataFrame:
         return self.part("metrics")
 
+    @property
+    def fingerprint(self) -> str | None:
+        """Digest of the inputs and settings the stored outputs were fitted from."""
+        return _read_text(self.spark, posixpath.join(self.folder, "_FINGERPRINT"))
+
     @property
     def model_path(self) -> str:
         return posixpath.join(self.folder, "model")
@@ -256,3 +261,43 @@ def store_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     write_table(candidate_model_metrics(spark, data_dir), output_dir(spark, "candidate_metrics"))
     stored = spark.read.parquet(out)
     return stored.select("kind", "path", "entity", "tactic", "score", "user_reach")
+
+
+# Reference SQL --------------------------------------------------------------
+
+ENTITIES_WITHOUT_CANDIDATES_SQL = """
+WITH kw AS (SELECT * FROM kw_targeting WHERE camp_category = 'food'),
+pairs AS (
+  SELECT DISTINCT 'keyword' AS kind, 'warm' AS path, line_item_id AS entity,
+         trim(lower(regexp_replace(split_part(k, chr(9), 1), '[^A-Za-z0-9"'']', ' ', 'g')), ' ') AS tactic
+  FROM (SELECT line_item_id, unnest(keywords) AS k FROM kw) WHERE k IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'keyword', 'cold', CAST(advertiser_id AS VARCHAR),
+         trim(lower(regexp_replace(split_part(k, chr(9), 1), '[^A-Za-z0-9"'']', ' ', 'g')), ' ')
+  FROM (SELECT advertiser_id, unnest(keywords) AS k FROM kw WHERE advertiser_id IS NOT NULL) WHERE k IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'segment', 'warm', line_item_id, s
+  FROM (SELECT line_item_id, unnest(segments) AS s FROM seg_targeting) WHERE s IS NOT NULL
+  UNION ALL
+  SELECT DISTINCT 'segment', 'cold', CAST(advertiser_id AS VARCHAR), s
+  FROM (SELECT advertiser_id, unnest(segments) AS s FROM seg_targeting WHERE advertiser_id IS NOT NULL)
+  WHERE s IS NOT NULL
+),
+marked AS (
+  SELECT *, (('0x' || substr(md5('42|' || entity || '|' || tactic), 1, 8))::BIGINT % 100 >= 80) AS is_test FROM pairs
+),
+entities AS (
+  SELECT DISTINCT 'keyword' AS kind, 'warm' AS path, line_item_id AS entity FROM kw
+  UNION ALL SELECT DISTINCT 'keyword', 'cold', CAST(advertiser_id AS VARCHAR) FROM kw WHERE advertiser_id IS NOT NULL
+  UNION ALL SELECT DISTINCT 'segment', 'warm', line_item_id FROM seg_targeting
+  UNION ALL SELECT DISTINCT 'segment', 'cold', CAST(advertiser_id AS VARCHAR) FROM seg_targeting
+    WHERE advertiser_id IS NOT NULL
+),
+per_entity AS (
+  SELECT kind, path, entity, count(*) FILTER (WHERE NOT is_test) AS n_train FROM marked GROUP BY ALL
+)
+SELECT e.kind, e.path, e.entity,
+       CASE WHEN p.entity IS NULL THEN 'no_pairs' ELSE 'all_held_out' END AS reason
+FROM entities e LEFT JOIN per_entity p USING (kind, path, entity)
+WHERE p.entity IS NULL OR p.n_train = 0
+"""
