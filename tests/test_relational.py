@@ -26,6 +26,8 @@ CASES = [
     (history.existing_tactics, history.EXISTING_TACTICS_SQL),
     (history.load_keyword_history, history.LOAD_KEYWORD_HISTORY_SQL),
     (history.load_segment_history, history.LOAD_SEGMENT_HISTORY_SQL),
+    (history.upsert_line_item_keywords, history.UPSERT_LINE_ITEM_KEYWORDS_SQL),
+    (history.upsert_line_item_segments, history.UPSERT_LINE_ITEM_SEGMENTS_SQL),
     (reach.reach_in_history, reach.REACH_IN_HISTORY_SQL),
     (reach.keyword_reach, reach.KEYWORD_REACH_SQL),
     (reach.segment_reach, reach.SEGMENT_REACH_SQL),
