@@ -3,6 +3,8 @@ known ids, tactics in use, stored histories and the latest setup per line item."
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from adplan.operators import history as hist
 from adplan.operators.upsert import merge_latest
 from adplan.plans.sqlparts import clean_sql
 from adplan.settings import KEYWORD_CATEGORY, output_dir
-from adplan.sources import read_table, write_table
+from adplan.sources import read_table, table_path, write_table
 from adplan.sources.schemas import KW_TARGETING, SEG_TARGETING
 
 
@@ -105,9 +107,12 @@ def load_segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _upsert(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Merge one setup table into the current table kept for that source."""
     name = "line_item_keywords" if kind == "keyword" else "line_item_segments"
     schema = KW_TARGETING if kind == "keyword" else SEG_TARGETING
-    return merge_latest(spark, _setups(spark, data_dir, kind), output_dir(spark, name), schema)
+    source = table_path(data_dir, "kw_targeting" if kind == "keyword" else "seg_targeting")
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return merge_latest(spark, _setups(spark, data_dir, kind), output_dir(spark, name, tag), schema)
 
 
 def upsert_line_item_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
