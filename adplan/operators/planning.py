@@ -87,6 +87,22 @@ def cut_at_goal(
     return kept.select(*key_cols, *extra_cols, "pos", "tactic", "impression_provided", "cum_impression")
 
 
+def rank_candidates(candidates: DataFrame, entity_col: str) -> DataFrame:
+    """Rank each entity's candidates once: reach descending, then tactic.
+
+    Adds ``_reach_through`` (running reach up to and including the row) and
+    ``_reach_before`` (running reach before it). Candidates with a null reach
+    are dropped. The window holds one row per (entity, tactic), so its size is
+    bounded by the entity's distinct tactics, not by how often they were used.
+    """
+    usable = candidates.where(F.col("user_reach").isNotNull())
+    order = Window.partitionBy(entity_col).orderBy(F.col("user_reach").desc(), F.col("tactic").asc())
+    through = F.sum("user_reach").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return usable.withColumn("_reach_through", through).withColumn(
+        "_reach_before", F.col("_reach_through") - F.col("user_reach")
+    )
+
+
 def plan_requests(
     requests: DataFrame,
     candidates: DataFrame,
@@ -98,11 +114,37 @@ def plan_requests(
 
     ``candidates`` holds (entity_col, tactic, user_reach, ...); rows with a null
     reach are dropped before ranking. When ``existing`` (line_item_id, tactic)
-    is given, tactics the requested line item already uses are removed with a
-    left anti join.
+    is given, tactics the requested line item already uses are removed.
+
+    Requests are not joined to every candidate of their entity. Candidates are
+    ranked once per entity; a request only needs the reach-ordered prefix whose
+    running reach, less the reach of its excluded tactics, has not yet passed
+    the goal. That bound is a join condition, so a popular advertiser with many
+    requests and many tactics produces rows proportional to the plans, not to
+    requests x tactics. The exact cutoff then runs on the bounded rows.
     """
-    usable = candidates.where(F.col("user_reach").isNotNull())
-    joined = requests.join(usable, entity_col, "inner")
+    ranked = rank_candidates(candidates, entity_col)
+    reqs = requests
+    excluded = F.lit(0)
+    if existing is not None:
+        used_reach = (
+            requests.select("request_id", "line_item_id", *([entity_col] if entity_col != "line_item_id" else []))
+            .join(existing, "line_item_id")
+            .join(ranked.select(entity_col, "tactic", "user_reach"), [entity_col, "tactic"])
+            .groupBy("request_id")
+            .agg(F.sum("user_reach").alias("_excluded"))
+        )
+        reqs = requests.join(used_reach, "request_id", "left")
+        excluded = F.coalesce(F.col("r._excluded"), F.lit(0))
+    r, c = reqs.alias("r"), ranked.alias("c")
+    cap, goal = F.col("r.average_freq_cap"), F.col("r.number_of_impression")
+    within = (cap * (F.col("c._reach_before") - excluded) < goal) | (
+        cap * (F.col("c._reach_through") - excluded) <= goal
+    )
+    cand_cols = [x for x in candidates.columns if x != entity_col]
+    joined = r.join(c, (F.col(f"r.{entity_col}") == F.col(f"c.{entity_col}")) & within).select(
+        *[F.col(f"r.{x}") for x in requests.columns], *[F.col(f"c.{x}") for x in cand_cols]
+    )
     if existing is not None:
         joined = joined.join(existing, ["line_item_id", "tactic"], "left_anti")
     return cut_at_goal(joined, extra_cols)
