@@ -59,11 +59,12 @@ def explode_setups(setups: DataFrame, kind: str) -> DataFrame:
 def drop_copies(setups: DataFrame) -> DataFrame:
     """Count exact copy rows once.
 
-    Rows equal in (line_item_id, setup_at) are equal in every column, so the
-    pair is the key. Map-side partial aggregation removes most copies before
-    the shuffle.
+    Rows equal in (line_item_id, setup_at) are equal in every column, so a
+    whole-row ``distinct`` removes exactly the copies. It runs as a hash
+    aggregate with map-side partial aggregation, where a key-only
+    ``dropDuplicates`` would need a sort-based ``first`` over the arrays.
     """
-    return setups.dropDuplicates(["line_item_id", "setup_at"])
+    return setups.distinct()
 
 
 def history(setups: DataFrame, kind: str) -> DataFrame:

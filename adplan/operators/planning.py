@@ -20,10 +20,11 @@ from adplan.settings import DEFAULT_FREQ_CAP, DEFAULT_IMPRESSION_GOAL
 def prepare_requests(requests: DataFrame) -> DataFrame:
     """One row per request_id, with the default cap (1) and goal (20,000) applied.
 
-    Rows with the same request_id are redelivered copies; partial aggregation
-    drops most of them before the shuffle.
+    Rows with the same request_id are redelivered copies, equal in every
+    column, so a whole-row ``distinct`` (a hash aggregate with map-side partial
+    aggregation) drops them.
     """
-    return requests.dropDuplicates(["request_id"]).select(
+    return requests.distinct().select(
         "request_id",
         "line_item_id",
         "advertiser_id",
