@@ -8,8 +8,9 @@ highest-scoring tactics among all tactics with factors. Reach is attached,
 and hold-out pairs are scored for the metrics.
 
 Ids are mapped to dense ints with ``adplan.operators.indexing.dense_index``,
-which never collects labels to the driver. The ALS block count follows the
-session's shuffle partitions, so the factor shuffles widen with the cluster.
+which never collects labels to the driver. ALS block counts grow with the id
+counts, up to the session's shuffle partitions, so the factor shuffles widen
+with the data and the cluster.
 """
 
 from __future__ import annotations
@@ -59,12 +60,25 @@ class CandidateFit:
     metrics: DataFrame
 
 
-def _block_count(pairs: DataFrame) -> int:
-    partitions = pairs.sparkSession.conf.get("spark.sql.shuffle.partitions", "10")
+#: Ids per ALS block: enough work per task, few empty blocks on small tables.
+IDS_PER_BLOCK = 50_000
+
+
+def _block_count(ids: DataFrame, index_col: str) -> int:
+    """ALS blocks for one side: one per IDS_PER_BLOCK ids, at most the shuffle partition count.
+
+    Only the id count reaches the driver. The blocked top-k scores
+    user blocks x item blocks, so blocks sized to the data keep that product
+    small on small tables and wide on large ones.
+    """
+    partitions = ids.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
     try:
-        return max(int(partitions), 1)
+        cap = max(int(partitions), 1)
     except ValueError:
-        return 10
+        cap = 200
+    n_ids = ids.agg(F.max(index_col)).first()[0]
+    n_ids = 0 if n_ids is None else n_ids + 1
+    return max(1, min(cap, -(-n_ids // IDS_PER_BLOCK)))
 
 
 def fit_candidates(
@@ -85,7 +99,6 @@ def fit_candidates(
     items = index_side(marked, "tactic", ITEM)
     indexed = marked.join(users, entity).join(items, "tactic").persist()
     train = indexed if settings.refit else indexed.where(~F.col("is_test"))
-    blocks = _block_count(pairs)
     als = ALS(
         userCol=USER,
         itemCol=ITEM,
@@ -98,8 +111,8 @@ def fit_candidates(
         alpha=settings.alpha,
         coldStartStrategy="drop",
         seed=settings.seed,
-        numUserBlocks=blocks,
-        numItemBlocks=blocks,
+        numUserBlocks=_block_count(users, USER),
+        numItemBlocks=_block_count(items, ITEM),
     )
     model = als.fit(train.select(USER, ITEM, "rating"))
 
