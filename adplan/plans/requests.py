@@ -102,13 +102,11 @@ def segment_plan_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     return stand_in_plans(spark, data_dir, "segment", "warm")
 
 
-def goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per routed keyword request: plan length, impressions planned and whether the goal is met."""
-    setups = scoped_setups(spark, data_dir, "keyword")
-    requests = routed_requests(spark, data_dir, "keyword", setups).where(F.col("route") != "none")
-    plans = stand_in_plans(spark, data_dir, "keyword", "warm").unionByName(
-        stand_in_plans(spark, data_dir, "keyword", "cold")
-    )
+def attainment(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Per routed request of one kind: plan length, impressions planned and whether the goal is met."""
+    setups = scoped_setups(spark, data_dir, kind)
+    requests = routed_requests(spark, data_dir, kind, setups).where(F.col("route") != "none")
+    plans = stand_in_plans(spark, data_dir, kind, "warm").unionByName(stand_in_plans(spark, data_dir, kind, "cold"))
     totals = plans.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_tactics"), F.max("cum_impression").alias("planned")
     )
@@ -124,6 +122,36 @@ def goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per keyword request: how many impressions its plan provides and whether the goal is met."""
+    return attainment(spark, data_dir, "keyword")
+
+
+def segment_goal_attainment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment request: how many impressions its plan provides and whether the goal is met."""
+    return attainment(spark, data_dir, "segment")
+
+
+def request_route_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per kind and advertiser: how many requests the line item model, the fallback and nobody answer.
+
+    Shows where the advertiser fallback carries the load and which advertisers
+    ask for plans the history cannot give. A null advertiser forms its own group.
+    """
+    parts = []
+    for kind in hist.KINDS:
+        routed = routed_requests(spark, data_dir, kind)
+        parts.append(
+            routed.groupBy("advertiser_id").agg(
+                F.count(F.lit(1)).alias("n_requests"),
+                F.count_if(F.col("route") == "warm").alias("n_warm"),
+                F.count_if(F.col("route") == "cold").alias("n_cold"),
+                F.count_if(F.col("route") == "none").alias("n_none"),
+            ).select(F.lit(kind).alias("kind"), "advertiser_id", "n_requests", "n_warm", "n_cold", "n_none")
+        )
+    return parts[0].unionByName(parts[1])
+
+
 # Reference SQL --------------------------------------------------------------
 
 REQUESTS_SQL = """
@@ -220,9 +248,11 @@ KEYWORD_PLAN_WARM_SQL = stand_in_plan_sql("keyword", "warm")
 SEGMENT_PLAN_COLD_SQL = stand_in_plan_sql("segment", "cold")
 SEGMENT_PLAN_WARM_SQL = stand_in_plan_sql("segment", "warm")
 
-GOAL_ATTAINMENT_SQL = f"""
+def attainment_sql(kind: str) -> str:
+    """Reference SQL of the per-request attainment of one kind."""
+    return f"""
 WITH plans AS (
-  SELECT * FROM ({KEYWORD_PLAN_WARM_SQL}) UNION ALL SELECT * FROM ({KEYWORD_PLAN_COLD_SQL})
+  SELECT * FROM ({stand_in_plan_sql(kind, 'warm')}) UNION ALL SELECT * FROM ({stand_in_plan_sql(kind, 'cold')})
 ), totals AS (
   SELECT request_id, count(*) AS n_tactics, max(cum_impression) AS planned FROM plans GROUP BY request_id
 )
@@ -230,6 +260,20 @@ SELECT r.request_id, r.route, r.number_of_impression,
        CAST(coalesce(t.n_tactics, 0) AS BIGINT) AS n_tactics,
        CAST(coalesce(t.planned, 0) AS BIGINT) AS planned,
        coalesce(t.planned, 0) >= r.number_of_impression AS met
-FROM ({_routed_sql('keyword')}) r LEFT JOIN totals t USING (request_id)
+FROM ({_routed_sql(kind)}) r LEFT JOIN totals t USING (request_id)
 WHERE r.route <> 'none'
 """
+
+
+GOAL_ATTAINMENT_SQL = attainment_sql("keyword")
+SEGMENT_GOAL_ATTAINMENT_SQL = attainment_sql("segment")
+REQUEST_ROUTE_SUMMARY_SQL = f"""
+SELECT 'keyword' AS kind, advertiser_id, count(*) AS n_requests,
+       count(*) FILTER (WHERE route = 'warm') AS n_warm, count(*) FILTER (WHERE route = 'cold') AS n_cold,
+       count(*) FILTER (WHERE route = 'none') AS n_none
+FROM ({_routed_sql('keyword')}) GROUP BY advertiser_id
+UNION ALL
+SELECT 'segment', advertiser_id, count(*), count(*) FILTER (WHERE route = 'warm'),
+       count(*) FILTER (WHERE route = 'cold'), count(*) FILTER (WHERE route = 'none')
+FROM ({_routed_sql('segment')}) GROUP BY advertiser_id
+"""

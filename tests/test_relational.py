@@ -40,6 +40,8 @@ CASES = [
     (requests.segment_plan_cold, requests.SEGMENT_PLAN_COLD_SQL),
     (requests.segment_plan_warm, requests.SEGMENT_PLAN_WARM_SQL),
     (requests.goal_attainment, requests.GOAL_ATTAINMENT_SQL),
+    (requests.segment_goal_attainment, requests.SEGMENT_GOAL_ATTAINMENT_SQL),
+    (requests.request_route_summary, requests.REQUEST_ROUTE_SUMMARY_SQL),
 ]
 
 
