@@ -86,3 +86,32 @@ def test_segment_reach_stream_survives_a_restart(spark, odd):
     expected = reach.segment_reach(spark, odd)
     assert rows_of(final.collect()) == rows_of(expected.collect())
     assert SEG_REACH.fieldNames()[0] == "user_segment"
+
+
+def test_plan_request_stream_answers_each_request_once(spark, odd):
+    from adplan.plans import recommend
+    from adplan.plans.candidates import candidate_model
+    from adplan.plans.requests import scoped_setups
+
+    scratch = tempfile.mkdtemp(prefix="stream-req-")
+    requests = read_table(spark, odd, "plan_requests")
+    parts = _split_into_files(spark, requests, os.path.join(scratch, "parts"), 3)
+    watched = os.path.join(scratch, "in")
+    os.makedirs(watched)
+    sink, ck = os.path.join(scratch, "out"), os.path.join(scratch, "ck")
+    setups = scoped_setups(spark, odd, "keyword")
+    warm = candidate_model(spark, odd, "keyword", "warm").candidates
+    cold = candidate_model(spark, odd, "keyword", "cold").candidates
+    _stage(parts, watched, 1)
+    jobs.run_plan_requests(spark, watched, sink, ck, setups, warm, cold)
+    _stage(parts, watched, 3)
+    jobs.run_plan_requests(spark, watched, sink, ck, setups, warm, cold)
+    # A redelivered copy of every request arrives after the restart; it must add nothing.
+    copies = os.path.join(scratch, "redelivered")
+    requests.write.parquet(copies)
+    for f in os.listdir(copies):
+        if f.endswith(".parquet"):
+            os.link(os.path.join(copies, f), os.path.join(watched, "copy-" + f))
+    final = jobs.run_plan_requests(spark, watched, sink, ck, setups, warm, cold)
+    expected = recommend.recommend_keywords(spark, odd)
+    assert rows_of(final.collect()) == rows_of(expected.collect())
