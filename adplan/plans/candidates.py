@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from adplan.operators import history as hist
 from adplan.operators.candidates import CandidateSettings, fit_candidates, unserved_entities
+from adplan.operators.splits import split_pairs
 from adplan.plans.requests import scoped_reach, scoped_setups
 from adplan.settings import KEYWORD_CATEGORY, output_dir
 from adplan.sources import write_table
@@ -229,6 +230,49 @@ def entities_without_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return out
 
 
+def _hits(spark: SparkSession, data_dir: str, kind: str, path: str, settings: CandidateSettings) -> DataFrame:
+    """n_test, n_hits and hit_rate of one model's candidates over its held-out pairs."""
+    entity = hist.ENTITY_COLUMN[path]
+    pairs = split_pairs(hist.interactions(scoped_setups(spark, data_dir, kind), kind, path), path)
+    trained = pairs.where(~F.col("is_test")).select(entity).distinct()
+    held = pairs.where(F.col("is_test")).join(trained, entity, "left_semi").select(entity, "tactic")
+    cands = candidate_model(spark, data_dir, kind, path, settings).candidates.select(
+        entity, "tactic", F.lit(1).alias("_hit")
+    )
+    scored = held.join(cands, [entity, "tactic"], "left")
+    n_hits = F.count_if(F.col("_hit").isNotNull())
+    return scored.agg(F.count(F.lit(1)).alias("n_test"), n_hits.alias("n_hits")).select(
+        "n_test", "n_hits", F.try_divide(F.col("n_hits").cast("double"), F.col("n_test")).alias("hit_rate")
+    )
+
+
+def candidate_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out pairs whose tactic is among the entity's top candidates, per model.
+
+    Held-out pairs of entities that have a training pair count; a hit is a
+    held-out tactic among the entity's stored candidates. Unlike RMSE on
+    all-ones ratings, this measures ranking, and it compares the explicit and
+    implicit keyword models on the same split.
+    """
+    variants = [
+        ("keyword", "warm", "explicit", CandidateSettings()),
+        ("keyword", "warm", "implicit", CandidateSettings(implicit_prefs=True)),
+        ("keyword", "cold", "explicit", CandidateSettings()),
+        ("segment", "warm", "explicit", CandidateSettings()),
+        ("segment", "cold", "explicit", CandidateSettings()),
+    ]
+    parts = [
+        _hits(spark, data_dir, kind, path, settings).select(
+            F.lit(kind).alias("kind"), F.lit(path).alias("path"), F.lit(feedback).alias("feedback"), "*"
+        )
+        for kind, path, feedback, settings in variants
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def stored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates of all four models as one table keyed by kind, path and entity text."""
     parts = []

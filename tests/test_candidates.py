@@ -153,3 +153,13 @@ def test_recommend_laws(spark, odd, kind):
                 assert (r.line_item_id, r.tactic) not in used
         reach_order = [(-r.impression_provided, r.tactic) for r in rows]
         assert reach_order == sorted(reach_order)
+
+
+def test_hit_rate_counts_servable_held_out_pairs(spark, odd):
+    rates = {(r.kind, r.path, r.feedback): r for r in candidates.candidate_hit_rate(spark, odd).collect()}
+    assert len(rates) == 5
+    metrics = {(r.kind, r.path): r for r in candidates.candidate_model_metrics(spark, odd).collect()}
+    for (kind, path, _), r in rates.items():
+        assert 0 <= r.n_hits <= r.n_test <= metrics[(kind, path)].n_test
+        assert r.hit_rate is None or 0.0 <= r.hit_rate <= 1.0
+    assert rates[("keyword", "warm", "explicit")].n_test == rates[("keyword", "warm", "implicit")].n_test
