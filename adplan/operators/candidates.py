@@ -58,10 +58,16 @@ class CandidateFit:
     holdout: DataFrame
     factors: DataFrame
     metrics: DataFrame
+    persisted: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Unpersist the frames the fit cached; call once its outputs are stored."""
+        for df in self.persisted:
+            df.unpersist()
 
 
 #: Ids per ALS block: enough work per task, few empty blocks on small tables.
-IDS_PER_BLOCK = 50_000
+IDS_PER_BLOCK = 10_000
 
 
 def _block_count(ids: DataFrame, index_col: str) -> int:
@@ -142,7 +148,7 @@ def fit_candidates(
     )
 
     metrics = holdout_metrics(marked, holdout)
-    return CandidateFit(model, candidates, holdout, factors, metrics)
+    return CandidateFit(model, candidates, holdout, factors, metrics, (marked, indexed))
 
 
 def holdout_metrics(marked: DataFrame, holdout: DataFrame) -> DataFrame:

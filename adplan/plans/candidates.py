@@ -21,7 +21,7 @@ from adplan.operators import history as hist
 from adplan.operators.candidates import CandidateSettings, fit_candidates, unserved_entities
 from adplan.operators.splits import split_pairs
 from adplan.plans.requests import scoped_reach, scoped_setups
-from adplan.settings import KEYWORD_CATEGORY, output_dir
+from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir
 from adplan.sources import write_table
 
 PARTS = ("candidates", "holdout", "factors", "metrics")
@@ -149,10 +149,33 @@ def candidate_model(
     write_table(fit.factors, posixpath.join(folder, "factors"))
     write_table(fit.metrics, posixpath.join(folder, "metrics"))
     _write_text(spark, marker, digest)
-    spark.catalog.clearCache()
+    fit.release()
     return stored
 
 
+def candidate_models(
+    spark: SparkSession,
+    data_dir: str,
+    models: list[tuple[str, str]],
+    settings: CandidateSettings = CandidateSettings(),
+) -> dict[tuple[str, str], StoredFit]:
+    """Stored fits of several independent models, fitted concurrently where needed.
+
+    Each model is its own chain of Spark jobs writing to its own folder, so
+    the jobs are submitted from separate threads and share the cluster; small
+    stages of one fit no longer leave executors idle while another waits.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    checkpoint_dir(spark)
+    with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
+        futures = {m: pool.submit(candidate_model, spark, data_dir, m[0], m[1], settings) for m in models}
+        return {m: f.result() for m, f in futures.items()}
+
+
+ALL_MODELS = [(kind, path) for kind in hist.KINDS for path in hist.PATHS]
+
+
 def keyword_candidates_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to 15 keyword candidates per known line item, learned from the food keyword history."""
     return candidate_model(spark, data_dir, "keyword", "warm").candidates
@@ -199,12 +222,12 @@ def als_score_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out size and RMSE of each of the four candidate models."""
+    fits = candidate_models(spark, data_dir, ALL_MODELS)
     parts = [
-        candidate_model(spark, data_dir, kind, path).metrics.select(
+        fits[(kind, path)].metrics.select(
             F.lit(kind).alias("kind"), F.lit(path).alias("path"), "n_pairs", "n_train", "n_test", "n_scored", "rmse"
         )
-        for kind in hist.KINDS
-        for path in hist.PATHS
+        for kind, path in ALL_MODELS
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -275,20 +298,18 @@ def candidate_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates of all four models as one table keyed by kind, path and entity text."""
-    parts = []
-    for kind in hist.KINDS:
-        for path in hist.PATHS:
-            cands = candidate_model(spark, data_dir, kind, path).candidates
-            parts.append(
-                cands.select(
-                    F.lit(kind).alias("kind"),
-                    F.lit(path).alias("path"),
-                    hist.entity_text(path).alias("entity"),
-                    "tactic",
-                    "score",
-                    "user_reach",
-                )
-            )
+    fits = candidate_models(spark, data_dir, ALL_MODELS)
+    parts = [
+        fits[(kind, path)].candidates.select(
+            F.lit(kind).alias("kind"),
+            F.lit(path).alias("path"),
+            hist.entity_text(path).alias("entity"),
+            "tactic",
+            "score",
+            "user_reach",
+        )
+        for kind, path in ALL_MODELS
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -40,11 +40,13 @@ def split_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense index of each line item and keyword tactic of the food keyword pairs, most frequent first."""
-    pairs = model_pairs(spark, data_dir, "keyword", "warm").cache()
+    pairs = model_pairs(spark, data_dir, "keyword", "warm").persist()
     line_items = index_side(pairs, "line_item_id", "idx").select(
         F.lit("line_item").alias("side"), F.col("line_item_id").alias("id"), "idx"
     )
     tactics = index_side(pairs, "tactic", "idx").select(F.lit("tactic").alias("side"), F.col("tactic").alias("id"), "idx")
+    # Both indices are checkpointed already, so the pairs are no longer needed.
+    pairs.unpersist()
     return line_items.unionByName(tactics)
 
 
@@ -70,7 +72,7 @@ def one_hot_tactics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pairs = model_pairs(spark, data_dir, "segment", "warm")
     weights = pairs.groupBy("tactic").agg(F.count(F.lit(1)).alias("_weight"))
-    indexed = dense_index(weights, "tactic", "_weight", "idx").cache()
+    indexed = dense_index(weights, "tactic", "_weight", "idx")
     size = indexed.agg(F.count(F.lit(1))).first()[0]
     vector = F.transform(
         F.sequence(F.lit(0), F.lit(max(size - 1, 0))),
