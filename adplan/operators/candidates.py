@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adplan.operators.history import ENTITY_COLUMN, entity_text
-from adplan.operators.indexing import index_side
+from adplan.operators.indexing import index_both_sides
 from adplan.operators.splits import split_pairs
 from adplan.settings import ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, SEED, TOP_K
 
@@ -100,9 +100,12 @@ def fit_candidates(
     """
     entity = ENTITY_COLUMN[path]
     marked = split_pairs(pairs, path).persist()
-    tie = "_entity_text" if path == "cold" else None
-    users = index_side(marked, entity, USER, tie_col=tie)
-    items = index_side(marked, "tactic", ITEM)
+    index = index_both_sides(marked, entity)
+    entity_type = dict(marked.dtypes)[entity]
+    users = index.where(F.col("side") == "entity").select(
+        F.col("key").cast(entity_type).alias(entity), F.col("idx").alias(USER)
+    )
+    items = index.where(F.col("side") == "tactic").select(F.col("key").alias("tactic"), F.col("idx").alias(ITEM))
     indexed = marked.join(users, entity).join(items, "tactic").persist()
     train = indexed if settings.refit else indexed.where(~F.col("is_test"))
     als = ALS(

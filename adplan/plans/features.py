@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adplan.operators import history as hist
-from adplan.operators.indexing import dense_index, index_side
+from adplan.operators.indexing import dense_index, index_both_sides
 from adplan.operators.splits import split_pairs
 from adplan.plans.requests import scoped_setups
 from adplan.plans.sqlparts import clean_sql, is_test_sql
@@ -40,14 +40,10 @@ def split_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense index of each line item and keyword tactic of the food keyword pairs, most frequent first."""
-    pairs = model_pairs(spark, data_dir, "keyword", "warm").persist()
-    line_items = index_side(pairs, "line_item_id", "idx").select(
-        F.lit("line_item").alias("side"), F.col("line_item_id").alias("id"), "idx"
-    )
-    tactics = index_side(pairs, "tactic", "idx").select(F.lit("tactic").alias("side"), F.col("tactic").alias("id"), "idx")
-    # Both indices are checkpointed already, so the pairs are no longer needed.
-    pairs.unpersist()
-    return line_items.unionByName(tactics)
+    pairs = model_pairs(spark, data_dir, "keyword", "warm")
+    index = index_both_sides(pairs, "line_item_id")
+    side = F.when(F.col("side") == "entity", F.lit("line_item")).otherwise(F.col("side"))
+    return index.select(side.alias("side"), F.col("key").alias("id"), "idx")
 
 
 def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +52,11 @@ def index_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Advertisers tie-break on their decimal text, so "10" precedes "2".
     """
     pairs = model_pairs(spark, data_dir, "segment", "cold")
-    adv = index_side(pairs, "advertiser_id", "advertiser_idx", tie_col="_adv_text")
-    seg = index_side(pairs, "tactic", "segment_idx")
+    index = index_both_sides(pairs, "advertiser_id")
+    adv = index.where(F.col("side") == "entity").select(
+        F.col("key").cast("bigint").alias("advertiser_id"), F.col("idx").alias("advertiser_idx")
+    )
+    seg = index.where(F.col("side") == "tactic").select(F.col("key").alias("tactic"), F.col("idx").alias("segment_idx"))
     return pairs.join(adv, "advertiser_id").join(seg, "tactic").select(
         "advertiser_id", "tactic", "rating", "advertiser_idx", "segment_idx"
     )

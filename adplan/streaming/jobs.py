@@ -12,7 +12,7 @@ from adplan.functions.text import clean_keyword
 from adplan.operators import history as hist
 from adplan.operators import planning
 from adplan.operators.upsert import current_version, merge_latest
-from adplan.plans.candidates import candidate_model
+from adplan.plans.candidates import candidate_models
 from adplan.plans.history import LOAD_KEYWORD_HISTORY_SQL
 from adplan.plans.reach import SEGMENT_REACH_SQL
 from adplan.plans.recommend import PLAN_COLUMNS, plan_from_candidates
@@ -199,8 +199,8 @@ def read_plans(spark: SparkSession, sink: str) -> DataFrame:
 def stream_plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer keyword plan requests as they arrive on a stream, from candidates fitted beforehand."""
     setups = scoped_setups(spark, data_dir, "keyword")
-    warm = candidate_model(spark, data_dir, "keyword", "warm").candidates
-    cold = candidate_model(spark, data_dir, "keyword", "cold").candidates
+    fits = candidate_models(spark, data_dir, [("keyword", "warm"), ("keyword", "cold")])
+    warm, cold = fits[("keyword", "warm")].candidates, fits[("keyword", "cold")].candidates
     source = table_path(data_dir, "plan_requests")
     checkpoint, sink = _stream_folders(spark, "plan_requests", source)
     return run_plan_requests(spark, source, sink, checkpoint, setups, warm, cold)

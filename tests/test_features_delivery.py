@@ -125,3 +125,17 @@ def test_scaler_hand_case(spark):
     assert [r.s for r in out] == [-0.5, 2.0]
     rounded = spark.createDataFrame([(2.5,), (3.5,)], "v double").select(F.bround("v", 0).alias("r")).collect()
     assert [r.r for r in rounded] == [2.0, 4.0]
+
+
+def test_grouped_dense_index_numbers_each_group_from_zero(spark):
+    from adplan.operators.indexing import dense_index
+
+    rows = [("a", f"id{i:03d}", i % 5) for i in range(120)] + [("b", f"k{i:02d}", i % 3) for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, id string, w bigint")
+    got = {}
+    for parts in (1, 7):
+        got[parts] = {(r.g, r.id): r.idx for r in dense_index(df.repartition(parts), "id", "w", group_col="g").collect()}
+    assert got[1] == got[7]
+    for g in ("a", "b"):
+        members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
+        assert [got[1][(g, r[1])] for r in members] == list(range(len(members)))
