@@ -66,6 +66,10 @@ class CandidateFit:
             df.unpersist()
 
 
+#: Alternating passes between reliable checkpoints of the factors, so a lost
+#: executor recomputes at most this many passes.
+ALS_CHECKPOINT_INTERVAL = 2
+
 #: Ids per ALS block: enough work per task, few empty blocks on small tables.
 IDS_PER_BLOCK = 10_000
 
@@ -122,6 +126,7 @@ def fit_candidates(
         seed=settings.seed,
         numUserBlocks=_block_count(users, USER),
         numItemBlocks=_block_count(items, ITEM),
+        checkpointInterval=ALS_CHECKPOINT_INTERVAL,
     )
     model = als.fit(train.select(USER, ITEM, "rating"))
 
