@@ -15,7 +15,7 @@ from adplan.operators import history as hist
 from adplan.operators import planning
 from adplan.operators import reach as rch
 from adplan.plans.sqlparts import clean_sql
-from adplan.settings import KEYWORD_CATEGORY, output_dir
+from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir
 from adplan.sources import read_table, write_table
 
 PLAN_COLUMNS = [
@@ -74,11 +74,18 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def stand_in_plans(spark: SparkSession, data_dir: str, kind: str, route: str) -> DataFrame:
     """Plans of one kind and route from the advertiser's own tactics with their reach."""
     setups = scoped_setups(spark, data_dir, kind)
-    requests = routed_requests(spark, data_dir, kind, setups).where(F.col("route") == route)
-    candidates = hist.interactions(setups, kind, "cold").select("advertiser_id", "tactic").join(
-        scoped_reach(spark, data_dir, kind, setups), "tactic"
+    # Requests, candidates and tactics in use each feed several branches of
+    # the plan; reliable checkpoints derive them from the tables once and cut
+    # the lineage there.
+    checkpoint_dir(spark)
+    requests = routed_requests(spark, data_dir, kind, setups).where(F.col("route") == route).checkpoint()
+    candidates = (
+        hist.interactions(setups, kind, "cold")
+        .select("advertiser_id", "tactic")
+        .join(scoped_reach(spark, data_dir, kind, setups), "tactic")
+        .checkpoint()
     )
-    existing = hist.existing_tactics(setups, kind) if route == "warm" else None
+    existing = hist.existing_tactics(setups, kind).checkpoint() if route == "warm" else None
     return planning.plan_requests(requests, candidates, "advertiser_id", existing).select(*PLAN_COLUMNS)
 
 

@@ -152,3 +152,45 @@ def test_request_defaults_and_copies(spark):
     )
     got = sorted(tuple(r)[:5] for r in planning.prepare_requests(reqs).collect())
     assert got == [(1, "a", 5, 1, 20000), (2, "b", None, 3, 700)]
+
+
+def _brute_force_plans(requests, candidates, existing):
+    """Plans by direct enumeration: every candidate of the entity, in reach order, cut at the goal."""
+    out = []
+    for rid, li, ent, cap, goal in requests:
+        rows = [c for c in candidates if c[0] == ent and c[2] is not None and (li, c[1]) not in existing]
+        rows.sort(key=lambda c: (-c[2], c[1]))
+        cum = 0
+        for pos, (_, tactic, reach) in enumerate(rows, start=1):
+            provided = reach * cap
+            before, cum = cum, cum + provided
+            if cum <= goal or before < goal:
+                out.append((rid, li, ent, pos, tactic, provided, cum))
+    return sorted(out)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_plan_requests_equals_brute_force(spark, seed):
+    import random
+
+    rng = random.Random(seed)
+    reach_values = [0, 0, 10, 500, 500, 1000, 2500, 4000, 9000, None]
+    if seed == 3:
+        reach_values.append(-300)  # a negative reach forces the all-candidates path
+    candidates = [
+        (ent, f"t{t:02d}", rng.choice(reach_values)) for ent in (1, 2, 3) for t in range(rng.randint(0, 25))
+    ]
+    existing = {(f"li{rng.randint(0, 5)}", f"t{rng.randint(0, 25):02d}") for _ in range(25)}
+    requests = [
+        (i, f"li{rng.randint(0, 5)}", rng.randint(1, 4), rng.choice([0, 1, 1, 2, 3]), rng.choice([0, 1, 900, 5000, 20000, 10**6]))
+        for i in range(40)
+    ]
+    req_df = spark.createDataFrame(
+        requests, "request_id bigint, line_item_id string, advertiser_id bigint, average_freq_cap bigint, number_of_impression bigint"
+    )
+    cand_df = spark.createDataFrame(candidates, "advertiser_id bigint, tactic string, user_reach bigint")
+    ex_df = spark.createDataFrame(sorted(existing), "line_item_id string, tactic string")
+    got = sorted(tuple(r) for r in planning.plan_requests(req_df, cand_df, "advertiser_id", ex_df).collect())
+    assert got == _brute_force_plans(requests, candidates, existing)
+    got_cold = sorted(tuple(r) for r in planning.plan_requests(req_df, cand_df, "advertiser_id").collect())
+    assert got_cold == _brute_force_plans(requests, candidates, set())
