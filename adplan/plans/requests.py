@@ -71,49 +71,54 @@ def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def stand_in_plans(spark: SparkSession, data_dir: str, kind: str, route: str) -> DataFrame:
-    """Plans of one kind and route from the advertiser's own tactics with their reach."""
+def stand_in_plans(spark: SparkSession, data_dir: str, kind: str, routes: tuple[str, ...]) -> DataFrame:
+    """Plans of one kind for requests on ``routes``, from the advertiser's own tactics with their reach.
+
+    Tactics the requested line item already uses are removed when warm
+    requests are included; a cold request's line item has no history in the
+    scope, so the removal never touches it and both routes share one pass.
+    """
     setups = scoped_setups(spark, data_dir, kind)
     # Requests, candidates and tactics in use each feed several branches of
     # the plan; reliable checkpoints derive them from the tables once and cut
     # the lineage there.
     checkpoint_dir(spark)
-    requests = routed_requests(spark, data_dir, kind, setups).where(F.col("route") == route).checkpoint()
+    requests = routed_requests(spark, data_dir, kind, setups).where(F.col("route").isin(*routes)).checkpoint()
     candidates = (
         hist.interactions(setups, kind, "cold")
         .select("advertiser_id", "tactic")
         .join(scoped_reach(spark, data_dir, kind, setups), "tactic")
         .checkpoint()
     )
-    existing = hist.existing_tactics(setups, kind).checkpoint() if route == "warm" else None
+    existing = hist.existing_tactics(setups, kind).checkpoint() if "warm" in routes else None
     return planning.plan_requests(requests, candidates, "advertiser_id", existing).select(*PLAN_COLUMNS)
 
 
 def keyword_plan_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """New line items: advertiser keywords in reach order until the impression goal is met."""
-    return stand_in_plans(spark, data_dir, "keyword", "cold")
+    return stand_in_plans(spark, data_dir, "keyword", ("cold",))
 
 
 def keyword_plan_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known line items: advertiser keywords they do not use yet, until the goal is met."""
-    return stand_in_plans(spark, data_dir, "keyword", "warm")
+    return stand_in_plans(spark, data_dir, "keyword", ("warm",))
 
 
 def segment_plan_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     """New line items: advertiser segments in reach order until the impression goal is met."""
-    return stand_in_plans(spark, data_dir, "segment", "cold")
+    return stand_in_plans(spark, data_dir, "segment", ("cold",))
 
 
 def segment_plan_warm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known line items: advertiser segments they do not use yet, until the goal is met."""
-    return stand_in_plans(spark, data_dir, "segment", "warm")
+    return stand_in_plans(spark, data_dir, "segment", ("warm",))
 
 
 def attainment(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Per routed request of one kind: plan length, impressions planned and whether the goal is met."""
     setups = scoped_setups(spark, data_dir, kind)
     requests = routed_requests(spark, data_dir, kind, setups).where(F.col("route") != "none")
-    plans = stand_in_plans(spark, data_dir, kind, "warm").unionByName(stand_in_plans(spark, data_dir, kind, "cold"))
+    plans = stand_in_plans(spark, data_dir, kind, ("warm", "cold"))
     totals = plans.groupBy("request_id").agg(
         F.count(F.lit(1)).alias("n_tactics"), F.max("cum_impression").alias("planned")
     )
