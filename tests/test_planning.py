@@ -194,3 +194,25 @@ def test_plan_requests_equals_brute_force(spark, seed):
     assert got == _brute_force_plans(requests, candidates, existing)
     got_cold = sorted(tuple(r) for r in planning.plan_requests(req_df, cand_df, "advertiser_id").collect())
     assert got_cold == _brute_force_plans(requests, candidates, set())
+
+
+def test_plan_requests_splits_a_popular_entity(spark):
+    import random
+
+    rng = random.Random(7)
+    candidates = [(1, f"t{t:02d}", rng.choice([0, 10, 500, 2500, 9000])) for t in range(6)]
+    candidates += [(2, f"t{t:02d}", rng.choice([10, 500])) for t in range(3)]
+    existing = {("li1", "t01"), ("li2", "t03")}
+    requests = [
+        (i, f"li{i % 4}", 1 if i < 60 else 2, rng.choice([1, 2, 3]), rng.choice([100, 3000, 9000, 20000, 10**6]))
+        for i in range(70)
+    ]
+    req_df = spark.createDataFrame(
+        requests, "request_id bigint, line_item_id string, advertiser_id bigint, average_freq_cap bigint, number_of_impression bigint"
+    )
+    cand_df = spark.createDataFrame(candidates, "advertiser_id bigint, tactic string, user_reach bigint")
+    ex_df = spark.createDataFrame(sorted(existing), "line_item_id string, tactic string")
+    # Four requests per task splits advertiser 1 (60 requests, 6 candidates) into 10 salts.
+    plans = planning.plan_requests(req_df, cand_df, "advertiser_id", ex_df, requests_per_task=4)
+    got = sorted(tuple(r) for r in plans.collect())
+    assert got == _brute_force_plans(requests, candidates, existing)
