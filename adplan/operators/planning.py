@@ -211,10 +211,10 @@ def plan_requests(
         reqs = reqs.join(used_reach, "request_id", "left")
         excluded = F.coalesce(F.col("_excluded"), F.lit(0))
     cap, goal = F.col("average_freq_cap"), F.col("number_of_impression")
-    per_user = goal.cast("double") / cap.cast("double")
-    reqs = reqs.withColumn("_t_before", excluded + F.ceil(per_user)).withColumn(
-        "_t_through", excluded + F.floor(per_user)
-    )
+    # A kept rank has cap * (before - excluded) < goal, or cap * (through -
+    # excluded) <= goal with before <= through; either way before is at most
+    # excluded + floor(goal / cap). Ranks within that bound form a prefix.
+    reqs = reqs.withColumn("_t_before", excluded + F.floor(goal.cast("double") / cap.cast("double")))
     fallback = (F.col("_min_reach") < 0) | (cap <= 0)
     monotone = reqs.where(~fallback)
     salts = _salts(monotone, entity_col, requests_per_task)
@@ -224,13 +224,8 @@ def plan_requests(
     salted_ranked = ranked.join(salts, entity_col).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
     )
-    before = _rows_before(salted_ranked, salted_reqs, entity_col, "_reach_before", "_t_before", strict=True)
-    through = _rows_before(salted_ranked, salted_reqs, entity_col, "_reach_through", "_t_through", strict=False)
-    bounds = (
-        before.withColumnRenamed("_count", "_p_before")
-        .join(through.withColumnRenamed("_count", "_p_through"), "request_id")
-        .select("request_id", F.greatest("_p_before", "_p_through").alias("_p"))
-    )
+    bounds = _rows_before(salted_ranked, salted_reqs, entity_col, "_reach_before", "_t_before", strict=False)
+    bounds = bounds.withColumnRenamed("_count", "_p")
     sized = reqs.join(bounds, "request_id", "left").withColumn(
         "_p", F.when(fallback, F.col("_n")).otherwise(F.col("_p"))
     )
