@@ -84,16 +84,12 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
 
 
 def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
+    """Point ``_CURRENT`` at ``version``: one small file, rewritten in place."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    final = jvm.org.apache.hadoop.fs.Path(_pointer_path(table_dir))
-    staged = jvm.org.apache.hadoop.fs.Path(posixpath.join(table_dir, f"_CURRENT.{uuid.uuid4().hex}"))
-    fs = final.getFileSystem(conf)
-    out = fs.create(staged, True)
+    pointer = jvm.org.apache.hadoop.fs.Path(_pointer_path(table_dir))
+    out = pointer.getFileSystem(conf).create(pointer, True)
     try:
         out.write(bytearray(version.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(final):
-        fs.delete(final, False)
-    fs.rename(staged, final)

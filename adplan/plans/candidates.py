@@ -1,11 +1,14 @@
 """Candidate-model jobs: fit each ALS model once, store what it produces, and serve it.
 
-A fitted model's outputs are stored under ``output_dir/models/<name>``:
-the candidates, the scored hold-out pairs, the factors, the metrics row and
-the ALS model itself. A ``_FINGERPRINT`` file, written last, names the input
-files (with size and modification time) and the settings of the fit. A later
-job with the same fingerprint reads the stored outputs instead of refitting;
-new history or reach, or other settings, trigger a fresh fit.
+A fitted model's outputs are stored in a new folder under
+``output_dir/models/<name>`` per fit: the candidates, the scored hold-out
+pairs, the factors, the metrics row and the ALS model itself. A
+``_FINGERPRINT`` marker, written last, holds a digest of the input files (with
+size and modification time) and the settings, and names the live fit folder.
+A later job with the same digest reads the stored outputs instead of
+refitting; new history or reach, or other settings, trigger a fresh fit. A
+fit that fails midway leaves the previous marker, and so the previous
+complete fit, live.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,12 +64,6 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
-def _delete_marker(spark: SparkSession, path: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if fs.exists(jpath):
-        fs.delete(jpath, False)
-
-
 def fingerprint(spark: SparkSession, inputs: list[DataFrame], settings: dict) -> str:
     """Digest of the input files (path, size, modification time) and the settings."""
     files = []
@@ -90,8 +88,8 @@ def model_name(kind: str, path: str, settings: CandidateSettings) -> str:
 class StoredFit:
     """The stored outputs of one fitted candidate model, read back as DataFrames."""
 
-    def __init__(self, spark: SparkSession, folder: str, kind: str, path: str):
-        self.spark, self.folder, self.kind, self.path = spark, folder, kind, path
+    def __init__(self, spark: SparkSession, root: str, folder: str, kind: str, path: str):
+        self.spark, self.root, self.folder, self.kind, self.path = spark, root, folder, kind, path
 
     def part(self, name: str) -> DataFrame:
         return self.spark.read.parquet(posixpath.join(self.folder, name))
@@ -114,8 +112,9 @@ class StoredFit:
 
     @property
     def fingerprint(self) -> str | None:
-        """Digest of the inputs and settings the stored outputs were fitted from."""
-        return _read_text(self.spark, posixpath.join(self.folder, "_FINGERPRINT"))
+        """Digest of the inputs and settings the live stored outputs were fitted from."""
+        marker = _read_text(self.spark, posixpath.join(self.root, "_FINGERPRINT"))
+        return marker.split("\n")[0] if marker else None
 
     @property
     def model_path(self) -> str:
@@ -132,23 +131,26 @@ def candidate_model(
     """The stored fit of a candidate model, fitting and storing it first when needed."""
     setups = scoped_setups(spark, data_dir, kind)
     reach_table = scoped_reach(spark, data_dir, kind, setups)
-    folder = output_dir(spark, "models", model_name(kind, path, settings))
-    marker = posixpath.join(folder, "_FINGERPRINT")
+    root = output_dir(spark, "models", model_name(kind, path, settings))
+    marker = posixpath.join(root, "_FINGERPRINT")
     scope = {"kind": kind, "path": path, "category": KEYWORD_CATEGORY if kind == "keyword" else None}
     digest = fingerprint(spark, [setups, reach_table], {**scope, **settings.__dict__})
-    stored = StoredFit(spark, folder, kind, path)
-    if _read_text(spark, marker) == digest:
-        return stored
-    _delete_marker(spark, marker)
+    stored_marker = _read_text(spark, marker)
+    if stored_marker:
+        stored_digest, _, live = stored_marker.partition("\n")
+        if stored_digest == digest and live:
+            return StoredFit(spark, root, live, kind, path)
+    folder = posixpath.join(root, f"fit-{uuid.uuid4().hex}")
+    stored = StoredFit(spark, root, folder, kind, path)
     pairs = hist.interactions(setups, kind, path)
     fit = fit_candidates(pairs, path, reach_table, settings)
-    fit.model.write().overwrite().save(stored.model_path)
+    fit.model.write().save(stored.model_path)
     entity = hist.ENTITY_COLUMN[path]
     write_table(fit.candidates.repartition(entity).sortWithinPartitions(entity), posixpath.join(folder, "candidates"))
     write_table(fit.holdout, posixpath.join(folder, "holdout"))
     write_table(fit.factors, posixpath.join(folder, "factors"))
     write_table(fit.metrics, posixpath.join(folder, "metrics"))
-    _write_text(spark, marker, digest)
+    _write_text(spark, marker, f"{digest}\n{folder}")
     fit.release()
     return stored
 
