@@ -4,7 +4,8 @@
    fixed order. The order puts shingles that are frequent in the corpus last,
    so passages that many texts share seldom bring texts together.
 2. Each text is first compared with one other text only, the hub with which it
-   shares most of these shingles. That joins groups of copies at linear cost.
+   shares most of these shingles, if they are a good part of them. That joins
+   groups of copies at linear cost.
 3. Texts that still share a shingle across groups go through signature trees.
    A node holds the OR of its texts' token bitmaps and their range of sizes;
    pairs of nodes are traversed together and dropped when even the largest
@@ -29,11 +30,13 @@ SHINGLE = 5
 #: Texts link when their sets' intersection holds this many hundredths of the union.
 PERCENT = 75
 #: Cells that count shingles by hash; a fixed table, whatever the size of the corpus.
-CELLS = 1 << 16
-#: Levels of frequency from which one shingle's texts are dealt to several tasks.
+CELLS = 1 << 18
+#: Level of frequency from which one shingle's texts are dealt to several tasks.
 SPREAD_LEVEL = 4
-BITS = 1024
+BITS = 512
 FANOUT = 8
+#: Rows of a few numbers each that may go to every executor.
+BROADCAST_ROWS = 200_000
 #: Texts of one shingle that meet in one task.
 GROUP = 2048
 
@@ -41,7 +44,7 @@ GROUP = 2048
 def shingles(texts: pa.Array, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text, sorted, and where each text's start, with the end of the last.
 
-    A shingle is a 60-bit hash, led by 4 bits for its level of frequency. A
+    A shingle is a 60-bit hash, led by 3 bits for its level of frequency. A
     text with fewer words than a shingle has all its words as its only one.
     """
     words = split_words(texts, lower=True)
@@ -57,7 +60,7 @@ def shingles(texts: pa.Array, levels: np.ndarray | None = None) -> tuple[np.ndar
     ends = np.append(0, np.cumsum(own))
     keys = hashes[np.arange(len(text)) + np.repeat(words.first[:-1] - ends[:-1], own)]
     if levels is not None:
-        keys = levels[keys >> np.uint64(48)] << np.uint64(60) | keys >> np.uint64(4)
+        keys = levels[_cell(keys)] << np.uint64(60) | keys >> np.uint64(4)
     for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True):
         keys[a:b].sort()
     new = np.ones(len(keys), bool)
@@ -65,13 +68,22 @@ def shingles(texts: pa.Array, levels: np.ndarray | None = None) -> tuple[np.ndar
     return keys[new], np.append(0, np.cumsum(new))[ends]
 
 
+def _cell(keys: np.ndarray) -> np.ndarray:
+    return (keys >> np.uint64(46)).astype(np.int64)
+
+
+def _first(size: np.ndarray) -> np.ndarray:
+    """How many of a set's shingles, from the lowest on, must hold one of any set that it links with."""
+    return np.where(size > 0, size - -(-size * PERCENT // 100) + 1, 0)
+
+
 def frequency_levels(texts: DataFrame) -> np.ndarray:
     """Level of each hash cell, by how far its count in the whole corpus stands above the usual."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in chunks(batches):
-            total += np.bincount((shingles(batch["text"])[0] >> np.uint64(48)).astype(np.int64), minlength=CELLS)
+            total += np.bincount(_cell(shingles(batch["text"])[0]), minlength=CELLS)
         used = np.flatnonzero(total)
         yield pa.record_batch({"cell": pa.array(used), "n": pa.array(total[used])})
 
@@ -80,11 +92,14 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
     total[rows["cell"].to_numpy(np.int64)] = rows["n"]
     usual = np.median(total)
     excess = (total - usual) / (4 * np.sqrt(usual) + 1)
-    return np.clip(np.log2(np.maximum(excess, 1)), 0, 15).astype(np.uint64)
+    return np.clip(np.log2(np.maximum(excess, 0.5)) + 1, 0, 7).astype(np.uint64)
 
 
 def _sets(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, same`` and a token bitmap for every text; equal sets have an equal ``same``."""
+    """``doc_id, n_shingles, same, last`` and a token bitmap for every text.
+
+    Equal sets have an equal ``same``; ``last`` ends the part that ``_first`` counts.
+    """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
@@ -96,10 +111,11 @@ def _sets(texts: DataFrame, levels: np.ndarray) -> DataFrame:
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(size, pa.int64()),
                 "same": pa.array(set_hashes(keys, bounds).view(np.int64), mask=size == 0),
+                "last": pa.array(np.append(keys, np.uint64(0))[bounds[:-1] + _first(size) - 1].view(np.int64)),
                 "bitmap": blobs(list(np.packbits(bits, axis=1))),
             })
 
-    return texts.mapInArrow(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, same long, bitmap binary")
+    return texts.mapInArrow(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, same long, last long, bitmap binary")
 
 
 def set_hashes(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -117,7 +133,7 @@ def _shared(texts: DataFrame, levels: np.ndarray) -> DataFrame:
             every, bounds = shingles(batch["text"], levels)
             same = set_hashes(every, bounds)
             size = np.diff(bounds)
-            first = np.where(size > 0, size - -(-size * PERCENT // 100) + 1, 0)
+            first = _first(size)
             text = np.repeat(np.arange(len(size)), first)
             keys = every[np.arange(len(text)) + np.repeat(bounds[:-1] - np.cumsum(first) + first, first)]
             level = keys >> np.uint64(60)
@@ -127,16 +143,14 @@ def _shared(texts: DataFrame, levels: np.ndarray) -> DataFrame:
             yield pa.record_batch({
                 "part": pa.array(np.arange(n), pa.int32()),
                 "keys": blobs([keys[x] for x in rows]),
-                "counts": blobs([np.bincount(text[x], minlength=len(size)).astype(np.uint32) for x in rows]),
-                "sets": blobs([same] * n),
+                "sets": blobs([same[text[x]] for x in rows]),
             })
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, same = [], []
         for batch in batches:
-            for k, c, s in zip(batch["keys"].to_pylist(), batch["counts"].to_pylist(), batch["sets"].to_pylist(), strict=True):
-                keys.append(np.frombuffer(k, np.uint64))
-                same.append(np.repeat(np.frombuffer(s, np.int64), np.frombuffer(c, np.uint32)))
+            keys.append(joined(batch["keys"], np.uint64))
+            same.append(joined(batch["sets"], np.int64))
         if not keys:
             return
         keys, same = np.concatenate(keys), np.concatenate(same)
@@ -150,7 +164,7 @@ def _shared(texts: DataFrame, levels: np.ndarray) -> DataFrame:
         kept = _kept(keys)
         yield pa.record_batch({"shingle": pa.array(keys[kept].view(np.int64)), "same": pa.array(same[kept])})
 
-    sent = texts.select("text").mapInArrow(send, "part int, keys binary, counts binary, sets binary")
+    sent = texts.select("text").mapInArrow(send, "part int, keys binary, sets binary")
     return sent.repartitionById(n, F.col("part")).mapInArrow(meet, "shingle long, same long")
 
 
@@ -160,13 +174,43 @@ def _kept(ordered: np.ndarray) -> np.ndarray:
     return np.append(again, False) | np.append(False, again) | (ordered >> np.uint64(60) >= SPREAD_LEVEL)
 
 
+def _ones(bitmaps: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
+
+
+def _may_link(bits: np.ndarray, least: np.ndarray, most: np.ndarray, ones: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the largest overlap that the bitmaps allow is enough, for pairs ``a, b`` of nodes.
+
+    Every bit that one side lacks stands for a token that the two don't share.
+    """
+    kept = [np.empty(0, bool)]
+    for at in range(0, len(a), 100_000):
+        x, y = a[at : at + 100_000], b[at : at + 100_000]
+        common = _ones(bits[x] & bits[y])
+        overlap = np.minimum(most[x] - np.maximum(ones[x] - common, 0), most[y] - np.maximum(ones[y] - common, 0))
+        kept.append((100 + PERCENT) * overlap >= PERCENT * (least[x] + least[y]))
+    return np.concatenate(kept)
+
+
+def _leaf_pairs(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``overlapping`` for many trees of one leaf at once; ``leaf`` numbers them in order."""
+    ones = _ones(bitmaps)
+    pairs = [(np.empty(0, np.int64), np.empty(0, np.int64))]
+    for apart in range(1, FANOUT):
+        a = np.flatnonzero((leaf[apart:] == leaf[:-apart]) & (groups[apart:] != groups[:-apart]))
+        pairs.append((a, a + apart))
+    a, b = map(np.concatenate, zip(*pairs, strict=True))
+    kept = _may_link(bitmaps, sizes, sizes, ones, a, b)
+    return a[kept], b[kept]
+
+
 def overlapping(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, home: np.ndarray) -> np.ndarray:
     """Pairs of sets from different groups that may overlap enough: dual traversal of a signature tree.
 
     Pairs of which neither set is at home here are left to other tasks.
     """
     order = np.lexsort((sizes, groups))
-    ones = np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
+    ones = _ones(bitmaps)
     level = [bitmaps[order], sizes[order], sizes[order], ones[order], groups[order], groups[order]]
     tree = [level]
     while len(level[0]) > FANOUT:
@@ -180,13 +224,7 @@ def overlapping(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, home
         possible = (low[a] != high[b]) | (high[a] != low[b])
         possible &= (100 * most[a] >= PERCENT * least[b]) & (100 * most[b] >= PERCENT * least[a])
         a, b = a[possible], b[possible]
-        kept = []
-        for at in range(0, len(a), 100_000):
-            x, y = a[at : at + 100_000], b[at : at + 100_000]
-            common = np.bitwise_count(bits[x] & bits[y]).sum(1, dtype=np.int64)
-            most_common = np.minimum(most[x] - np.maximum(ones[x] - common, 0), most[y] - np.maximum(ones[y] - common, 0))
-            kept.append((100 + PERCENT) * most_common >= PERCENT * (least[x] + least[y]))
-        kept = np.concatenate([*kept, np.empty(0, bool)])
+        kept = _may_link(bits, least, most, ones, a, b)
         a, b = a[kept], b[kept]
         if tree:
             n = len(tree[-1][0])
@@ -213,34 +251,50 @@ def _tree_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFr
     rows = rows.join(sets.select("same", "n_shingles", "bitmap"), "same")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_key(batches, ["shingle", "task"]):
-            same = table["same"].to_numpy()
+        for table in _whole_keys(batches, ["shingle", "task"]):
+            same, sizes, groups = (table[c].to_numpy() for c in ("same", "n_shingles", "group"))
             bitmaps = joined(table["bitmap"], np.uint64).reshape(len(same), -1)
-            pairs = overlapping(bitmaps, table["n_shingles"].to_numpy(), table["group"].to_numpy(), table["own"].to_numpy() == table["task"].to_numpy())
-            if len(pairs):
-                yield pa.record_batch({"a": pa.array(same[pairs[:, 0]]), "b": pa.array(same[pairs[:, 1]])})
+            home = table["own"].to_numpy() == table["task"].to_numpy()
+            cuts = np.append(_key_starts(table, ["shingle", "task"]), len(same))
+            count = np.diff(cuts)
+            small = np.flatnonzero(np.repeat(count <= FANOUT, count))
+            a, b = _leaf_pairs(bitmaps[small], sizes[small], groups[small], np.repeat(np.arange(len(count)), count)[small])
+            found = [np.column_stack([small[a], small[b]])]
+            for i in np.flatnonzero(count > FANOUT):
+                own = np.s_[cuts[i] : cuts[i + 1]]
+                found.append(overlapping(bitmaps[own], sizes[own], groups[own], home[own]) + cuts[i])
+            pairs = np.concatenate(found)
+            yield pa.record_batch({"a": pa.array(same[pairs].max(1)), "b": pa.array(same[pairs].min(1))})
 
     rows = rows.repartition("shingle", "task").sortWithinPartitions("shingle", "task")
-    pairs = rows.mapInArrow(search, "a long, b long")
-    return pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    pairs = rows.mapInArrow(search, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("common"))
+    # Up to the lower of the two ends, all common shingles are known; beyond it, at most the rest is common.
+    size = lambda side: F.col(f"{side}.n_shingles")
+    pairs = pairs.join(sets.select("same", "n_shingles", "last").alias("x"), F.col("a") == F.col("x.same")).join(sets.select("same", "n_shingles", "last").alias("y"), F.col("b") == F.col("y.same"))
+    low = F.when(F.col("x.last") <= F.col("y.last"), size("x")).otherwise(size("y"))
+    overlap = F.col("common") + F.ceil(low * PERCENT / 100) - 1
+    return pairs.where((100 + PERCENT) * overlap >= PERCENT * (size("x") + size("y"))).select("a", "b")
+
+
+def _key_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
+    """Where each key's rows start in a sorted table."""
+    columns = [table[k].to_numpy() for k in keys]
+    return np.append(0, np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1)
 
 
-def _by_key(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Cut sorted batches into one table for each key."""
+def _whole_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Regroup sorted batches so that no key's rows are parted."""
     rest: pa.Table | None = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
-        if rest is not None:
-            table = pa.concat_tables([rest, table])
-        table = table.combine_chunks()
-        columns = [table[k].to_numpy() for k in keys]
-        cuts = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        cuts = [0, *cuts.tolist()]
-        for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-            yield table.slice(a, b - a)
-        rest = table.slice(cuts[-1])
-    if rest is not None and rest.num_rows:
-        yield rest
+        table = pa.concat_tables([rest, table]) if rest is not None else table
+        if table.num_rows:
+            cut = int(_key_starts(table, keys)[-1])
+            if cut:
+                yield table.slice(0, cut).combine_chunks()
+            rest = table.slice(cut)
+    if rest is not None:
+        yield rest.combine_chunks()
 
 
 def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -272,7 +326,9 @@ def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarr
             found = pa.array(found, pa.int64())
             yield pa.record_batch({"a": batch["same"].take(found), "b": batch["hub"].take(found)})
 
-    rows = texts.join(roles.hint("shuffle_hash"), "doc_id").select("text", "hub", "task", "member", "same")
+    roles = roles.select("doc_id", "hub", "task", "member", "same").checkpoint()
+    roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles.hint("shuffle_hash")
+    rows = texts.join(roles, "doc_id").select("text", "hub", "task", "member", "same")
     rows = rows.mapInArrow(expand, "hub long, task int, member boolean, same long, keys binary")
     rows = rows.repartition("hub", "task").sortWithinPartitions("hub", "task", "member")
     return rows.mapInArrow(compare, "a long, b long")
@@ -288,12 +344,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
     levels = frequency_levels(texts)
     every = _sets(texts, levels).checkpoint()
-    sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "bitmap")])
+    sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "last", "bitmap")])
     shared = _shared(texts, levels).checkpoint()
     hubs = shared.groupBy("shingle").agg(F.min("same").alias("hub"))
-    pairs = shared.join(hubs, "shingle").where("same != hub").groupBy(F.col("same").alias("a")).agg(F.mode("hub", True).alias("b"))
-    links = _links(texts, sets, pairs, levels).checkpoint()
-    more = _links(texts, sets, _tree_pairs(shared, sets, connected_components(links)), levels)
+    pairs = shared.join(hubs, "shingle").where("same != hub").groupBy("same", "hub").agg(F.count("*").alias("n"))
+    pairs = pairs.groupBy("same").agg(F.max(F.struct("n", "hub")).alias("best")).join(sets.select("same", "n_shingles"), "same")
+    pairs = pairs.where(F.col("best.n") * 10 >= F.col("n_shingles")).select(F.col("same").alias("a"), F.col("best.hub").alias("b"))
+    links = _links(texts, sets, pairs.checkpoint(), levels).checkpoint()
+    more = _links(texts, sets, _tree_pairs(shared, sets, connected_components(links)).checkpoint(), levels)
     groups = connected_components(links.union(more))
     labelled = every.join(groups.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
     smallest = labelled.where("same is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
