@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adplan.llm.tables import partitions, read
-from adplan.llm.words import blobs, chunks, deal, joined, ngrams, row_list, split_words, window_starts
+from adplan.llm.words import blobs, chunks, deal, joined, lowest, mix, ngrams, row_list, split_words, window_starts
 
 #: Words in the shortest passage that is removed.
 PASSAGE = 50
@@ -148,7 +148,8 @@ def _repeats(texts: DataFrame) -> DataFrame:
             at = at[np.cumsum(near)[at] > 0]
             keys = ngrams(words.hashes, PASSAGE)[at]
             text = np.searchsorted(words.first, at, "right") - 1
-            order, cuts = deal(keys, n)
+            # Dealt by their lowest block, most neighbouring passages go to the same task.
+            order, cuts = deal(mix(lowest(ngrams(words.hashes, BLOCK), PASSAGE - BLOCK + 1)[at]), n)
             part = np.repeat(np.arange(n), np.diff(cuts))
             text, keys, at = text[order], keys[order], (at - words.first[text])[order].astype(np.uint32)
             edges = np.flatnonzero(np.append(True, (part[1:] != part[:-1]) | (text[1:] != text[:-1]))) if len(at) else np.empty(0, np.int64)

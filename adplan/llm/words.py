@@ -122,6 +122,14 @@ def _join(left: np.ndarray, left_width: int, right: np.ndarray, right_width: int
     return left[:n] * np.uint64(pow(_STEP, right_width, 2**64)) + right[left_width : left_width + n]
 
 
+def lowest(values: np.ndarray, n: int) -> np.ndarray:
+    """The least of the ``n`` values from each position on."""
+    width = 1
+    while 2 * width <= n:
+        values, width = np.minimum(values[:-width], values[width:]), 2 * width
+    return np.minimum(values[: len(values) - (n - width)], values[n - width :])
+
+
 def window_starts(first: np.ndarray, n: int) -> np.ndarray:
     """Positions from which ``n`` words follow within the same text."""
     ends = np.repeat(first[1:], np.diff(first))

@@ -1,9 +1,10 @@
 """Word splitting and hashing against plain Python."""
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from adplan.llm.words import ngrams, split_words, window_starts
+from adplan.llm.words import lowest, ngrams, split_words, window_starts
 
 TEXTS = ["ab cd ab", None, "", "cd\x0bé\x85x ab", "  lead and trail  ", "ab"]
 
@@ -29,3 +30,10 @@ def test_ngrams_are_equal_only_for_equal_words(n):
 
 def test_windows_stay_within_their_text():
     assert window_starts(split_words(pa.array(["a b c", "d", "e f"])).first, 2).tolist() == [0, 1, 4]
+
+
+@pytest.mark.parametrize("n", [1, 2, 5, 26])
+def test_lowest_of_each_window(n):
+    values = np.random.default_rng(n).integers(0, 1000, 60)
+    assert lowest(values, n).tolist() == [values[i : i + n].min() for i in range(61 - n)]
+    assert len(lowest(values[: n - 1], n)) == 0
