@@ -99,7 +99,10 @@ def measure(docs: DataFrame) -> DataFrame:
         "dup_line_ratio": ratio(n["n_dup_lines"], n["n_lines"]),
     }
     base = passes(BASE_RULES, metrics)
-    verdicts = [(~base).alias("base_failed"), (base & passes(RULES, metrics)).alias("kept")]
+    # A row number, always true here, keeps the optimizer from moving a filter on the
+    # verdict below these steps, which would repeat each step's expression at every use.
+    here = F.monotonically_increasing_id() >= 0
+    verdicts = [(~base).alias("base_failed"), (base & passes(RULES, metrics) & here).alias("kept")]
     return rows.select("doc", F.struct(*[c.alias(k) for k, c in metrics.items()], *verdicts).alias("quality"))
 
 
