@@ -29,7 +29,7 @@ PUNCTUATION_KEEP_DOTS = r"[\x0A\x21-\x26\x28-\x2D\x2F\x3A-\x40\x5B-\x60\x7B-\x7E
 # Steps 2 and 3 fused: everything but letters, digits, ' and ".
 NOT_TACTIC_CHAR = r"[^A-Za-z0-9\x22\x27]"
 # White space stripped by lower_trim.
-EDGE_WHITESPACE = r"^[ \t\n\r]+|[ \t\n\r]+$"
+EDGE_WHITESPACE = r"\A[ \t\n\r]+|[ \t\n\r]+\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -57,8 +57,12 @@ def blank_punctuation_keep_dots(c: Column | str) -> Column:
 
 
 def lower_trim(c: Column | str) -> Column:
-    """Lower-case, then strip spaces, tabs, newlines and carriage returns at both ends."""
-    return F.regexp_replace(F.lower(_col(c)), EDGE_WHITESPACE, "")
+    """Lower-case each character by itself, then strip spaces, tabs, newlines and carriage returns at both ends.
+
+    Sigma and dotted I are mapped first: ``lower`` makes the one depend on its
+    place in the word and turns the other into two characters.
+    """
+    return F.regexp_replace(F.lower(F.translate(_col(c), "\u03a3\u0130", "\u03c3i")), EDGE_WHITESPACE, "")
 
 
 def clean_keyword(c: Column | str) -> Column:

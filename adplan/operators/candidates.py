@@ -4,13 +4,13 @@ Each of the four models factorises one interaction table: (line item or
 advertiser) x (keyword or segment), every observed pair rated 1. Pairs are
 split by a stable hash; the model is fitted on training pairs (or on all of
 them with ``refit``) and every entity with factors gets its ``k``
-highest-scoring tactics among all tactics with factors. Reach is attached,
-and hold-out pairs are scored for the metrics.
+highest-scoring tactics among all tactics with factors. Hold-out pairs are
+scored for the metrics.
 
 Ids are mapped to dense ints with ``adplan.operators.indexing.dense_index``,
-which never collects labels to the driver. ALS block counts grow with the id
-counts, up to the session's shuffle partitions, so the factor shuffles widen
-with the data and the cluster.
+which never collects labels to the driver. ALS block counts are settings: the
+seeded starting factors depend on them, so the same data gives the same
+candidates on any cluster.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from adplan.operators.history import ENTITY_COLUMN, entity_text
 from adplan.operators.indexing import index_both_sides
 from adplan.operators.splits import split_pairs
-from adplan.settings import ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, SEED, TOP_K
+from adplan.settings import ALS_ENTITY_BLOCKS, ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, ALS_TACTIC_BLOCKS, SEED, TOP_K
 
 USER, ITEM = "_user", "_item"
 
@@ -41,13 +41,15 @@ class CandidateSettings:
     implicit_prefs: bool = False
     alpha: float = 1.0
     refit: bool = False
+    entity_blocks: int = ALS_ENTITY_BLOCKS
+    tactic_blocks: int = ALS_TACTIC_BLOCKS
 
 
 @dataclass
 class CandidateFit:
     """A fitted candidate model and everything derived from it.
 
-    ``candidates``: entity, tactic, score (float), user_reach.
+    ``candidates``: entity, tactic, score (float).
     ``holdout``: entity, tactic, rating, score of scored held-out pairs.
     ``factors``: side ('entity' or 'tactic'), id, factors.
     ``metrics``: one row of n_pairs, n_train, n_test, n_scored, rmse.
@@ -70,38 +72,12 @@ class CandidateFit:
 #: executor recomputes at most this many passes.
 ALS_CHECKPOINT_INTERVAL = 2
 
-#: Ids per ALS block: enough work per task, few empty blocks on small tables.
-IDS_PER_BLOCK = 10_000
-
-
-def _block_count(ids: DataFrame, index_col: str) -> int:
-    """ALS blocks for one side: one per IDS_PER_BLOCK ids, at most the shuffle partition count.
-
-    Only the id count reaches the driver. The blocked top-k scores
-    user blocks x item blocks, so blocks sized to the data keep that product
-    small on small tables and wide on large ones.
-    """
-    partitions = ids.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")
-    try:
-        cap = max(int(partitions), 1)
-    except ValueError:
-        cap = 200
-    n_ids = ids.agg(F.max(index_col)).first()[0]
-    n_ids = 0 if n_ids is None else n_ids + 1
-    return max(1, min(cap, -(-n_ids // IDS_PER_BLOCK)))
-
-
 def fit_candidates(
     pairs: DataFrame,
     path: str,
-    reach: DataFrame,
     settings: CandidateSettings = CandidateSettings(),
 ) -> CandidateFit:
-    """Fit one candidate model on interaction ``pairs`` (entity, tactic, rating).
-
-    ``reach`` is (tactic, user_reach); candidates without a reach row keep a
-    null reach.
-    """
+    """Fit one candidate model on interaction ``pairs`` (entity, tactic, rating)."""
     entity = ENTITY_COLUMN[path]
     marked = split_pairs(pairs, path).persist()
     index = index_both_sides(marked, entity)
@@ -124,8 +100,8 @@ def fit_candidates(
         alpha=settings.alpha,
         coldStartStrategy="drop",
         seed=settings.seed,
-        numUserBlocks=_block_count(users, USER),
-        numItemBlocks=_block_count(items, ITEM),
+        numUserBlocks=settings.entity_blocks,
+        numItemBlocks=settings.tactic_blocks,
         checkpointInterval=ALS_CHECKPOINT_INTERVAL,
     )
     model = als.fit(train.select(USER, ITEM, "rating"))
@@ -135,8 +111,6 @@ def fit_candidates(
         top.join(users, USER)
         .join(items, ITEM)
         .select(entity, "tactic", F.col("rating").cast("float").alias("score"))
-        .join(reach.select("tactic", "user_reach"), "tactic", "left")
-        .select(entity, "tactic", "score", "user_reach")
     )
 
     test = indexed.where(F.col("is_test"))

@@ -73,14 +73,6 @@ def dense_index(
     )
 
 
-def index_side(pairs: DataFrame, id_col: str, index_col: str, tie_col: str | None = None) -> DataFrame:
-    """Index one side of an interaction table by the number of pairs holding each id."""
-    weights = pairs.groupBy(id_col).agg(F.count(F.lit(1)).alias("_weight"))
-    if tie_col is not None:
-        weights = weights.withColumn(tie_col, F.col(id_col).cast("string"))
-    return dense_index(weights, id_col, "_weight", index_col, tie_col)
-
-
 def index_both_sides(pairs: DataFrame, entity_col: str, tactic_col: str = "tactic") -> DataFrame:
     """Index the entities and the tactics of an interaction table in one pass.
 

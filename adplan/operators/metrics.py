@@ -40,9 +40,3 @@ def classification_metrics(scored: DataFrame, label: str = "y", prediction: str
         .otherwise(F.coalesce(F.try_divide(tp, F.col("_tp") + F.col("_fn")), F.lit(0.0)))
         .alias("recall"),
     )
-
-
-def rmse_of_scores(scored: DataFrame, rating: str = "rating", score: str = "score") -> DataFrame:
-    """n_scored and root mean squared error of scored pairs; rmse is null with no pairs."""
-    err = F.col(rating) - F.col(score)
-    return scored.agg(F.count(F.lit(1)).alias("n_scored"), F.sqrt(F.avg(err * err)).alias("rmse"))

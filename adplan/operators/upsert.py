@@ -8,13 +8,12 @@ does, and merging the same rows again changes nothing. Rows equal in
 
 from __future__ import annotations
 
-import posixpath
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from adplan.sources.versions import live_version, new_version, publish
+
 
 def latest_per_key(rows: DataFrame, key: str = "line_item_id", order: str = "setup_at") -> DataFrame:
     """The row with the greatest ``order`` per ``key``.
@@ -33,7 +32,6 @@ def latest_per_key(rows: DataFrame, key: str = "line_item_id", order: str = "set
 
 
 
-
 def merge_latest(
     spark: SparkSession,
     incoming: DataFrame,
@@ -51,45 +49,13 @@ def merge_latest(
     latest per line item, then switches ``_CURRENT``. Readers of the old
     version are never disturbed, and a failed merge leaves the old version live.
     """
-    current = current_version(spark, table_dir)
+    current = live_version(spark, table_dir)
     merged_input = incoming.select(*schema.fieldNames())
     if current is not None:
         stored = spark.read.schema(schema).parquet(current)
         merged_input = stored.unionByName(merged_input)
     merged = latest_per_key(merged_input, key, order)
-    version = posixpath.join(table_dir, f"v-{uuid.uuid4().hex}")
-    merged.write.mode("errorifexists").parquet(version)
-    _write_pointer(spark, table_dir, version)
+    version = new_version(table_dir)
+    merged.write.parquet(version)
+    publish(spark, version)
     return spark.read.schema(schema).parquet(version)
-
-
-def _pointer_path(table_dir: str) -> str:
-    return posixpath.join(table_dir, "_CURRENT")
-
-
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Folder of the live version of a versioned table, or None before the first merge."""
-    jvm = spark.sparkContext._jvm
-    pointer = jvm.org.apache.hadoop.fs.Path(_pointer_path(table_dir))
-    fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(pointer):
-        return None
-    stream = fs.open(pointer)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
-    finally:
-        stream.close()
-    return line.strip() if line else None
-
-
-def _write_pointer(spark: SparkSession, table_dir: str, version: str) -> None:
-    """Point ``_CURRENT`` at ``version``: one small file, rewritten in place."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    pointer = jvm.org.apache.hadoop.fs.Path(_pointer_path(table_dir))
-    out = pointer.getFileSystem(conf).create(pointer, True)
-    try:
-        out.write(bytearray(version.encode("utf-8")))
-    finally:
-        out.close()

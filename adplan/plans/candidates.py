@@ -1,14 +1,10 @@
 """Candidate-model jobs: fit each ALS model once, store what it produces, and serve it.
 
-A fitted model's outputs are stored in a new folder under
-``output_dir/models/<name>`` per fit: the candidates, the scored hold-out
-pairs, the factors, the metrics row and the ALS model itself. A
-``_FINGERPRINT`` marker, written last, holds a digest of the input files (with
-size and modification time) and the settings, and names the live fit folder.
-A later job with the same digest reads the stored outputs instead of
-refitting; new history or reach, or other settings, trigger a fresh fit. A
-fit that fails midway leaves the previous marker, and so the previous
-complete fit, live.
+A fit is stored under ``output_dir/models/<name>/<digest>``. The digest covers
+the history's files and the settings, so every history and every setting
+keeps its own fit, and a later job or application with the same ones reads it
+back. A pointer, written last, marks a fit as complete. Reach is joined when
+candidates are read, so new reach needs no new fit.
 """
 
 from __future__ import annotations
@@ -16,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,55 +20,15 @@ from adplan.operators import history as hist
 from adplan.operators.candidates import CandidateSettings, fit_candidates, unserved_entities
 from adplan.operators.splits import split_pairs
 from adplan.plans.requests import scoped_reach, scoped_setups
-from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir
-from adplan.sources import write_table
-
-PARTS = ("candidates", "holdout", "factors", "metrics")
-
-
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _hadoop_fs(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-    finally:
-        stream.close()
-    return "\n".join(lines)
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, jpath = _hadoop_fs(spark, path)
-    out = fs.create(jpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def fingerprint(spark: SparkSession, inputs: list[DataFrame], settings: dict) -> str:
-    """Digest of the input files (path, size, modification time) and the settings."""
-    files = []
-    for df in inputs:
-        for f in df.inputFiles():
-            fs, jpath = _hadoop_fs(spark, f)
-            status = fs.getFileStatus(jpath)
-            files.append((f, status.getLen(), status.getModificationTime()))
-    blob = json.dumps({"files": sorted(set(files)), "settings": settings}, sort_keys=True, default=str)
-    return hashlib.sha256(blob.encode("utf-8")).hexdigest()
+from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir, source_tag
+from adplan.sources import table_path, write_table
+from adplan.sources.versions import live_version, new_version, publish
+
+def fingerprint(spark: SparkSession, data_dir: str, table: str, settings: dict) -> str:
+    """Digest of a table's files (path, size, modification time), computed in Spark, and the settings."""
+    files = spark.read.parquet(table_path(data_dir, table)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
+    return hashlib.sha256(json.dumps([*found, settings], sort_keys=True).encode()).hexdigest()
 
 
 def model_name(kind: str, path: str, settings: CandidateSettings) -> str:
@@ -88,15 +43,16 @@ def model_name(kind: str, path: str, settings: CandidateSettings) -> str:
 class StoredFit:
     """The stored outputs of one fitted candidate model, read back as DataFrames."""
 
-    def __init__(self, spark: SparkSession, root: str, folder: str, kind: str, path: str):
-        self.spark, self.root, self.folder, self.kind, self.path = spark, root, folder, kind, path
+    def __init__(self, spark: SparkSession, folder: str, fingerprint: str, reach: DataFrame):
+        self.spark, self.folder, self.fingerprint, self.reach = spark, folder, fingerprint, reach
 
     def part(self, name: str) -> DataFrame:
         return self.spark.read.parquet(posixpath.join(self.folder, name))
 
     @property
     def candidates(self) -> DataFrame:
-        return self.part("candidates")
+        """Entity, tactic, score, and the tactic's reach as it is now; null without a reach row."""
+        return self.part("candidates").join(self.reach, "tactic", "left").select(*self.part("candidates").columns, "user_reach")
 
     @property
     def holdout(self) -> DataFrame:
@@ -110,16 +66,6 @@ class StoredFit:
     def metrics(self) -> DataFrame:
         return self.part("metrics")
 
-    @property
-    def fingerprint(self) -> str | None:
-        """Digest of the inputs and settings the live stored outputs were fitted from."""
-        marker = _read_text(self.spark, posixpath.join(self.root, "_FINGERPRINT"))
-        return marker.split("\n")[0] if marker else None
-
-    @property
-    def model_path(self) -> str:
-        return posixpath.join(self.folder, "model")
-
 
 def candidate_model(
     spark: SparkSession,
@@ -130,29 +76,22 @@ def candidate_model(
 ) -> StoredFit:
     """The stored fit of a candidate model, fitting and storing it first when needed."""
     setups = scoped_setups(spark, data_dir, kind)
-    reach_table = scoped_reach(spark, data_dir, kind, setups)
-    root = output_dir(spark, "models", model_name(kind, path, settings))
-    marker = posixpath.join(root, "_FINGERPRINT")
+    reach = scoped_reach(spark, data_dir, kind, setups).select("tactic", "user_reach")
     scope = {"kind": kind, "path": path, "category": KEYWORD_CATEGORY if kind == "keyword" else None}
-    digest = fingerprint(spark, [setups, reach_table], {**scope, **settings.__dict__})
-    stored_marker = _read_text(spark, marker)
-    if stored_marker:
-        stored_digest, _, live = stored_marker.partition("\n")
-        if stored_digest == digest and live:
-            return StoredFit(spark, root, live, kind, path)
-    folder = posixpath.join(root, f"fit-{uuid.uuid4().hex}")
-    stored = StoredFit(spark, root, folder, kind, path)
-    pairs = hist.interactions(setups, kind, path)
-    fit = fit_candidates(pairs, path, reach_table, settings)
-    fit.model.write().save(stored.model_path)
-    entity = hist.ENTITY_COLUMN[path]
-    write_table(fit.candidates.repartition(entity).sortWithinPartitions(entity), posixpath.join(folder, "candidates"))
-    write_table(fit.holdout, posixpath.join(folder, "holdout"))
-    write_table(fit.factors, posixpath.join(folder, "factors"))
-    write_table(fit.metrics, posixpath.join(folder, "metrics"))
-    _write_text(spark, marker, f"{digest}\n{folder}")
-    fit.release()
-    return stored
+    digest = fingerprint(spark, data_dir, "kw_targeting" if kind == "keyword" else "seg_targeting", {**scope, **settings.__dict__})
+    root = output_dir(spark, "models", model_name(kind, path, settings), digest)
+    stored = live_version(spark, root)
+    if stored is None:
+        stored = new_version(root)
+        fit = fit_candidates(hist.interactions(setups, kind, path), path, settings)
+        fit.model.write().save(posixpath.join(stored, "model"))
+        entity = hist.ENTITY_COLUMN[path]
+        candidates = fit.candidates.repartition(entity).sortWithinPartitions(entity)
+        for name, part in {"candidates": candidates, "holdout": fit.holdout, "factors": fit.factors, "metrics": fit.metrics}.items():
+            part.write.parquet(posixpath.join(stored, name))
+        publish(spark, stored)
+        fit.release()
+    return StoredFit(spark, stored, digest, reach)
 
 
 def candidate_models(
@@ -208,6 +147,24 @@ def keyword_candidates_refit(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidate_model(spark, data_dir, "keyword", "warm", CandidateSettings(refit=True)).candidates
 
 
+def segment_candidates_implicit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segment candidates per line item from implicit feedback, which keeps rare spellings from leading."""
+    return candidate_model(spark, data_dir, "segment", "warm", CandidateSettings(implicit_prefs=True)).candidates
+
+
+def candidate_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per line item, the share of its warm candidates that it already uses and a plan must leave out."""
+    parts = []
+    for kind in hist.KINDS:
+        used = hist.interactions(scoped_setups(spark, data_dir, kind), kind, "warm").select("line_item_id", "tactic", F.lit(True).alias("used"))
+        candidates = candidate_model(spark, data_dir, kind, "warm").part("candidates")
+        counted = candidates.join(used, ["line_item_id", "tactic"], "left").groupBy("line_item_id").agg(
+            F.count("*").alias("n_candidates"), F.count("used").alias("n_used")
+        )
+        parts.append(counted.select(F.lit(kind).alias("kind"), "*", (F.col("n_used") / F.col("n_candidates")).alias("share")))
+    return parts[0].unionByName(parts[1])
+
+
 def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Factors of the line item by keyword model, one vector per line item and tactic."""
     factors = candidate_model(spark, data_dir, "keyword", "warm").factors
@@ -323,11 +280,10 @@ def store_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Also stores the four metrics rows. A rerun replaces the stored table whole.
     """
-    out = output_dir(spark, "candidates")
-    write_table(stored_candidates(spark, data_dir), out, partition_by=["kind", "path"])
-    write_table(candidate_model_metrics(spark, data_dir), output_dir(spark, "candidate_metrics"))
-    stored = spark.read.parquet(out)
-    return stored.select("kind", "path", "entity", "tactic", "score", "user_reach")
+    tag = source_tag(data_dir)
+    stored = write_table(stored_candidates(spark, data_dir), output_dir(spark, "candidates", tag), partition_by=["kind", "path"])
+    write_table(candidate_model_metrics(spark, data_dir), output_dir(spark, "candidate_metrics", tag))
+    return stored
 
 
 # Reference SQL --------------------------------------------------------------

@@ -3,16 +3,14 @@ known ids, tactics in use, stored histories and the latest setup per line item."
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adplan.operators import history as hist
 from adplan.operators.upsert import merge_latest
 from adplan.plans.sqlparts import clean_sql
-from adplan.settings import KEYWORD_CATEGORY, output_dir
-from adplan.sources import read_table, table_path, write_table
+from adplan.settings import KEYWORD_CATEGORY, output_dir, source_tag
+from adplan.sources import read_table, write_table
 from adplan.sources.schemas import KW_TARGETING, SEG_TARGETING
 
 
@@ -86,11 +84,8 @@ def existing_tactics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _load_history(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     name = "keyword_history" if kind == "keyword" else "segment_history"
-    out = output_dir(spark, name)
     built = hist.history(_setups(spark, data_dir, kind), kind)
-    write_table(built, out, partition_by=["camp_category"])
-    stored = spark.read.schema(built.schema).parquet(out)
-    return stored.select(*built.columns)
+    return write_table(built, output_dir(spark, name, source_tag(data_dir)), partition_by=["camp_category"])
 
 
 def load_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +105,7 @@ def _upsert(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Merge one setup table into the current table kept for that source."""
     name = "line_item_keywords" if kind == "keyword" else "line_item_segments"
     schema = KW_TARGETING if kind == "keyword" else SEG_TARGETING
-    source = table_path(data_dir, "kw_targeting" if kind == "keyword" else "seg_targeting")
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return merge_latest(spark, _setups(spark, data_dir, kind), output_dir(spark, name, tag), schema)
+    return merge_latest(spark, _setups(spark, data_dir, kind), output_dir(spark, name, source_tag(data_dir)), schema)
 
 
 def upsert_line_item_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

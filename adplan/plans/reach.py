@@ -10,7 +10,7 @@ from adplan.functions.text import clean_keyword
 from adplan.operators import history as hist
 from adplan.operators import reach as rch
 from adplan.plans.sqlparts import clean_sql
-from adplan.settings import KEYWORD_CATEGORY, output_dir
+from adplan.settings import KEYWORD_CATEGORY, output_dir, source_tag
 from adplan.sources import read_table, write_table
 
 
@@ -50,9 +50,7 @@ def load_reach(spark: SparkSession, data_dir: str) -> DataFrame:
         "measured_at",
     )
     built = kw.unionByName(seg)
-    out = output_dir(spark, "reach")
-    write_table(built, out, partition_by=["kind"])
-    return spark.read.schema(built.schema).parquet(out).select(*built.columns)
+    return write_table(built, output_dir(spark, "reach", source_tag(data_dir)), partition_by=["kind"])
 
 
 def tactics_without_reach(spark: SparkSession, data_dir: str) -> DataFrame:

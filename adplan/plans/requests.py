@@ -15,7 +15,7 @@ from adplan.operators import history as hist
 from adplan.operators import planning
 from adplan.operators import reach as rch
 from adplan.plans.sqlparts import clean_sql
-from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir
+from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir, source_tag
 from adplan.sources import read_table, write_table
 
 PLAN_COLUMNS = [
@@ -57,9 +57,7 @@ def routed_requests(spark: SparkSession, data_dir: str, kind: str, setups: DataF
 def load_plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the request table: redelivered copies dropped, default cap and goal applied."""
     built = requests_table(spark, data_dir)
-    out = output_dir(spark, "requests")
-    write_table(built, out)
-    return spark.read.schema(built.schema).parquet(out)
+    return write_table(built, output_dir(spark, "requests", source_tag(data_dir)))
 
 
 def route_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import tempfile
 
@@ -15,6 +16,10 @@ TOP_K = 15
 ALS_RANK = 25
 ALS_REG_PARAM = 0.09
 ALS_MAX_ITER = 5
+#: Blocks of entities and of tactics in an ALS fit. Its starting factors depend on
+#: them, so they are settings, not derived from the cluster or the table size.
+ALS_ENTITY_BLOCKS = 32
+ALS_TACTIC_BLOCKS = 8
 #: Seed of the ALS fits and of the stable hash splits.
 SEED = 42
 #: Share of hash buckets (out of 100) that stay in training.
@@ -48,12 +53,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for a job's stored tables and models.
+    """Folder for a job's stored tables, models and stream progress; the same in every application.
 
-    ``spark.adplan.outputDir`` wins; otherwise a folder inside the shared
-    checkpoint folder is used.
+    ``spark.adplan.outputDir`` wins. Otherwise it lies beside the folder that
+    Spark makes anew for each application's checkpoints.
     """
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
-        root = posixpath.join(checkpoint_dir(spark), "adplan")
+        root = posixpath.join(posixpath.dirname(checkpoint_dir(spark).rstrip("/")), "adplan")
     return posixpath.join(root, *parts)
+
+
+def source_tag(data_dir: str) -> str:
+    """A short name for a data folder, which keeps the outputs of different folders apart."""
+    return hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:12]

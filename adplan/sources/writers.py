@@ -4,14 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from adplan.sources.versions import new_version, publish
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the table at ``path`` with ``df``, whole.
 
-    The writer commits through Spark's output committer, so readers never see a
-    half-written table and a retried task never leaves duplicate files.
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Store ``df`` as the new version of the table at ``path`` and return what was stored.
+
+    A failed write leaves the version before live, and results read from
+    earlier versions stay readable. Rows are dealt by the partition columns
+    first, so each folder gets few files and a large one is still split.
     """
-    writer = df.write.mode("overwrite")
+    version = new_version(path)
+    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    publish(df.sparkSession, version)
+    return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,26 +10,24 @@ from pyspark.sql import functions as F
 from adplan.functions.text import clean_keyword
 from adplan.operators import history as hist
 from adplan.operators import planning
-from adplan.operators.upsert import current_version, merge_latest
+from adplan.operators.upsert import merge_latest
 from adplan.plans.candidates import candidate_models
 from adplan.plans.history import LOAD_KEYWORD_HISTORY_SQL
 from adplan.plans.reach import SEGMENT_REACH_SQL
 from adplan.plans.recommend import PLAN_COLUMNS, plan_from_candidates
 from adplan.plans.requests import scoped_setups
-from adplan.settings import checkpoint_dir, output_dir
+from adplan.settings import checkpoint_dir, output_dir, source_tag
 from adplan.sources import table_path
+from adplan.sources.versions import live_version
 from adplan.sources.schemas import KW_TARGETING, PLAN_REQUESTS, SEG_REACH
 
 SEGMENT_REACH_SCHEMA = "tactic string, user_reach bigint, measured_at timestamp"
 
 
 def _stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, str]:
-    """(checkpoint, output) folders of a stream; one pair per source location."""
-    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return (
-        posixpath.join(checkpoint_dir(spark), "adplan-streams", name, tag),
-        output_dir(spark, "streams", name, tag),
-    )
+    """(progress, output) folders of a stream, the same in every application; one pair per source location."""
+    folder = output_dir(spark, "streams", name, source_tag(source))
+    return posixpath.join(folder, "progress"), posixpath.join(folder, "output")
 
 
 def read_stream(spark: SparkSession, source: str, schema, max_files: int) -> DataFrame:
@@ -120,7 +117,7 @@ def run_segment_reach_latest(
         .start()
     )
     query.awaitTermination()
-    current = current_version(spark, table_dir)
+    current = live_version(spark, table_dir)
     if current is None:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(current)
@@ -150,14 +147,17 @@ def run_plan_requests(
     and planned from ``warm`` and ``cold`` candidates. Each batch writes its
     plans to its own folder, overwritten on replay.
     """
-    line_items, advertisers = hist.known_entities(setups)
-    existing = hist.existing_tactics(setups, "keyword")
+    # Read the history once, not in every batch.
+    checkpoint_dir(spark)
+    line_items, advertisers = (ids.checkpoint() for ids in hist.known_entities(setups))
+    existing = hist.existing_tactics(setups, "keyword").checkpoint()
+    warm, cold = warm.checkpoint(), cold.checkpoint()
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        requests = planning.prepare_requests(batch)
-        routed = planning.route_requests(requests, line_items, advertisers)
+        routed = planning.route_requests(planning.prepare_requests(batch), line_items, advertisers).persist()
         plans = plan_from_candidates(routed, warm, cold, existing)
         plans.write.mode("overwrite").parquet(posixpath.join(sink, f"batch={batch_id}"))
+        routed.unpersist()
 
     stream = read_stream(spark, source, PLAN_REQUESTS, max_files)
     query = (

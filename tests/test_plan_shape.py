@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from adplan.plans import features, history, reach, recommend, requests
 
 SLOW_OR_PAIRWISE = re.compile(
     r"PythonUDF|BatchEvalPython|ArrowEvalPython|CartesianProduct|BroadcastNestedLoopJoin"
 )
-UNPARTITIONED_WINDOW = re.compile(r"Window \[[^\]]*\], \[\],")
+#: A window definition that starts with its order or frame has no partition column.
+UNPARTITIONED_WINDOW = re.compile(r"windowspecdefinition\((?:specifiedwindowframe|[^,()]* (?:ASC|DESC) )")
 
 JOBS = [
     reach.keyword_reach,
@@ -21,8 +24,6 @@ JOBS = [
     requests.keyword_plan_warm,
     requests.goal_attainment,
     features.split_interactions,
-    recommend.recommend_keywords,
-    recommend.plan_every_line_item,
 ]
 
 
@@ -37,6 +38,23 @@ def test_no_python_udfs_pairs_or_global_windows(spark, sf001, job):
     assert not UNPARTITIONED_WINDOW.findall(plan)
 
 
+def test_the_window_pattern_finds_a_global_window(spark):
+    rows = spark.range(9).withColumn("part", F.col("id") % 2)
+    total = lambda window: _plan(rows.withColumn("n", F.sum("id").over(window)))
+    assert UNPARTITIONED_WINDOW.search(total(Window.orderBy("id")))
+    assert not UNPARTITIONED_WINDOW.search(total(Window.partitionBy("part").orderBy("id")))
+
+
+def test_plans_from_candidates_take_few_shuffles(spark):
+    routed = spark.createDataFrame([], "request_id long, line_item_id string, advertiser_id long, average_freq_cap long, number_of_impression long, route string")
+    warm = spark.createDataFrame([], "line_item_id string, tactic string, score float, user_reach long")
+    cold = spark.createDataFrame([], "advertiser_id long, tactic string, score float, user_reach long")
+    plan = _plan(recommend.plan_from_candidates(*(df.repartition(3) for df in (routed, warm, cold)), warm.select("line_item_id", "tactic")))
+    assert not SLOW_OR_PAIRWISE.findall(plan)
+    assert not UNPARTITIONED_WINDOW.findall(plan)
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) <= 8
+
+
 def test_category_filter_and_projection_reach_the_scan(spark, sf001):
     plan = reach.keyword_reach(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     targeting_scan = [line for line in plan.splitlines() if "kw_targeting" in line and "FileScan" in line]
