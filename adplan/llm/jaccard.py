@@ -3,9 +3,9 @@
 1. Two sets that overlap enough share one of their first few shingles, in any
    fixed order. The order puts shingles that are frequent in the corpus last,
    so passages that many texts share seldom bring texts together.
-2. Each text is first compared with one other text only, the hub with which it
-   shares most of these shingles, if they are a good part of them. That joins
-   groups of copies at linear cost.
+2. Each text is first compared with a few other texts only, the hubs with which
+   it shares most of these shingles, if they are a good part of them. That
+   joins groups of copies at linear cost.
 3. Texts that still share a shingle across groups go through signature trees.
    A node holds the OR of its texts' token bitmaps and their range of sizes;
    pairs of nodes are traversed together and dropped when even the largest
@@ -35,6 +35,8 @@ CELLS = 1 << 18
 SPREAD_LEVEL = 4
 BITS = 512
 FANOUT = 8
+#: Texts that each text is compared with before the trees.
+HUBS = 3
 #: Rows of a few numbers each that may go to every executor.
 BROADCAST_ROWS = 200_000
 #: Texts of one shingle that meet in one task.
@@ -346,10 +348,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     every = _sets(texts, levels).checkpoint()
     sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "last", "bitmap")])
     shared = _shared(texts, levels).checkpoint()
-    hubs = shared.groupBy("shingle").agg(F.min("same").alias("hub"))
-    pairs = shared.join(hubs, "shingle").where("same != hub").groupBy("same", "hub").agg(F.count("*").alias("n"))
-    pairs = pairs.groupBy("same").agg(F.max(F.struct("n", "hub")).alias("best")).join(sets.select("same", "n_shingles"), "same")
-    pairs = pairs.where(F.col("best.n") * 10 >= F.col("n_shingles")).select(F.col("same").alias("a"), F.col("best.hub").alias("b"))
+    hubs = F.array(*[F.min_by("same", F.xxhash64("same", F.lit(turn))) for turn in range(HUBS)])
+    pairs = shared.join(shared.groupBy("shingle").agg(hubs.alias("hubs")), "shingle").select("same", F.posexplode("hubs").alias("turn", "hub"))
+    pairs = pairs.where("same != hub").groupBy("same", "turn", "hub").agg(F.count("*").alias("n")).groupBy("same", "turn")
+    pairs = pairs.agg(F.max(F.struct("n", "hub")).alias("best")).join(sets.select("same", "n_shingles"), "same")
+    pairs = pairs.where(F.col("best.n") * 10 >= F.col("n_shingles")).select(F.col("same").alias("a"), F.col("best.hub").alias("b")).distinct()
     links = _links(texts, sets, pairs.checkpoint(), levels).checkpoint()
     more = _links(texts, sets, _tree_pairs(shared, sets, connected_components(links)).checkpoint(), levels)
     groups = connected_components(links.union(more))
