@@ -3,13 +3,15 @@
 1. Two sets that overlap enough share one of their first few shingles, in any
    fixed order. The order puts shingles that are frequent in the corpus last,
    so passages that many texts share seldom bring texts together.
-2. Each text is first compared with a few other texts only, the hubs with which
-   it shares most of these shingles, if they are a good part of them. That
-   joins groups of copies at linear cost.
+2. Each text is first compared with two other texts only, the hubs with which
+   it shares most of these shingles, if they are a good part of them. One is
+   the least edited text around, which links with nearly every copy that links
+   at all. That joins groups of copies at linear cost.
 3. Texts that still share a shingle across groups go through signature trees.
    A node holds the OR of its texts' token bitmaps and their range of sizes;
    pairs of nodes are traversed together and dropped when even the largest
-   possible overlap is too small. What remains is compared in full.
+   possible overlap is too small, by the bitmaps or by what is left of the
+   sets from the shared shingle on. What remains is compared in full.
 """
 
 from __future__ import annotations
@@ -35,8 +37,10 @@ CELLS = 1 << 18
 SPREAD_LEVEL = 4
 BITS = 512
 FANOUT = 8
-#: Texts that each text is compared with before the trees.
-HUBS = 3
+#: Steps in which a shingle's place in its set is told; those of the first shingles fit a byte.
+STEPS = 25_000 // (100 - PERCENT)
+#: One shingle in so many may be missing behind a shared one; as many must then be shared before.
+SLACK = 20
 #: Rows of a few numbers each that may go to every executor.
 BROADCAST_ROWS = 200_000
 #: Texts of one shingle that meet in one task.
@@ -127,7 +131,10 @@ def set_hashes(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _shared(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``shingle, same, hub``: the sets that share one of their first shingles with another set."""
+    """``shingle, same, place``: the sets that share one of their first shingles with another set.
+
+    ``place`` tells in ``STEPS`` of the set's size how many of its shingles come before.
+    """
     n = partitions(texts.sparkSession)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +144,9 @@ def _shared(texts: DataFrame, levels: np.ndarray) -> DataFrame:
             size = np.diff(bounds)
             first = _first(size)
             text = np.repeat(np.arange(len(size)), first)
-            keys = every[np.arange(len(text)) + np.repeat(bounds[:-1] - np.cumsum(first) + first, first)]
+            place = np.arange(len(text)) - np.repeat(np.cumsum(first) - first, first)
+            keys = every[place + bounds[text]]
+            place = (place * STEPS // size[text]).astype(np.uint8)
             level = keys >> np.uint64(60)
             spread = np.where(level >= SPREAD_LEVEL, same[text] % (np.uint64(1) << level), 0).astype(np.uint64)
             order, cuts = deal(mix(keys + spread), n)
@@ -146,28 +155,30 @@ def _shared(texts: DataFrame, levels: np.ndarray) -> DataFrame:
                 "part": pa.array(np.arange(n), pa.int32()),
                 "keys": blobs([keys[x] for x in rows]),
                 "sets": blobs([same[text[x]] for x in rows]),
+                "places": blobs([place[x] for x in rows]),
             })
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, same = [], []
+        keys, same, place = [], [], []
         for batch in batches:
             keys.append(joined(batch["keys"], np.uint64))
             same.append(joined(batch["sets"], np.int64))
+            place.append(joined(batch["places"], np.uint8))
         if not keys:
             return
-        keys, same = np.concatenate(keys), np.concatenate(same)
+        keys, same, place = np.concatenate(keys), np.concatenate(same), np.concatenate(place)
         order = np.argsort(keys, kind="stable")
         order = order[_kept(keys[order])]
         order = order[np.lexsort((same[order], keys[order]))]
-        keys, same = keys[order], same[order]
+        keys, same, place = keys[order], same[order], place[order]
         new = np.ones(len(keys), bool)
         new[1:] = (keys[1:] != keys[:-1]) | (same[1:] != same[:-1])
-        keys, same = keys[new], same[new]
+        keys, same, place = keys[new], same[new], place[new]
         kept = _kept(keys)
-        yield pa.record_batch({"shingle": pa.array(keys[kept].view(np.int64)), "same": pa.array(same[kept])})
+        yield pa.record_batch({"shingle": pa.array(keys[kept].view(np.int64)), "same": pa.array(same[kept]), "place": pa.array(place[kept].astype(np.int16))})
 
-    sent = texts.select("text").mapInArrow(send, "part int, keys binary, sets binary")
-    return sent.repartitionById(n, F.col("part")).mapInArrow(meet, "shingle long, same long")
+    sent = texts.select("text").mapInArrow(send, "part int, keys binary, sets binary, places binary")
+    return sent.repartitionById(n, F.col("part")).mapInArrow(meet, "shingle long, same long, place short")
 
 
 def _kept(ordered: np.ndarray) -> np.ndarray:
@@ -180,21 +191,24 @@ def _ones(bitmaps: np.ndarray) -> np.ndarray:
     return np.bitwise_count(bitmaps).sum(1, dtype=np.int64)
 
 
-def _may_link(bits: np.ndarray, least: np.ndarray, most: np.ndarray, ones: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Whether the largest overlap that the bitmaps allow is enough, for pairs ``a, b`` of nodes.
+def _may_link(bits: np.ndarray, least: np.ndarray, most: np.ndarray, ones: np.ndarray, rest: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Whether the largest possible overlap is enough, for pairs ``a, b`` of nodes.
 
     Every bit that one side lacks stands for a token that the two don't share.
+    ``rest`` counts a set's shingles from the shared one on; if that is the
+    first they share, no others can be common.
     """
     kept = [np.empty(0, bool)]
     for at in range(0, len(a), 100_000):
         x, y = a[at : at + 100_000], b[at : at + 100_000]
         common = _ones(bits[x] & bits[y])
         overlap = np.minimum(most[x] - np.maximum(ones[x] - common, 0), most[y] - np.maximum(ones[y] - common, 0))
-        kept.append((100 + PERCENT) * overlap >= PERCENT * (least[x] + least[y]))
+        ahead = np.minimum(rest[x], rest[y]) + np.minimum(most[x], most[y]) // SLACK
+        kept.append((100 + PERCENT) * np.minimum(overlap, ahead) >= PERCENT * (least[x] + least[y]))
     return np.concatenate(kept)
 
 
-def _leaf_pairs(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _leaf_pairs(bitmaps: np.ndarray, sizes: np.ndarray, rest: np.ndarray, groups: np.ndarray, leaf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """``overlapping`` for many trees of one leaf at once; ``leaf`` numbers them in order."""
     ones = _ones(bitmaps)
     pairs = [(np.empty(0, np.int64), np.empty(0, np.int64))]
@@ -202,31 +216,31 @@ def _leaf_pairs(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, leaf
         a = np.flatnonzero((leaf[apart:] == leaf[:-apart]) & (groups[apart:] != groups[:-apart]))
         pairs.append((a, a + apart))
     a, b = map(np.concatenate, zip(*pairs, strict=True))
-    kept = _may_link(bitmaps, sizes, sizes, ones, a, b)
+    kept = _may_link(bitmaps, sizes, sizes, ones, rest, a, b)
     return a[kept], b[kept]
 
 
-def overlapping(bitmaps: np.ndarray, sizes: np.ndarray, groups: np.ndarray, home: np.ndarray) -> np.ndarray:
+def overlapping(bitmaps: np.ndarray, sizes: np.ndarray, rest: np.ndarray, groups: np.ndarray, home: np.ndarray) -> np.ndarray:
     """Pairs of sets from different groups that may overlap enough: dual traversal of a signature tree.
 
     Pairs of which neither set is at home here are left to other tasks.
     """
     order = np.lexsort((sizes, groups))
     ones = _ones(bitmaps)
-    level = [bitmaps[order], sizes[order], sizes[order], ones[order], groups[order], groups[order]]
+    level = [bitmaps[order], sizes[order], sizes[order], ones[order], rest[order], groups[order], groups[order]]
     tree = [level]
     while len(level[0]) > FANOUT:
         cuts = np.arange(0, len(level[0]), FANOUT)
-        merge = (np.bitwise_or, np.minimum, np.maximum, np.minimum, np.minimum, np.maximum)
+        merge = (np.bitwise_or, np.minimum, np.maximum, np.minimum, np.maximum, np.minimum, np.maximum)
         level = [f.reduceat(x, cuts, axis=0) for f, x in zip(merge, level, strict=True)]
         tree.append(level)
     a, b = np.triu_indices(len(level[0]))
     while tree:
-        bits, least, most, ones, low, high = tree.pop()
+        bits, least, most, ones, rest, low, high = tree.pop()
         possible = (low[a] != high[b]) | (high[a] != low[b])
         possible &= (100 * most[a] >= PERCENT * least[b]) & (100 * most[b] >= PERCENT * least[a])
         a, b = a[possible], b[possible]
-        kept = _may_link(bits, least, most, ones, a, b)
+        kept = _may_link(bits, least, most, ones, rest, a, b)
         a, b = a[kept], b[kept]
         if tree:
             n = len(tree[-1][0])
@@ -249,33 +263,36 @@ def _tree_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFr
     own = F.pmod(F.col("same"), tasks).cast("int")
     rows = rows.join(sizes, "shingle").withColumn("own", own)
     parts = F.when(F.col("group") == F.col("main"), F.array("own")).otherwise(F.sequence(F.lit(0), tasks - 1))
-    rows = rows.select("shingle", "same", "group", "own", F.explode(parts).alias("task"))
+    rows = rows.select("shingle", "same", "place", "group", "own", F.explode(parts).alias("task"))
     rows = rows.join(sets.select("same", "n_shingles", "bitmap"), "same")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_keys(batches, ["shingle", "task"]):
             same, sizes, groups = (table[c].to_numpy() for c in ("same", "n_shingles", "group"))
             bitmaps = joined(table["bitmap"], np.uint64).reshape(len(same), -1)
+            rest = sizes + -table["place"].to_numpy().astype(np.int64) * sizes // STEPS
             home = table["own"].to_numpy() == table["task"].to_numpy()
             cuts = np.append(_key_starts(table, ["shingle", "task"]), len(same))
             count = np.diff(cuts)
             small = np.flatnonzero(np.repeat(count <= FANOUT, count))
-            a, b = _leaf_pairs(bitmaps[small], sizes[small], groups[small], np.repeat(np.arange(len(count)), count)[small])
+            a, b = _leaf_pairs(bitmaps[small], sizes[small], rest[small], groups[small], np.repeat(np.arange(len(count)), count)[small])
             found = [np.column_stack([small[a], small[b]])]
             for i in np.flatnonzero(count > FANOUT):
                 own = np.s_[cuts[i] : cuts[i + 1]]
-                found.append(overlapping(bitmaps[own], sizes[own], groups[own], home[own]) + cuts[i])
+                found.append(overlapping(bitmaps[own], sizes[own], rest[own], groups[own], home[own]) + cuts[i])
             pairs = np.concatenate(found)
             yield pa.record_batch({"a": pa.array(same[pairs].max(1)), "b": pa.array(same[pairs].min(1))})
 
     rows = rows.repartition("shingle", "task").sortWithinPartitions("shingle", "task")
     pairs = rows.mapInArrow(search, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("common"))
-    # Up to the lower of the two ends, all common shingles are known; beyond it, at most the rest is common.
+    # A pair comes once for each shingle that it shares, from the first on. The next one
+    # either lies behind the lower of the two ends or has too little left behind it.
     size = lambda side: F.col(f"{side}.n_shingles")
     pairs = pairs.join(sets.select("same", "n_shingles", "last").alias("x"), F.col("a") == F.col("x.same")).join(sets.select("same", "n_shingles", "last").alias("y"), F.col("b") == F.col("y.same"))
+    needed = F.ceil((size("x") + size("y")) * PERCENT / (100 + PERCENT))
     low = F.when(F.col("x.last") <= F.col("y.last"), size("x")).otherwise(size("y"))
-    overlap = F.col("common") + F.ceil(low * PERCENT / 100) - 1
-    return pairs.where((100 + PERCENT) * overlap >= PERCENT * (size("x") + size("y"))).select("a", "b")
+    behind = F.greatest(F.ceil(low * PERCENT / 100), needed - F.floor(F.least(size("x"), size("y")) / SLACK)) - 1
+    return pairs.where(F.col("common") + behind >= needed).select("a", "b")
 
 
 def _key_starts(table: pa.Table, keys: list[str]) -> np.ndarray:
@@ -348,7 +365,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     every = _sets(texts, levels).checkpoint()
     sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "last", "bitmap")])
     shared = _shared(texts, levels).checkpoint()
-    hubs = F.array(*[F.min_by("same", F.xxhash64("same", F.lit(turn))) for turn in range(HUBS)])
+    # The text with the fewest rare shingles before a shared one is the least edited; the other hub is any.
+    hubs = F.array(F.min_by("same", F.struct("place", "same")), F.min_by("same", F.xxhash64("same")))
     pairs = shared.join(shared.groupBy("shingle").agg(hubs.alias("hubs")), "shingle").select("same", F.posexplode("hubs").alias("turn", "hub"))
     pairs = pairs.where("same != hub").groupBy("same", "turn", "hub").agg(F.count("*").alias("n")).groupBy("same", "turn")
     pairs = pairs.agg(F.max(F.struct("n", "hub")).alias("best")).join(sets.select("same", "n_shingles"), "same")
