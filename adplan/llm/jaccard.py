@@ -39,12 +39,14 @@ BITS = 512
 FANOUT = 8
 #: Steps in which a shingle's place in its set is told; those of the first shingles fit a byte.
 STEPS = 25_000 // (100 - PERCENT)
-#: One shingle in so many may be missing behind a shared one; as many must then be shared before.
+#: One shingle in so many may be missing behind a shared rare one; as many must then be shared before.
 SLACK = 20
 #: Rows of a few numbers each that may go to every executor.
 BROADCAST_ROWS = 200_000
 #: Texts of one shingle that meet in one task.
 GROUP = 2048
+#: Up to so many texts, those of a shingle meet in the same task as those of similar shingles.
+TOGETHER = 256
 
 
 def shingles(texts: pa.Array, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -102,9 +104,10 @@ def frequency_levels(texts: DataFrame) -> np.ndarray:
 
 
 def _sets(texts: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``doc_id, n_shingles, same, last`` and a token bitmap for every text.
+    """``doc_id, n_shingles, frequent, same, last`` and a token bitmap for every text.
 
-    Equal sets have an equal ``same``; ``last`` ends the part that ``_first`` counts.
+    Equal sets have an equal ``same``; ``last`` ends the part that ``_first`` counts;
+    ``frequent`` counts the shingles above the lowest level of frequency.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -116,12 +119,13 @@ def _sets(texts: DataFrame, levels: np.ndarray) -> DataFrame:
             yield pa.record_batch({
                 "doc_id": batch["doc_id"],
                 "n_shingles": pa.array(size, pa.int64()),
+                "frequent": pa.array(np.diff(np.append(0, np.cumsum(keys >> np.uint64(60) > 0))[bounds]), pa.int64()),
                 "same": pa.array(set_hashes(keys, bounds).view(np.int64), mask=size == 0),
                 "last": pa.array(np.append(keys, np.uint64(0))[bounds[:-1] + _first(size) - 1].view(np.int64)),
                 "bitmap": blobs(list(np.packbits(bits, axis=1))),
             })
 
-    return texts.mapInArrow(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, same long, last long, bitmap binary")
+    return texts.mapInArrow(describe, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, n_shingles long, frequent long, same long, last long, bitmap binary")
 
 
 def set_hashes(keys: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -195,16 +199,16 @@ def _may_link(bits: np.ndarray, least: np.ndarray, most: np.ndarray, ones: np.nd
     """Whether the largest possible overlap is enough, for pairs ``a, b`` of nodes.
 
     Every bit that one side lacks stands for a token that the two don't share.
-    ``rest`` counts a set's shingles from the shared one on; if that is the
-    first they share, no others can be common.
+    ``rest`` counts a set's shingles from the shared one on, and those that may be
+    missing; if that is the first they share, no others can be common.
     """
     kept = [np.empty(0, bool)]
     for at in range(0, len(a), 100_000):
         x, y = a[at : at + 100_000], b[at : at + 100_000]
         common = _ones(bits[x] & bits[y])
         overlap = np.minimum(most[x] - np.maximum(ones[x] - common, 0), most[y] - np.maximum(ones[y] - common, 0))
-        ahead = np.minimum(rest[x], rest[y]) + np.minimum(most[x], most[y]) // SLACK
-        kept.append((100 + PERCENT) * np.minimum(overlap, ahead) >= PERCENT * (least[x] + least[y]))
+        overlap = np.minimum(overlap, np.minimum(rest[x], rest[y]))
+        kept.append((100 + PERCENT) * overlap >= PERCENT * (least[x] + least[y]))
     return np.concatenate(kept)
 
 
@@ -256,21 +260,24 @@ def _tree_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFr
     """Pairs ``a, b`` of sets from different groups that share a shingle and may overlap enough."""
     rows = shared.join(groups.select(F.col("node").alias("same"), F.col("component").alias("group")), "same", "left")
     rows = rows.withColumn("group", F.coalesce("group", "same"))
-    sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("n")).groupBy("shingle")
-    sizes = sizes.agg(F.sum("n").alias("n"), F.max_by("group", "n").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min("same").alias("least")).groupBy("shingle")
+    sizes = sizes.agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max_by("group", "n").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     tasks = F.ceil(F.col("n") / GROUP).cast("int")
     # The largest group is dealt out; the other texts of a shingle visit each of its parts.
     own = F.pmod(F.col("same"), tasks).cast("int")
     rows = rows.join(sizes, "shingle").withColumn("own", own)
+    # Shingles with the same least text mostly bring the same pairs, which are then counted at once.
+    near = F.when(F.col("n") <= TOGETHER, F.col("least")).otherwise(F.col("shingle")).alias("near")
     parts = F.when(F.col("group") == F.col("main"), F.array("own")).otherwise(F.sequence(F.lit(0), tasks - 1))
-    rows = rows.select("shingle", "same", "place", "group", "own", F.explode(parts).alias("task"))
+    rows = rows.select(near, "shingle", "same", "place", "group", "own", F.explode(parts).alias("task"))
     rows = rows.join(sets.select("same", "n_shingles", "bitmap"), "same")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_keys(batches, ["shingle", "task"]):
+        for table in _whole_keys(batches, ["near", "shingle", "task"]):
             same, sizes, groups = (table[c].to_numpy() for c in ("same", "n_shingles", "group"))
             bitmaps = joined(table["bitmap"], np.uint64).reshape(len(same), -1)
             rest = sizes + -table["place"].to_numpy().astype(np.int64) * sizes // STEPS
+            rest += np.where(table["shingle"].to_numpy() >> 60 > 0, 0, sizes // SLACK)
             home = table["own"].to_numpy() == table["task"].to_numpy()
             cuts = np.append(_key_starts(table, ["shingle", "task"]), len(same))
             count = np.diff(cuts)
@@ -280,18 +287,21 @@ def _tree_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFr
             for i in np.flatnonzero(count > FANOUT):
                 own = np.s_[cuts[i] : cuts[i + 1]]
                 found.append(overlapping(bitmaps[own], sizes[own], rest[own], groups[own], home[own]) + cuts[i])
-            pairs = np.concatenate(found)
-            yield pa.record_batch({"a": pa.array(same[pairs].max(1)), "b": pa.array(same[pairs].min(1))})
+            pairs = np.sort(same[np.concatenate(found)], axis=1)
+            pairs = pa.table({"a": pairs[:, 1], "b": pairs[:, 0]}).group_by(["a", "b"]).aggregate([([], "count_all")])
+            yield from pairs.rename_columns(["a", "b", "common"]).combine_chunks().to_batches()
 
-    rows = rows.repartition("shingle", "task").sortWithinPartitions("shingle", "task")
-    pairs = rows.mapInArrow(search, "a long, b long").groupBy("a", "b").agg(F.count("*").alias("common"))
+    rows = rows.repartition("near", "task").sortWithinPartitions("near", "shingle", "task")
+    pairs = rows.mapInArrow(search, "a long, b long, common long").groupBy("a", "b").agg(F.sum("common").alias("common"))
     # A pair comes once for each shingle that it shares, from the first on. The next one
-    # either lies behind the lower of the two ends or has too little left behind it.
+    # lies behind the lower of the two ends, or is rare or frequent and has too little left behind it.
     size = lambda side: F.col(f"{side}.n_shingles")
-    pairs = pairs.join(sets.select("same", "n_shingles", "last").alias("x"), F.col("a") == F.col("x.same")).join(sets.select("same", "n_shingles", "last").alias("y"), F.col("b") == F.col("y.same"))
+    pairs = pairs.join(sets.select("same", "n_shingles", "frequent", "last").alias("x"), F.col("a") == F.col("x.same")).join(sets.select("same", "n_shingles", "frequent", "last").alias("y"), F.col("b") == F.col("y.same"))
     needed = F.ceil((size("x") + size("y")) * PERCENT / (100 + PERCENT))
     low = F.when(F.col("x.last") <= F.col("y.last"), size("x")).otherwise(size("y"))
-    behind = F.greatest(F.ceil(low * PERCENT / 100), needed - F.floor(F.least(size("x"), size("y")) / SLACK)) - 1
+    rare = needed - F.floor(F.least(size("x"), size("y")) / SLACK)
+    frequent = F.least(needed, F.col("x.frequent") + 1, F.col("y.frequent") + 1)
+    behind = F.greatest(F.ceil(low * PERCENT / 100), rare, frequent) - 1
     return pairs.where(F.col("common") + behind >= needed).select("a", "b")
 
 
@@ -363,7 +373,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
     levels = frequency_levels(texts)
     every = _sets(texts, levels).checkpoint()
-    sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "last", "bitmap")])
+    sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "frequent", "last", "bitmap")])
     shared = _shared(texts, levels).checkpoint()
     # The text with the fewest rare shingles before a shared one is the least edited; the other hub is any.
     hubs = F.array(F.min_by("same", F.struct("place", "same")), F.min_by("same", F.xxhash64("same")))
