@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from adplan.llm.bpe import load_ranks, split_pattern
 from adplan.llm.tables import read
 from adplan.llm.words import chunks
+from adplan.settings import checkpoint_dir
 
 #: Lengths in one block of the histogram; sums run within blocks, then over blocks.
 BLOCK = 4096
@@ -41,7 +42,9 @@ def length_table(lengths: DataFrame) -> DataFrame:
     stay the same and ``tokens_truncated`` grows by the number of longer texts
     for each token. An empty table gives no rows.
     """
-    histogram = lengths.groupBy(F.col("n_tokens").alias("limit")).agg(F.count("*").alias("docs"))
+    checkpoint_dir(lengths.sparkSession)
+    # Stored, as it is read twice and each text should be encoded once.
+    histogram = lengths.groupBy(F.col("n_tokens").alias("limit")).agg(F.count("*").alias("docs")).checkpoint()
     histogram = histogram.withColumns({"tokens": F.col("limit") * F.col("docs"), "block": F.floor(F.col("limit") / BLOCK)})
     blocks = histogram.groupBy("block").agg(F.sum("docs").alias("block_docs"), F.sum("tokens").alias("block_tokens"))
     longer = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
