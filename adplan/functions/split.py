@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 from adplan.settings import SEED, TRAIN_PERCENT
 
 
-def bucket_of(*keys: Column | str, seed: int = SEED) -> Column:
-    """Hash bucket 0..99 of the key columns."""
+def hash_of(*keys: Column | str, seed: int = SEED) -> Column:
+    """Unsigned 32-bit hash of the key columns."""
     parts = [F.lit(str(seed))] + [F.col(k) if isinstance(k, str) else k for k in keys]
     digest = F.md5(F.concat_ws("|", *[p.cast("string") for p in parts]))
-    return (F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint") % 100).cast("int")
+    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
+
+
+def bucket_of(*keys: Column | str, seed: int = SEED) -> Column:
+    """Hash bucket 0..99 of the key columns."""
+    return (hash_of(*keys, seed=seed) % 100).cast("int")
 
 
 def is_test_column(*keys: Column | str, seed: int = SEED, train_percent: int = TRAIN_PERCENT) -> Column:

@@ -86,16 +86,16 @@ def history(setups: DataFrame, kind: str) -> DataFrame:
     return exploded
 
 
-def tactic_uses(setups: DataFrame, kind: str) -> DataFrame:
-    """(line_item_id, advertiser_id, tactic) per non-null setup element.
+def tactic_uses(setups: DataFrame, kind: str, scope: tuple[str, ...] = ()) -> DataFrame:
+    """(line_item_id, advertiser_id, tactic) per non-null setup element, with the ``scope`` columns.
 
     Null elements and null or empty arrays give no row. Columns are pruned
     before the explode so the scan reads only what is needed.
     """
     array_col = ARRAY_COLUMN[kind]
-    uses = setups.select("line_item_id", "advertiser_id", F.explode(array_col).alias("element"))
+    uses = setups.select(*scope, "line_item_id", "advertiser_id", F.explode(array_col).alias("element"))
     return uses.where(F.col("element").isNotNull()).select(
-        "line_item_id", "advertiser_id", tactic_of(kind, "element").alias("tactic")
+        *scope, "line_item_id", "advertiser_id", tactic_of(kind, "element").alias("tactic")
     )
 
 
@@ -118,16 +118,16 @@ def entity_text(path: str) -> Column:
     return F.col(ENTITY_COLUMN[path]).cast("string")
 
 
-def existing_tactics(setups: DataFrame, kind: str) -> DataFrame:
-    """Tactics each line item already uses, over its whole history."""
-    return interactions(setups, kind, "warm").select("line_item_id", "tactic")
+def existing_tactics(setups: DataFrame, kind: str, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Tactics each line item already uses, over its whole history; apart for each value of ``scope``."""
+    return tactic_uses(setups, kind, scope).select(*scope, "line_item_id", "tactic").distinct()
 
 
-def known_entities(setups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Distinct known line items and known (non-null) advertisers of a history scope.
+def known_entities(setups: DataFrame, scope: tuple[str, ...] = ()) -> tuple[DataFrame, DataFrame]:
+    """Distinct known line items and known (non-null) advertisers, apart for each value of ``scope``.
 
     A line item whose only setup has a null or empty array is still known.
     """
-    line_items = setups.select("line_item_id").distinct()
-    advertisers = setups.where(F.col("advertiser_id").isNotNull()).select("advertiser_id").distinct()
+    line_items = setups.select(*scope, "line_item_id").distinct()
+    advertisers = setups.where(F.col("advertiser_id").isNotNull()).select(*scope, "advertiser_id").distinct()
     return line_items, advertisers

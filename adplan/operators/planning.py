@@ -36,17 +36,19 @@ def prepare_requests(requests: DataFrame) -> DataFrame:
     )
 
 
-def route_requests(requests: DataFrame, known_line_items: DataFrame, known_advertisers: DataFrame) -> DataFrame:
+def route_requests(
+    requests: DataFrame, known_line_items: DataFrame, known_advertisers: DataFrame, scope: tuple[str, ...] = ()
+) -> DataFrame:
     """Route each request: ``none`` for a null or unknown advertiser, else ``cold``
     for an unknown line item, else ``warm``.
 
     The advertiser is checked first and ownership is never checked. The known
-    sets are distinct id lists; the joins are left joins on a single key, so
-    Spark broadcasts them when they are small and shuffles otherwise.
+    sets are distinct id lists, apart for each value of ``scope``; the joins are
+    left joins, so Spark broadcasts them when they are small and shuffles otherwise.
     """
-    adv = known_advertisers.select("advertiser_id", F.lit(True).alias("_adv_known"))
-    li = known_line_items.select("line_item_id", F.lit(True).alias("_li_known"))
-    routed = requests.join(adv, "advertiser_id", "left").join(li, "line_item_id", "left")
+    adv = known_advertisers.select(*scope, "advertiser_id", F.lit(True).alias("_adv_known"))
+    li = known_line_items.select(*scope, "line_item_id", F.lit(True).alias("_li_known"))
+    routed = requests.join(adv, [*scope, "advertiser_id"], "left").join(li, [*scope, "line_item_id"], "left")
     route = (
         F.when(F.col("_adv_known").isNull(), F.lit("none"))
         .when(F.col("_li_known").isNull(), F.lit("cold"))

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from adplan.functions.text import clean_keyword
 
 
-def used_spellings(kw_setups: DataFrame) -> DataFrame:
-    """Distinct non-null raw keyword spellings of the keyword setups."""
+def used_spellings(kw_setups: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct non-null raw keyword spellings of the keyword setups, apart for each value of ``scope``."""
     return (
-        kw_setups.select(F.explode("keywords").alias("keywords"))
+        kw_setups.select(*scope, F.explode("keywords").alias("keywords"))
         .where(F.col("keywords").isNotNull())
         .distinct()
     )
@@ -47,6 +47,15 @@ def keyword_reach(kw_reach: DataFrame, kw_setups: DataFrame) -> DataFrame:
     )
 
 
+def keyword_reach_by_category(kw_reach: DataFrame, kw_setups: DataFrame) -> DataFrame:
+    """``keyword_reach`` within each ``camp_category``: only the spellings used there count."""
+    return (
+        kw_reach.join(used_spellings(kw_setups, ("camp_category",)), "keywords")
+        .groupBy("camp_category", clean_keyword("keywords").alias("tactic"))
+        .agg(F.coalesce(F.sum("user_reach"), F.lit(0)).cast("bigint").alias("user_reach"))
+    )
+
+
 def segment_reach(seg_reach: DataFrame) -> DataFrame:
     """Current reach per segment: the row with the latest ``measured_at`` wins.
 

@@ -12,10 +12,13 @@ from __future__ import annotations
 import hashlib
 import json
 import posixpath
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adplan.functions.split import hash_of
 from adplan.operators import history as hist
 from adplan.operators.candidates import CandidateSettings, fit_candidates, unserved_entities
 from adplan.operators.splits import split_pairs
@@ -24,6 +27,7 @@ from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir, source
 from adplan.sources import table_path, write_table
 from adplan.sources.versions import live_version, new_version, publish
 
+
 def fingerprint(spark: SparkSession, data_dir: str, table: str, settings: dict) -> str:
     """Digest of a table's files (path, size, modification time), computed in Spark, and the settings."""
     files = spark.read.parquet(table_path(data_dir, table)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
@@ -73,11 +77,15 @@ def candidate_model(
     kind: str,
     path: str,
     settings: CandidateSettings = CandidateSettings(),
+    category: str = KEYWORD_CATEGORY,
 ) -> StoredFit:
-    """The stored fit of a candidate model, fitting and storing it first when needed."""
-    setups = scoped_setups(spark, data_dir, kind)
+    """The stored fit of a candidate model, fitting and storing it first when needed.
+
+    Keyword models learn from the setups of one campaign ``category``.
+    """
+    setups = scoped_setups(spark, data_dir, kind, category)
     reach = scoped_reach(spark, data_dir, kind, setups).select("tactic", "user_reach")
-    scope = {"kind": kind, "path": path, "category": KEYWORD_CATEGORY if kind == "keyword" else None}
+    scope = {"kind": kind, "path": path, "category": category if kind == "keyword" else None}
     digest = fingerprint(spark, data_dir, "kw_targeting" if kind == "keyword" else "seg_targeting", {**scope, **settings.__dict__})
     root = output_dir(spark, "models", model_name(kind, path, settings), digest)
     stored = live_version(spark, root)
@@ -106,8 +114,6 @@ def candidate_models(
     the jobs are submitted from separate threads and share the cluster; small
     stages of one fit no longer leave executors idle while another waits.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     checkpoint_dir(spark)
     with ThreadPoolExecutor(max_workers=max(1, len(models))) as pool:
         futures = {m: pool.submit(candidate_model, spark, data_dir, m[0], m[1], settings) for m in models}
@@ -212,6 +218,58 @@ def entities_without_candidates(spark: SparkSession, data_dir: str) -> DataFrame
     return out
 
 
+#: Rank and regularisation of the keyword models that tuning compares.
+TUNED_SETTINGS = ((10, 0.01), (10, 0.09), (25, 0.01), (25, 0.09))
+FOLDS = 3
+
+
+def ranking_hits(pairs: DataFrame, fold: int, settings: CandidateSettings) -> DataFrame:
+    """n_scored and n_hits of one ``fold`` of the ``pairs``, by a model of all the others.
+
+    A pair counts when its line item and its tactic both occur in the other
+    folds, and is a hit when its tactic is among the line item's candidates.
+    """
+    train = pairs.where(F.col("fold") != fold).drop("fold")
+    held = pairs.where(F.col("fold") == fold).select("line_item_id", "tactic")
+    for side in ("line_item_id", "tactic"):
+        held = held.join(train.select(side).distinct(), side, "left_semi")
+    if train.isEmpty():
+        return held.agg(F.count("*").alias("n_scored"), F.count("*").alias("n_hits"))
+    fit = fit_candidates(train, "warm", replace(settings, refit=True))
+    found = held.join(fit.candidates.select("line_item_id", "tactic", F.lit(1).alias("hit")), ["line_item_id", "tactic"], "left")
+    hits = found.agg(F.count("*").alias("n_scored"), F.count("hit").alias("n_hits")).checkpoint()
+    fit.release()
+    return hits
+
+
+def tune_keyword_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare settings of the implicit keyword model by cross-validated hit rate, and store the best one's fit.
+
+    Held-out pairs play no part. Ties, and settings without a scored pair, go
+    to the larger rank and then to the larger regularisation.
+    """
+    checkpoint_dir(spark)
+    pairs = split_pairs(hist.interactions(scoped_setups(spark, data_dir, "keyword"), "keyword", "warm"), "warm")
+    fold = (hash_of("line_item_id", "tactic") % FOLDS).cast("int")
+    pairs = pairs.where(~F.col("is_test")).select("line_item_id", "tactic", "rating", fold.alias("fold")).checkpoint()
+    options = {o: CandidateSettings(rank=o[0], reg_param=o[1], implicit_prefs=True) for o in TUNED_SETTINGS}
+    runs = [(o, fold) for o in options for fold in range(FOLDS)]
+    with ThreadPoolExecutor(max_workers=len(options)) as pool:
+        hits = list(pool.map(lambda run: ranking_hits(pairs, run[1], options[run[0]]).first(), runs))
+    rows = []
+    for option in options:
+        own = [h for (o, _), h in zip(runs, hits, strict=True) if o == option]
+        scored, found = sum(h["n_scored"] for h in own), sum(h["n_hits"] for h in own)
+        rows.append((*option, scored, found, found / scored if scored else None))
+    best = max(rows, key=lambda r: (r[4] or 0.0, r[0], r[1]))
+    if not pairs.isEmpty():
+        candidate_model(spark, data_dir, "keyword", "warm", options[best[:2]])
+    return spark.createDataFrame(
+        [(*r, r is best) for r in rows],
+        "rank int, regularisation double, n_scored bigint, n_hits bigint, hit_rate double, chosen boolean",
+    )
+
+
 def _hits(spark: SparkSession, data_dir: str, kind: str, path: str, settings: CandidateSettings) -> DataFrame:
     """n_test, n_hits and hit_rate of one model's candidates over its held-out pairs."""
     entity = hist.ENTITY_COLUMN[path]

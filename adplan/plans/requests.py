@@ -29,10 +29,10 @@ PLAN_COLUMNS = [
 ]
 
 
-def scoped_setups(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
-    """The history scope of a kind: food keyword setups, or every segment setup."""
+def scoped_setups(spark: SparkSession, data_dir: str, kind: str, category: str = KEYWORD_CATEGORY) -> DataFrame:
+    """The history scope of a kind: keyword setups of one category, or every segment setup."""
     if kind == "keyword":
-        return hist.filter_category(read_table(spark, data_dir, "kw_targeting"), KEYWORD_CATEGORY)
+        return hist.filter_category(read_table(spark, data_dir, "kw_targeting"), category)
     return read_table(spark, data_dir, "seg_targeting")
 
 

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import posixpath
+from functools import reduce
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from adplan.operators import history as hist
 from adplan.operators import planning
 from adplan.operators.upsert import merge_latest
 from adplan.plans.candidates import candidate_models
+from adplan.plans.delivery import MODELS, fitted_model, predict
 from adplan.plans.history import LOAD_KEYWORD_HISTORY_SQL
 from adplan.plans.reach import SEGMENT_REACH_SQL
 from adplan.plans.recommend import PLAN_COLUMNS, plan_from_candidates
@@ -19,7 +22,7 @@ from adplan.plans.requests import scoped_setups
 from adplan.settings import checkpoint_dir, output_dir, source_tag
 from adplan.sources import table_path
 from adplan.sources.versions import live_version
-from adplan.sources.schemas import KW_TARGETING, PLAN_REQUESTS, SEG_REACH
+from adplan.sources.schemas import CAP_SAMPLES, KW_TARGETING, PACING_SAMPLES, PLAN_REQUESTS, SEG_REACH
 
 SEGMENT_REACH_SCHEMA = "tactic string, user_reach bigint, measured_at timestamp"
 
@@ -206,6 +209,43 @@ def stream_plan_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_plan_requests(spark, source, sink, checkpoint, setups, warm, cold)
 
 
+def run_delivery_predictions(
+    spark: SparkSession,
+    sources: dict[str, str],
+    models: dict[str, PipelineModel],
+    sink: str,
+    checkpoint: str,
+    max_files: int = 1,
+) -> DataFrame:
+    """Score every sample file now available with fitted pipelines; returns the prediction table.
+
+    ``sources`` and ``models`` are keyed by model name. All sources feed one
+    query, whose file sink takes each batch once, also after a stop.
+    """
+    schemas = {"frequency_cap": CAP_SAMPLES, "front_loading": PACING_SAMPLES}
+    parts = [
+        predict(models[name], read_stream(spark, source, schemas[name], max_files)).select(F.lit(name).alias("model"), "*")
+        for name, source in sorted(sources.items())
+    ]
+    query = (
+        reduce(DataFrame.unionByName, parts)
+        .writeStream.format("parquet")
+        .option("path", sink)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return spark.read.schema("model string, sample_id bigint, x bigint, prediction double").parquet(sink)
+
+
+def stream_delivery_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict frequency caps and front-loading for samples as they arrive, with models fitted beforehand."""
+    sources = {name: table_path(data_dir, table) for name, table in MODELS.items()}
+    models = {name: fitted_model(spark, data_dir, name) for name in MODELS}
+    checkpoint, sink = _stream_folders(spark, "delivery_predictions", data_dir)
+    return run_delivery_predictions(spark, sources, models, sink, checkpoint)
+
 
 # Reference SQL: once the whole table has arrived, the streams equal the batch results.
 STREAM_KEYWORD_HISTORY_SQL = LOAD_KEYWORD_HISTORY_SQL
