@@ -1,7 +1,9 @@
 """Score documents with a recurrent language model and corpus-wide word counts.
 
-The recurrent model knows the most frequent words and one number for all
-others. Which of the others a text holds is scored by their counts in the
+The recurrent model knows the most frequent words of all training texts and one
+number for all others. It learns from every training text, whole: each task
+trains a copy on its own texts, and the copies are averaged after each pass.
+Which of the others a text holds is scored by their counts in the
 whole corpus: those words are dealt to tasks by hash, counted there, and each
 text's share of the score comes back summed up.
 """
@@ -13,18 +15,19 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adplan.llm.recurrent import END, VOCABULARY, RecurrentModel
+from adplan.llm.recurrent import END, VOCABULARY, RecurrentModel, Trainer
 from adplan.llm.tables import partitions, read
-from adplan.llm.words import Words, blobs, chunks, deal, joined, row_list, split_words
+from adplan.llm.words import CHUNK_BYTES, Words, blobs, chunks, deal, joined, row_list, split_words
 from adplan.settings import checkpoint_dir
 
-#: Texts that train the recurrent model, on average; of each one a piece of so many characters.
-SAMPLE_TEXTS = 2000
-SAMPLE_CHARS = 4000
+#: Passes over all training texts.
 EPOCHS = 3
+#: Pieces of the model at most that are averaged side by side.
+PIECES = 64
 #: Added to every count.
 SMOOTHING = 0.1
 
@@ -33,10 +36,9 @@ class Vocabulary:
     """The frequent words, as sorted hashes with their numbers."""
 
     def __init__(self, hashes: np.ndarray):
-        values, counts = np.unique(hashes, return_counts=True)
-        best = values[np.argsort(-counts, kind="stable")[: VOCABULARY - 2]]
-        order = np.argsort(best)
-        self.hashes, self.numbers = best[order], order + 2
+        """``hashes``: distinct words, the most frequent first."""
+        order = np.argsort(hashes)
+        self.hashes, self.numbers = hashes[order], order + 2
         self.possible = np.zeros(1 << 16, bool)
         self.possible[self.hashes >> np.uint64(48)] = True
 
@@ -54,33 +56,62 @@ def _texts(words: Words, numbers: np.ndarray) -> list[np.ndarray]:
     return [numbers[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
 
 
-def fit_model(texts: DataFrame, epochs: int = EPOCHS) -> tuple[Vocabulary, RecurrentModel]:
-    """Train on pieces of a hashed sample of ``texts``."""
-    n = texts.count()
-    draw = F.xxhash64("doc_id", F.lit("sample"))
-    place = 1 + F.pmod(draw, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
-    sample = texts.where(F.pmod(draw, F.lit(1_000_000)) < 1_000_000 * SAMPLE_TEXTS / max(n, 1))
-    pieces = sample.select(F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text")).where("text != ''").toPandas()["text"].sort_values()
-    words = split_words(pa.array(pieces, pa.string()), lower=True)
-    vocabulary, model = Vocabulary(words.hashes), RecurrentModel()
-    model.train(_texts(words, vocabulary.number(words.hashes)), epochs)
-    return vocabulary, model
-
-
-def _count_frequent(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """How often each numbered word stands in all training texts."""
+def frequent_words(texts: DataFrame) -> tuple[Vocabulary, np.ndarray]:
+    """The most frequent words of all texts, and how often each numbered word stands there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(VOCABULARY, np.int64)
         for batch in chunks(batches):
-            total += np.bincount(vocabulary.number(split_words(batch["text"], lower=True).hashes), minlength=VOCABULARY)
-            total[END] += batch.num_rows
-        yield pa.record_batch({"number": pa.array(np.arange(VOCABULARY)), "n": pa.array(total)})
+            words, n = np.unique(split_words(batch["text"], lower=True).hashes, return_counts=True)
+            yield pa.record_batch({"word": pa.array(words.view(np.int64)), "n": pa.array(n)})
 
-    rows = texts.select("text").mapInArrow(count, "number long, n long").groupBy("number").agg(F.sum("n").alias("n")).toPandas()
+    words = texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = words.orderBy(F.desc("n"), "word").limit(VOCABULARY - 2).collect()
     counts = np.zeros(VOCABULARY, np.int64)
-    counts[rows["number"]] = rows["n"]
-    return counts
+    counts[END] = texts.count()
+    counts[2 : 2 + len(rows)] = [r["n"] for r in rows]
+    return Vocabulary(np.array([r["word"] for r in rows], np.int64).view(np.uint64)), counts
+
+
+def fit_model(texts: DataFrame, vocabulary: Vocabulary, epochs: int = EPOCHS) -> RecurrentModel:
+    """Train on every word of ``texts``, in all tasks at once.
+
+    A task gets about ``CHUNK_BYTES`` of text or more, so that it makes some
+    hundred updates before the average. Copies count by the words they read.
+    """
+    model = RecurrentModel()
+    trainer = Trainer(model)
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    texts = texts.select("text").coalesce(max(1, size // CHUNK_BYTES))
+    n = min(PIECES, partitions(texts.sparkSession))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        words: dict[int, int] = {}
+        for batch in batches:
+            for piece, read, state in zip(*(batch[c].to_pylist() for c in ("piece", "words", "state")), strict=True):
+                sums[piece] = sums.get(piece, 0) + np.frombuffer(state, np.float32) * float(read)
+                words[piece] = words.get(piece, 0) + read
+        for piece, total in sums.items():
+            yield pa.record_batch({"piece": pa.array([piece], pa.int32()), "words": pa.array([words[piece]]), "state": blobs([(total / words[piece]).astype(np.float32)])})
+
+    for _ in range(epochs):
+        start = texts.sparkSession.sparkContext.broadcast(trainer.state())
+
+        def learn(batches: Iterator[pa.RecordBatch], start: Broadcast = start) -> Iterator[pa.RecordBatch]:
+            own, read = Trainer(RecurrentModel()), 0
+            own.restore(start.value)
+            for batch in chunks(batches):
+                words = split_words(batch["text"], lower=True)
+                read += own.learn(_texts(words, vocabulary.number(words.hashes)))
+            if read:
+                yield pa.record_batch({"piece": pa.array(np.arange(n), pa.int32()), "words": pa.array(np.full(n, read)), "state": blobs(np.array_split(own.state(), n))})
+
+        schema = "piece int, words long, state binary"
+        rows = texts.mapInArrow(learn, schema).repartitionById(n, F.col("piece")).mapInArrow(add_up, schema).collect()
+        if rows:
+            trainer.restore(np.concatenate([np.frombuffer(r["state"], np.float32) for r in sorted(rows, key=lambda r: r["piece"])]))
+        start.unpersist()
+    return model
 
 
 def score_texts(docs: DataFrame, learns: Column, epochs: int = EPOCHS) -> DataFrame:
@@ -98,8 +129,8 @@ def score_texts(docs: DataFrame, learns: Column, epochs: int = EPOCHS) -> DataFr
     n = partitions(docs.sparkSession)
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.coalesce(docs["text"].cast("string"), F.lit("")).alias("text"), F.coalesce(learns, F.lit(False)).alias("learns"))
-    vocabulary, model = fit_model(texts.where("learns"), epochs)
-    frequent = _count_frequent(texts.where("learns"), vocabulary)
+    vocabulary, frequent = frequent_words(texts.where("learns"))
+    model = fit_model(texts.where("learns"), vocabulary, epochs)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs = np.log10(frequent + SMOOTHING)

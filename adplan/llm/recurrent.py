@@ -131,32 +131,6 @@ class RecurrentModel:
             scores += np.bincount(owner[window][used], found, len(texts))
         return scores / np.log(10)
 
-    def train(self, texts: list[np.ndarray], epochs: int) -> None:
-        """Truncated backpropagation through time with Adam."""
-        if not texts:
-            return
-        weights = [self.inputs, self.gates, self.candidate, self.classes, self.words]
-        first, second = [np.zeros_like(w) for w in weights], [np.zeros_like(w) for w in weights]
-        read, target, owner = lanes(texts, TRAIN_LANES)
-        updates = 0
-        for _ in range(epochs):
-            state = np.zeros((TRAIN_LANES, HIDDEN), np.float32)
-            for t in range(0, len(read), STEPS):
-                x, used = read[t : t + STEPS], owner[t : t + STEPS] >= 0
-                gradients = [np.zeros_like(w) for w in weights]
-                trace: list = []
-                states = self.run(x, state, trace)
-                state = states[-1, :, :HIDDEN]
-                slopes = np.zeros_like(states)
-                slopes[used] = self.log_probabilities(states[used], target[t : t + STEPS][used], gradients)[1]
-                self._back(x, trace, slopes[:, :, :HIDDEN], gradients)
-                updates += 1
-                for w, g, m, v in zip(weights, gradients, first, second, strict=True):
-                    g /= max(int(used.sum()), 1)
-                    m += 0.1 * (g - m)
-                    v += 0.01 * (g * g - v)
-                    w -= 0.01 * (m / (1 - 0.9**updates)) / (np.sqrt(v / (1 - 0.99**updates)) + 1e-6)
-
     def _back(self, read: np.ndarray, trace: list, slopes: np.ndarray, gradients: list[np.ndarray]) -> None:
         flow = np.zeros_like(slopes[0])
         inputs = np.empty((*read.shape, 3 * HIDDEN), np.float32)
@@ -172,4 +146,57 @@ class RecurrentModel:
             gradients[2] += (reset * state).T @ d_new
             inputs[t] = np.concatenate([d_gates, d_new], 1)
             flow = (flow * keep + through * reset + d_gates @ self.gates.T) * (read[t] != END)[:, None]
-        np.add.at(gradients[0], read.ravel(), inputs.reshape(-1, 3 * HIDDEN))
+        order = np.argsort(read.ravel(), kind="stable")
+        words = read.ravel()[order]
+        first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+        gradients[0][words[first]] += np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
+
+
+class Trainer:
+    """Truncated backpropagation through time with Adam; its whole state is one array, which can be averaged with others."""
+
+    def __init__(self, model: RecurrentModel):
+        self.model = model
+        self.weights = [model.inputs, model.gates, model.candidate, model.classes, model.words]
+        self.first, self.second = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
+        self.updates = np.zeros(1, np.float32)
+
+    def state(self) -> np.ndarray:
+        return np.concatenate([x.ravel() for x in (*self.weights, *self.first, *self.second, self.updates)])
+
+    def restore(self, state: np.ndarray) -> None:
+        for x in (*self.weights, *self.first, *self.second, self.updates):
+            x[...] = state[: x.size].reshape(x.shape)
+            state = state[x.size :]
+
+    def learn(self, texts: list[np.ndarray]) -> int:
+        """Train once on every word of the texts and their ends; returns how many these are.
+
+        The texts follow one another and are cut into lanes of equal length, so that a long text fills several.
+        """
+        model = self.model
+        words = np.concatenate([x for text in texts for x in (text, [END])]).astype(np.int32) if texts else np.empty(0, np.int32)
+        length = max(STEPS, -(-len(words) // TRAIN_LANES))
+        n = -(-len(words) // length)
+        target, known = np.full(n * length, END, np.int32), np.arange(n * length) < len(words)
+        target[: len(words)] = words
+        read = np.append(np.int32(END), target)[:-1]
+        read, target, known = (x.reshape(n, length).T for x in (read, target, known))
+        state = np.zeros((n, HIDDEN), np.float32)
+        for t in range(0, length if n else 0, STEPS):
+            x, used = read[t : t + STEPS], known[t : t + STEPS]
+            gradients = [np.zeros_like(w) for w in self.weights]
+            trace: list = []
+            states = model.run(x, state, trace)
+            state = states[-1, :, :HIDDEN]
+            slopes = np.zeros_like(states)
+            slopes[used] = model.log_probabilities(states[used], target[t : t + STEPS][used], gradients)[1]
+            model._back(x, trace, slopes[:, :, :HIDDEN], gradients)
+            self.updates += 1
+            past = float(self.updates[0])
+            for w, g, m, v in zip(self.weights, gradients, self.first, self.second, strict=True):
+                g /= int(used.sum())
+                m += 0.1 * (g - m)
+                v += 0.01 * (g * g - v)
+                w -= 0.01 * (m / (1 - 0.9**past)) / (np.sqrt(v / (1 - 0.99**past)) + 1e-6)
+        return len(words)

@@ -78,6 +78,14 @@ def test_counts_and_scores(documents):
     assert language_model.score_texts(docs.where("doc_id < 0"), F.lit(True)).count() == 0
 
 
+def test_model_learns_from_every_part_of_every_text(documents):
+    # Invented texts: a long one in two halves, and many copies of a short one.
+    docs = documents([" ".join(["ka lo"] * 20_000 + ["mi ne"] * 20_000), *["ru ta " * 20] * 200, *["ka lo " * 20] * 3, *["mi ne " * 20] * 3])
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, F.col("doc_id") <= 200).collect()}
+    for i in (201, 204, 200):
+        assert rows[i].score > rows[i].base_score / 2, i
+
+
 def test_gradients_equal_differences():
     model = recurrent.RecurrentModel()
     for name in ("inputs", "gates", "candidate", "classes", "words"):
