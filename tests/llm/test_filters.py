@@ -122,3 +122,12 @@ def test_words_of_blocked_hosts_block_others(spark):
     assert [verdicts[i] for i in range(60, 91)] == ["block"] * 31
     assert verdicts[91] == verdicts[92] == "allow"
     assert url_filter.judge(pages.limit(0), url_filter.fit_addresses(pages.limit(0))).count() == 0
+
+
+def test_rare_words_keep_their_odds_among_many_others(spark):
+    # Invented addresses: 55,000 path words that stand twice each, and one host of listed words.
+    good = spark.range(110_000).select(F.col("id").alias("page_id"), F.concat(F.lit("http://example.org/w"), F.floor(F.col("id") / 2)).alias("url"))
+    bad = spark.createDataFrame([(-1, "http://casino-poker-viagra-porn-xxx-escort-warez-malware/")], "page_id long, url string")
+    pages = good.unionByName(bad).withColumn("html", F.lit("<p>news</p>"))
+    verdicts = url_filter.judge(pages, url_filter.fit_addresses(pages)).groupBy("verdict").agg(F.count("*"), F.min("page_id")).collect()
+    assert sorted(map(tuple, verdicts)) == [("allow", 110_000, 0), ("block", 1, -1)]
