@@ -4,7 +4,8 @@ An item of m words may differ from its copy by k word edits. Cut into k + 1
 pieces, it leaves at least one piece unchanged in every such copy, so exact
 hits of the pieces find all places worth checking. Myers' bit-parallel edit
 distance then decides, one machine operation for a whole column of the
-distance table.
+distance table. Short items are found as exact copies only, and no document is
+dropped for them. In scripts without spaces each character counts as a word.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,10 @@ from adplan.llm.words import Words, chunks, ngrams, split_words, window_starts
 
 #: Share of an item's words that may be inserted, removed or replaced.
 EDIT_RATE = 0.2
-#: Shorter items can't be told from chance and match nothing.
+#: Shorter items can't be told from chance: only exact copies are reported, and they drop no document.
 MIN_WORDS = 8
+#: Characters of scripts that don't part words by spaces.
+UNSPACED = r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}])"
 #: Characters of benchmark text sent to the executors at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 20_000_000
 
@@ -35,15 +39,20 @@ class Match(NamedTuple):
     first_word: int  #: first word of the piece that led to the match
 
 
+def item_words(texts: pa.Array) -> Words:
+    """The words of items and documents, without case and punctuation."""
+    return split_words(pc.replace_substring_regex(texts.cast(pa.large_string()), UNSPACED, r" \1 "), lower=True, punctuation=False)
+
+
 class ItemIndex:
-    """Items split into pieces, looked up by piece length and hash."""
+    """Items of ``shortest`` words or more, split into pieces and looked up by piece length and hash."""
 
-    def __init__(self, texts: list[str]):
-        words = split_words(pa.array(texts, pa.string()), lower=True, punctuation=False)
+    def __init__(self, texts: list[str], shortest: int = 1):
+        words = item_words(pa.array(texts, pa.string()))
         self.items = [words.hashes[a:b] for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         pieces: dict[int, list[tuple[int, int, int]]] = {}
         for item, hashes in enumerate(self.items):
-            if len(hashes) < MIN_WORDS:
+            if len(hashes) < shortest:
                 continue
             cuts = np.linspace(0, len(hashes), self.budget(item) + 2).astype(int)
             for a, b in zip(cuts[:-1], cuts[1:], strict=True):
@@ -57,7 +66,7 @@ class ItemIndex:
             self.pieces[size] = possible, keys, np.array([r[1:] for r in rows], np.int64)
 
     def budget(self, item: int) -> int:
-        return int(len(self.items[item]) * EDIT_RATE)
+        return int(len(self.items[item]) * EDIT_RATE) if len(self.items[item]) >= MIN_WORDS else 0
 
     def matches(self, words: Words) -> Iterator[Match]:
         """The best match of each item in each text."""
@@ -72,8 +81,14 @@ class ItemIndex:
             text = np.searchsorted(words.first, at, "right") - 1
             inside = at + size <= words.first[text + 1]
             found.append(np.column_stack([text, places[piece, 0], at - places[piece, 1]])[inside])
+        rows = np.unique(np.concatenate(found), axis=0) if found else np.empty((0, 3), np.int64)
+        # A short item is a single piece, so its first hit is an exact copy.
+        short = np.array([len(x) < MIN_WORDS for x in self.items], bool)[rows[:, 1]]
+        first = np.append(True, np.any(rows[1:, :2] != rows[:-1, :2], axis=1))[: len(rows)]
+        for text, item, start in rows[short & first].tolist():
+            yield Match(text, item, 0, start - int(words.first[text]))
         best: dict[tuple[int, int], Match] = {}
-        for text, item, start in np.unique(np.concatenate(found), axis=0).tolist() if found else []:
+        for text, item, start in rows[~short].tolist():
             k, m = self.budget(item), len(self.items[item])
             a, b = max(start - k, int(words.first[text])), min(start + m + k, int(words.first[text + 1]))
             distance = edit_distance(self.items[item].tolist(), words.hashes[a:b].tolist())
@@ -114,14 +129,13 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str]]]:
             yield [r[0] for r in rows], [r[1] for r in rows]
 
 
-def _over_texts(docs: DataFrame, texts: list[str], schema: object, result: Callable) -> DataFrame:
+def _over_texts(docs: DataFrame, texts: list[str], schema: object, result: Callable, shortest: int) -> DataFrame:
     items = docs.sparkSession.sparkContext.broadcast(texts)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = ItemIndex(items.value)
+        index = ItemIndex(items.value, shortest)
         for batch in chunks(batches):
-            words = split_words(batch["text"].cast(pa.string()), lower=True, punctuation=False)
-            yield result(batch, list(index.matches(words)))
+            yield result(batch, list(index.matches(item_words(batch["text"]))))
 
     return docs.mapInArrow(scan, schema)
 
@@ -145,12 +159,12 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 "first_word": pa.array([m.first_word for m in matches], pa.int64()),
             })
 
-        found = found.unionByName(_over_texts(rows, texts, kinds, report))
+        found = found.unionByName(_over_texts(rows, texts, kinds, report, 1))
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns."""
+    """The documents that hold no benchmark item of ``MIN_WORDS`` words or more, with all their columns."""
     for _, texts in _item_blocks(benchmark):
 
         def clean(batch: pa.RecordBatch, matches: list[Match]) -> pa.RecordBatch:
@@ -158,7 +172,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             keep[[m.text for m in matches]] = False
             return batch.filter(pa.array(keep))
 
-        docs = _over_texts(docs, texts, docs.schema, clean)
+        docs = _over_texts(docs, texts, docs.schema, clean, MIN_WORDS)
     return docs
 
 

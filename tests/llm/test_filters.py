@@ -80,13 +80,24 @@ def test_benchmark_items_are_found_despite_edits(spark, documents):
     docs = documents(texts)
     n = len(ODD_TEXTS)
     found = {(r.doc_id - n, r.item_id, r.distance) for r in decontamination.find_items(docs, benchmark).collect()}
-    assert found == {(0, 7, 0), (0, 11, 0), (1, 7, 8), (1, 11, 8)}
+    assert found == {(0, 7, 0), (0, 11, 0), (1, 7, 8), (1, 11, 8), (ODD_TEXTS.index("one") - n, 10, 0)}
     clean = decontamination.drop_contaminated(docs, benchmark)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == set(range(len(texts))) - {n, n + 1}
     assert decontamination.drop_contaminated(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_short_items_and_scripts_without_spaces(spark, documents):
+    # Invented questions; the last text changes one character of the second.
+    short, unspaced = "What is two plus two?", "这条河流经过哪几座城市"
+    docs = documents([f"so, what is two plus two? {short}", "what is two plus three", f"问题{unspaced}吗", "问题这条河流经过哪三座城市吗"])
+    benchmark = spark.createDataFrame([(1, short), (2, unspaced)], "item_id long, text string")
+    found = sorted(map(tuple, decontamination.find_items(docs, benchmark).collect()))
+    assert [r[:3] for r in found] == [(0, 1, 0), (2, 2, 0), (3, 2, 1)]
+    assert found[0][3] == 1
+    assert {r.doc_id for r in decontamination.drop_contaminated(docs, benchmark).collect()} == {0, 1}
+
+
 def test_names_split_into_likely_words():
     log_words = {"cheap": -5.0, "pills": -5.0, "che": -8.0, "ap": -8.0}
     assert url_filter.split_name("cheappillsq", log_words, -20.0) == ["cheap", "pills", "q"]
