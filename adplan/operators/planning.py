@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adplan.operators.ranking import block_index, rank_candidates, ranking_blocks
+from adplan.operators.skew import ROWS_PER_TASK, split_join
 from adplan.settings import DEFAULT_FREQ_CAP, DEFAULT_IMPRESSION_GOAL
 
 
@@ -90,83 +92,12 @@ def cut_at_goal(
     return kept.select(*key_cols, *extra_cols, "pos", "tactic", "impression_provided", "cum_impression")
 
 
-def rank_candidates(candidates: DataFrame, entity_col: str) -> DataFrame:
-    """Rank each entity's candidates once: reach descending, then tactic.
-
-    Adds ``_pos`` (1-based rank), ``_reach_through`` (running reach up to and
-    including the row) and ``_reach_before`` (running reach before it).
-    Candidates with a null reach are dropped. The window holds one row per
-    (entity, tactic), so its size is bounded by the entity's distinct tactics,
-    not by how often they were used.
-    """
-    usable = candidates.where(F.col("user_reach").isNotNull())
-    order = Window.partitionBy(entity_col).orderBy(F.col("user_reach").desc(), F.col("tactic").asc())
-    through = F.sum("user_reach").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (
-        usable.withColumn("_pos", F.row_number().over(order))
-        .withColumn("_reach_through", through)
-        .withColumn("_reach_before", F.col("_reach_through") - F.col("user_reach"))
-    )
-
-
-#: Requests one as-of task should handle before a popular entity is split.
-REQUESTS_PER_TASK = 100_000
-
-
-def _salts(reqs: DataFrame, entity_col: str, requests_per_task: int) -> DataFrame:
-    """Salt count per entity: splits an entity's requests across tasks.
-
-    ``S = min(ceil(R / requests_per_task), ceil(R / T))`` for R requests and T
-    ranked candidates, at least 1. Every salt receives a copy of the entity's
-    ranked candidates, so the copies add at most about R rows: the split stays
-    linear however many requests one advertiser sends.
-    """
-    counts = reqs.groupBy(entity_col).agg(F.count(F.lit(1)).alias("_r"), F.max("_n").alias("_t"))
-    by_requests = F.ceil(F.col("_r") / F.lit(requests_per_task))
-    by_candidates = F.ceil(F.col("_r") / F.greatest(F.col("_t"), F.lit(1)))
-    salts = F.greatest(F.lit(1), F.least(by_requests, by_candidates)).cast("int")
-    return counts.select(entity_col, salts.alias("_salts"))
-
-
-def _rows_before(
-    ranked: DataFrame, reqs: DataFrame, entity_col: str, key: str, threshold: str, strict: bool
-) -> DataFrame:
-    """Per request, how many ranked rows of its entity have ``key`` below (or at most) its threshold.
-
-    An as-of lookup written as one sort per (entity, salt): the entity's ranked
-    rows and its requests are ordered together by value, and each request takes
-    the largest rank seen before it. Work is linear in rows plus requests; no
-    request is compared with every row. ``key`` never decreases with the rank,
-    so the largest rank seen is the count. ``ranked`` and ``reqs`` both carry
-    ``_salt``.
-    """
-    # At equal values a strict bound places the request before the rows, an inclusive one after.
-    row_order, req_order = (1, 0) if strict else (0, 1)
-    events = ranked.select(
-        entity_col,
-        "_salt",
-        F.col(key).cast("double").alias("_value"),
-        F.lit(row_order).alias("_order"),
-        F.col("_pos").alias("_rank"),
-        F.lit(None).cast("bigint").alias("_request"),
-    ).unionByName(
-        reqs.select(
-            entity_col,
-            "_salt",
-            F.col(threshold).cast("double").alias("_value"),
-            F.lit(req_order).alias("_order"),
-            F.lit(None).cast("int").alias("_rank"),
-            F.col("request_id").alias("_request"),
-        )
-    )
-    seen = Window.partitionBy(entity_col, "_salt").orderBy("_value", "_order").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    return (
-        events.withColumn("_count", F.coalesce(F.max("_rank").over(seen), F.lit(0)))
-        .where(F.col("_request").isNotNull())
-        .select(F.col("_request").alias("request_id"), "_count")
-    )
+def reach_in_use(requests: DataFrame, candidates: DataFrame, entity_col: str, existing: DataFrame, rows_per_task: int) -> DataFrame:
+    """``_excluded``: the reach of an entity's candidates that a line item already uses, for each such pair in ``requests``."""
+    pair = list(dict.fromkeys(["line_item_id", entity_col]))
+    used = requests.select(*pair).distinct().join(existing, "line_item_id")
+    reach = candidates.select(entity_col, "tactic", "user_reach")
+    return split_join(used, reach, [entity_col, "tactic"], rows_per_task=rows_per_task).groupBy(*pair).agg(F.sum("user_reach").alias("_excluded"))
 
 
 def plan_requests(
@@ -175,7 +106,7 @@ def plan_requests(
     entity_col: str,
     existing: DataFrame | None = None,
     extra_cols: list[str] | None = None,
-    requests_per_task: int = REQUESTS_PER_TASK,
+    requests_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Plans for a batch of requests from a candidate table keyed by ``entity_col``.
 
@@ -183,61 +114,35 @@ def plan_requests(
     reach are dropped before ranking. When ``existing`` (line_item_id, tactic)
     is given, tactics the requested line item already uses are removed.
 
-    Requests are never paired with every candidate of their entity. Candidates
-    are ranked once per entity. A request's plan lies within the first ``p``
-    ranks, where ``p`` counts the ranks whose running reach before them, less
-    the reach of the request's excluded tactics, is still short of the goal
-    (or whose running reach through them is at most the goal). ``p`` comes
-    from an as-of lookup, the request is expanded into exactly ranks 1..p and
-    joined to the ranked candidates on (entity, rank): a popular advertiser
-    with many requests and many tactics costs rows in proportion to the plans.
-    The exact cutoff then runs on those rows. Entities with a negative reach,
-    and requests with a cap of 0 or below, take all their candidates, since
-    the running reach is then not monotone. The lookups of an entity with very
-    many requests are split across tasks by a salt on the request id.
+    Candidates are ranked once per entity and kept in blocks with the running
+    reach before each. A plan holds only candidates whose running reach before
+    them is at most the goal divided by the cap, plus the reach of the
+    excluded tactics. The entity's index tells how many blocks that takes, at
+    most about twice as many as needed; the request fetches those and the
+    exact cutoff runs on their rows. Entities with a negative reach, and
+    requests with a cap of 0 or below, take all blocks, since the running
+    reach is then not monotone. The requests of a popular entity are dealt to
+    several tasks in every join.
     """
     ranked = rank_candidates(candidates, entity_col)
-    stats = ranked.groupBy(entity_col).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("user_reach").alias("_min_reach")
-    )
-    reqs = requests.join(stats, entity_col)
-    excluded = F.lit(0)
+    blocks = ranking_blocks(ranked, entity_col).checkpoint()
+    asked = requests.withColumn("_excluded", F.lit(0))
     if existing is not None:
-        used_reach = (
-            requests.select("request_id", "line_item_id", *([entity_col] if entity_col != "line_item_id" else []))
-            .join(existing, "line_item_id")
-            .join(ranked.select(entity_col, "tactic", "user_reach"), [entity_col, "tactic"])
-            .groupBy("request_id")
-            .agg(F.sum("user_reach").alias("_excluded"))
-        )
-        reqs = reqs.join(used_reach, "request_id", "left")
-        excluded = F.coalesce(F.col("_excluded"), F.lit(0))
-    cap, goal = F.col("average_freq_cap"), F.col("number_of_impression")
-    # A kept rank has cap * (before - excluded) < goal, or cap * (through -
-    # excluded) <= goal with before <= through; either way before is at most
-    # excluded + floor(goal / cap). Ranks within that bound form a prefix.
-    reqs = reqs.withColumn("_t_before", excluded + F.floor(goal.cast("double") / cap.cast("double")))
-    fallback = (F.col("_min_reach") < 0) | (cap <= 0)
-    monotone = reqs.where(~fallback)
-    salts = _salts(monotone, entity_col, requests_per_task)
-    salted_reqs = monotone.join(salts, entity_col).withColumn(
-        "_salt", F.pmod(F.xxhash64("request_id"), F.col("_salts")).cast("int")
-    )
-    salted_ranked = ranked.join(salts, entity_col).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
-    )
-    bounds = _rows_before(salted_ranked, salted_reqs, entity_col, "_reach_before", "_t_before", strict=False)
-    bounds = bounds.withColumnRenamed("_count", "_p")
-    sized = reqs.join(bounds, "request_id", "left").withColumn(
-        "_p", F.when(fallback, F.col("_n")).otherwise(F.col("_p"))
-    )
-    expanded = sized.where(F.col("_p") >= 1).select(
-        *requests.columns, F.explode(F.sequence(F.lit(1), F.col("_p").cast("int"))).alias("_pos")
-    )
-    cand_cols = [x for x in candidates.columns if x != entity_col]
-    joined = expanded.join(ranked.select(entity_col, "_pos", *cand_cols), [entity_col, "_pos"]).select(
-        *requests.columns, *cand_cols
-    )
+        used = reach_in_use(requests, ranked, entity_col, existing, requests_per_task)
+        pair = [c for c in used.columns if c != "_excluded"]
+        asked = split_join(requests, used, pair, "left", requests_per_task).fillna(0, "_excluded")
+    asked = split_join(asked, block_index(blocks, entity_col), [entity_col], rows_per_task=requests_per_task)
+    cap = F.col("average_freq_cap")
+    within = F.floor(F.try_divide(F.col("number_of_impression").cast("double"), cap.cast("double")))
+    # Null where the running reach can't tell.
+    limit = F.when((cap > 0) & (F.col("_least") >= 0), F.col("_excluded") + within)
+    asked = asked.withColumn("_limit", limit)
+    beyond = F.array_min(F.filter("_starts", lambda s: s["_before"] > F.col("_limit"))["_block"])
+    wanted = F.sequence(F.lit(0).cast("bigint"), F.coalesce(beyond, F.col("_blocks")) - 1)
+    fetched = asked.select(*requests.columns, "_limit", F.explode(wanted).alias("_block"))
+    fetched = split_join(fetched, blocks, [entity_col, "_block"], rows_per_task=requests_per_task)
+    fetched = fetched.where(F.col("_limit").isNull() | (F.col("_before") <= F.col("_limit")))
+    options = fetched.select(*requests.columns, "_limit", F.inline("_candidates")).where("_limit is null or _reach_before <= _limit")
     if existing is not None:
-        joined = joined.join(existing, ["line_item_id", "tactic"], "left_anti")
-    return cut_at_goal(joined, extra_cols)
+        options = options.join(existing, ["line_item_id", "tactic"], "left_anti")
+    return cut_at_goal(options, extra_cols)

@@ -77,16 +77,15 @@ def stand_in_plans(spark: SparkSession, data_dir: str, kind: str, routes: tuple[
     scope, so the removal never touches it and both routes share one pass.
     """
     setups = scoped_setups(spark, data_dir, kind)
-    # Requests, candidates and tactics in use each feed several branches of
-    # the plan; reliable checkpoints derive them from the tables once and cut
-    # the lineage there.
+    # Requests and tactics in use each feed several branches of the plan;
+    # reliable checkpoints derive them from the tables once and cut the
+    # lineage there.
     checkpoint_dir(spark)
     requests = routed_requests(spark, data_dir, kind, setups).where(F.col("route").isin(*routes)).checkpoint()
     candidates = (
         hist.interactions(setups, kind, "cold")
         .select("advertiser_id", "tactic")
         .join(scoped_reach(spark, data_dir, kind, setups), "tactic")
-        .checkpoint()
     )
     existing = hist.existing_tactics(setups, kind).checkpoint() if "warm" in routes else None
     return planning.plan_requests(requests, candidates, "advertiser_id", existing).select(*PLAN_COLUMNS)

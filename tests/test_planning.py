@@ -212,7 +212,36 @@ def test_plan_requests_splits_a_popular_entity(spark):
     )
     cand_df = spark.createDataFrame(candidates, "advertiser_id bigint, tactic string, user_reach bigint")
     ex_df = spark.createDataFrame(sorted(existing), "line_item_id string, tactic string")
-    # Four requests per task splits advertiser 1 (60 requests, 6 candidates) into 10 salts.
+    # Four requests per task deal advertiser 1 to 15 tasks.
     plans = planning.plan_requests(req_df, cand_df, "advertiser_id", ex_df, requests_per_task=4)
     got = sorted(tuple(r) for r in plans.collect())
     assert got == _brute_force_plans(requests, candidates, existing)
+
+
+def test_ranking_over_several_ranges_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    from adplan.operators.ranking import rank_candidates
+
+    rows = spark.range(700).selectExpr("id % 2 as entity", "concat('t', id) as tactic", "if(id % 50 = 7, null, 1000 - id % 9 * 100) as user_reach")
+    order = Window.partitionBy("entity").orderBy(F.desc("user_reach"), "tactic")
+    running = F.sum("user_reach").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    want = rows.where("user_reach is not null").select("*", F.row_number().over(order), running - F.col("user_reach"))
+    got = rank_candidates(rows, "entity", parts=6)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_long_rankings_are_fetched_in_blocks(spark):
+    import random
+
+    rng = random.Random(11)
+    candidates = [(1, f"t{t:03d}", rng.choice([0, 1, 2, 5, 40, 300])) for t in range(400)]
+    requests = [(i, f"li{i % 3}", 1, 1 + i % 3, rng.choice([0, 1, 300, 4000, 9000, 10**6])) for i in range(40)]
+    existing = {("li0", f"t{t:03d}") for t in range(0, 400, 3)}
+    req_df = spark.createDataFrame(
+        requests, "request_id bigint, line_item_id string, advertiser_id bigint, average_freq_cap bigint, number_of_impression bigint"
+    )
+    cand_df = spark.createDataFrame(candidates, "advertiser_id bigint, tactic string, user_reach bigint")
+    ex_df = spark.createDataFrame(sorted(existing), "line_item_id string, tactic string")
+    got = sorted(tuple(r) for r in planning.plan_requests(req_df, cand_df, "advertiser_id", ex_df, requests_per_task=5).collect())
+    assert got == _brute_force_plans(requests, candidates, existing)
