@@ -78,14 +78,19 @@ def candidate_model(
     path: str,
     settings: CandidateSettings = CandidateSettings(),
     category: str = KEYWORD_CATEGORY,
+    before: int | None = None,
 ) -> StoredFit:
     """The stored fit of a candidate model, fitting and storing it first when needed.
 
-    Keyword models learn from the setups of one campaign ``category``.
+    Keyword models learn from the setups of one campaign ``category``. With
+    ``before``, a time in microseconds since 1970, only earlier setups count.
     """
     setups = scoped_setups(spark, data_dir, kind, category)
     reach = scoped_reach(spark, data_dir, kind, setups).select("tactic", "user_reach")
     scope = {"kind": kind, "path": path, "category": category if kind == "keyword" else None}
+    if before is not None:
+        setups = setups.where(F.col("setup_at") < F.timestamp_micros(F.lit(before)))
+        scope["before"] = before
     digest = fingerprint(spark, data_dir, "kw_targeting" if kind == "keyword" else "seg_targeting", {**scope, **settings.__dict__})
     root = output_dir(spark, "models", model_name(kind, path, settings), digest)
     stored = live_version(spark, root)
