@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from adplan.operators.history import ENTITY_COLUMN, entity_text
 from adplan.operators.indexing import index_both_sides
+from adplan.operators.scoring import top_tactics
 from adplan.operators.splits import split_pairs
 from adplan.settings import ALS_ENTITY_BLOCKS, ALS_MAX_ITER, ALS_RANK, ALS_REG_PARAM, ALS_TACTIC_BLOCKS, SEED, TOP_K
 
@@ -72,6 +73,27 @@ class CandidateFit:
 #: executor recomputes at most this many passes.
 ALS_CHECKPOINT_INTERVAL = 2
 
+
+def estimator(settings: CandidateSettings) -> ALS:
+    """The factorisation of indexed, rated pairs with these settings."""
+    return ALS(
+        userCol=USER,
+        itemCol=ITEM,
+        ratingCol="rating",
+        rank=settings.rank,
+        maxIter=settings.max_iter,
+        regParam=settings.reg_param,
+        nonnegative=True,
+        implicitPrefs=settings.implicit_prefs,
+        alpha=settings.alpha,
+        coldStartStrategy="drop",
+        seed=settings.seed,
+        numUserBlocks=settings.entity_blocks,
+        numItemBlocks=settings.tactic_blocks,
+        checkpointInterval=ALS_CHECKPOINT_INTERVAL,
+    )
+
+
 def fit_candidates(
     pairs: DataFrame,
     path: str,
@@ -88,23 +110,7 @@ def fit_candidates(
     items = index.where(F.col("side") == "tactic").select(F.col("key").alias("tactic"), F.col("idx").alias(ITEM))
     indexed = marked.join(users, entity).join(items, "tactic").persist()
     train = indexed if settings.refit else indexed.where(~F.col("is_test"))
-    als = ALS(
-        userCol=USER,
-        itemCol=ITEM,
-        ratingCol="rating",
-        rank=settings.rank,
-        maxIter=settings.max_iter,
-        regParam=settings.reg_param,
-        nonnegative=True,
-        implicitPrefs=settings.implicit_prefs,
-        alpha=settings.alpha,
-        coldStartStrategy="drop",
-        seed=settings.seed,
-        numUserBlocks=settings.entity_blocks,
-        numItemBlocks=settings.tactic_blocks,
-        checkpointInterval=ALS_CHECKPOINT_INTERVAL,
-    )
-    model = als.fit(train.select(USER, ITEM, "rating"))
+    model = estimator(settings).fit(train.select(USER, ITEM, "rating"))
 
     top = model.recommendForAllUsers(settings.k).select(USER, F.inline("recommendations"))
     candidates = (
@@ -133,6 +139,30 @@ def fit_candidates(
     return CandidateFit(model, candidates, holdout, factors, metrics, (marked, indexed))
 
 
+def fit_candidates_by_scope(pairs: DataFrame, path: str, scope: str, settings: CandidateSettings = CandidateSettings()) -> DataFrame:
+    """``scope, entity, tactic, score``: the candidates of every value of ``scope``, from one explicit fit.
+
+    ``pairs`` holds ``scope``, entity, tactic and rating. Entities and tactics
+    count apart in each scope, so no pair connects two scopes and none learns
+    from another.
+    """
+    entity = ENTITY_COLUMN[path]
+    marked = split_pairs(pairs, path)
+    train = marked if settings.refit else marked.where(~F.col("is_test"))
+    ids = {side: F.to_json(F.struct(F.col(scope).alias("scope"), F.col(column).alias("id"))) for side, column in (("entity", entity), ("tactic", "tactic"))}
+    train = train.select(*[c.alias(side) for side, c in ids.items()], "rating").checkpoint()
+    index = index_both_sides(train, "entity").checkpoint()
+    sides = {side: index.where(F.col("side") == side).select(F.col("key").alias(side), F.col("idx").alias(column)) for side, column in (("entity", USER), ("tactic", ITEM))}
+    indexed = train.join(sides["entity"], "entity").join(sides["tactic"], "tactic").select(USER, ITEM, "rating")
+    model = estimator(settings).fit(indexed)
+    kind = pairs.schema[entity].dataType.simpleString()
+    known = lambda side, type_: F.from_json(side, f"scope string, id {type_}")
+    entities = model.userFactors.withColumnRenamed("id", USER).join(sides["entity"], USER).select(known("entity", kind)["scope"].alias("scope"), "entity", F.col("features").alias("factors"))
+    tactics = model.itemFactors.withColumnRenamed("id", ITEM).join(sides["tactic"], ITEM).select(known("tactic", "string").alias("key"), F.col("features").alias("factors"))
+    top = top_tactics(entities, tactics.select("key.scope", F.col("key.id").alias("tactic"), "factors"), "entity", settings.k, "scope")
+    return top.withColumn("key", known("entity", kind)).select(F.col("key.scope").alias(scope), F.col("key.id").alias(entity), "tactic", "score")
+
+
 def holdout_metrics(marked: DataFrame, holdout: DataFrame) -> DataFrame:
     """Pair counts and hold-out RMSE in one aggregate over pairs and scored pairs.
 

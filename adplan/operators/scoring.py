@@ -24,7 +24,7 @@ def _length(factors: str) -> Column:
 
 
 def _score_blocks(asked: DataFrame, tactics: DataFrame, entity_col: str, entity_type: str, parts: int, k: int) -> DataFrame:
-    """The ``k`` best tactics of each row of ``asked`` within the ``block`` that it names."""
+    """The ``k`` best tactics of each row of ``asked`` within the ``scope`` and ``block`` that it names."""
 
     def best(own: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         columns = [entity_col, "tactic", "score"]
@@ -43,32 +43,37 @@ def _score_blocks(asked: DataFrame, tactics: DataFrame, entity_col: str, entity_
 
     asked = asked.withColumn("part", F.pmod(F.xxhash64(entity_col), F.lit(parts)).cast("int"))
     copies = tactics.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return asked.groupBy("block", "part").cogroup(copies.groupBy("block", "part")).applyInPandas(best, f"{entity_col} {entity_type}, tactic string, score float")
+    key = ["scope", "block", "part"]
+    return asked.groupBy(*key).cogroup(copies.groupBy(*key)).applyInPandas(best, f"{entity_col} {entity_type}, tactic string, score float")
 
 
-def top_tactics(entities: DataFrame, tactics: DataFrame, entity_col: str, k: int, block_size: int = BLOCK_SIZE) -> DataFrame:
+def top_tactics(entities: DataFrame, tactics: DataFrame, entity_col: str, k: int, scope: str | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
     """``entity_col, tactic, score``: the ``k`` tactics with the highest score, ties by tactic.
 
-    ``entities`` holds ``entity_col`` and ``factors``, ``tactics`` holds
-    ``tactic`` and ``factors``; both once per id.
+    ``entities`` holds ``entity_col`` and ``factors``, each entity once, and
+    ``tactics`` holds ``tactic`` and ``factors``. With a ``scope`` column in
+    both, an entity meets only the tactics of its own scope.
     """
-    lengths = tactics.withColumn("length", _length("factors"))
-    order = dense_index(lengths.select("tactic", "length"), "tactic", "length")
-    lengths = lengths.join(order, "tactic").withColumn("block", F.floor(F.col("idx") / block_size).cast("int")).checkpoint()
-    blocks = lengths.select("block", "tactic", "factors")
-    # One number for each block of tactics.
-    longest = [r["length"] for r in lengths.groupBy("block").agg(F.max("length").alias("length")).orderBy("block").collect()]
-    entities = entities.select(entity_col, "factors").checkpoint()
+    own = (F.col(scope) if scope else F.lit("")).alias("scope")
+    lengths = tactics.select(own, "tactic", "factors", _length("factors").alias("length"))
+    order = dense_index(lengths.select("scope", "tactic", "length"), "tactic", "length", group_col="scope")
+    lengths = lengths.join(order, ["scope", "tactic"]).withColumn("block", F.floor(F.col("idx") / block_size).cast("int")).checkpoint()
+    blocks = lengths.select("scope", "block", "tactic", "factors")
+    # A scope's longest factors of each block, in falling order.
+    longest = lengths.groupBy("scope", "block").agg(F.max("length").alias("length")).groupBy("scope")
+    longest = longest.agg(F.sort_array(F.collect_list("length"), asc=False).alias("longest"))
+    entities = entities.select(own, entity_col, "factors").checkpoint()
     kind = entities.schema[entity_col].dataType.simpleString()
     parts = max(1, -(-entities.count() // ENTITIES_PER_TASK))
     scored = _score_blocks(entities.withColumn("block", F.lit(0)), blocks, entity_col, kind, parts, k)
-    if len(longest) > 1:
+    if not blocks.where("block > 0").isEmpty():
         scored = scored.checkpoint()
         least = scored.groupBy(entity_col).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
+        more = entities.join(least, entity_col).join(longest, "scope").withColumn("length", _length("factors"))
         # A little more than the bound, as scores are rounded.
-        reach = F.array_size(F.filter(F.lit(longest), lambda x: F.col("least").isNull() | (x * _length("factors") * 1.00001 >= F.col("least"))))
-        more = entities.join(least, entity_col).withColumn("blocks", reach).where("blocks > 1")
-        more = more.select(entity_col, "factors", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block"))
+        hopeful = F.filter("longest", lambda x: F.col("least").isNull() | (x * F.col("length") * 1.00001 >= F.col("least")))
+        more = more.withColumn("blocks", F.array_size(hopeful)).where("blocks > 1")
+        more = more.select("scope", entity_col, "factors", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block"))
         scored = scored.union(_score_blocks(more, blocks, entity_col, kind, parts, k))
     rank = F.row_number().over(Window.partitionBy(entity_col).orderBy(F.desc("score"), "tactic"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")

@@ -20,11 +20,11 @@ from pyspark.sql import functions as F
 
 from adplan.functions.split import hash_of
 from adplan.operators import history as hist
-from adplan.operators.candidates import CandidateSettings, fit_candidates, unserved_entities
+from adplan.operators.candidates import CandidateSettings, fit_candidates, fit_candidates_by_scope, unserved_entities
 from adplan.operators.splits import split_pairs
 from adplan.plans.requests import scoped_reach, scoped_setups
 from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir, source_tag
-from adplan.sources import table_path, write_table
+from adplan.sources import read_table, table_path, write_table
 from adplan.sources.versions import live_version, new_version, publish
 
 
@@ -125,6 +125,36 @@ def candidate_models(
         return {m: f.result() for m, f in futures.items()}
 
 
+def candidates_by_category(spark: SparkSession, data_dir: str, path: str) -> DataFrame:
+    """``camp_category``, entity, tactic and score of the keyword candidates of every category.
+
+    The default category has its own model, shared with the other keyword
+    jobs; all others are fitted at once, in one pass over the setups, and
+    stored like the other fits.
+    """
+    settings = CandidateSettings()
+    digest = fingerprint(spark, data_dir, "kw_targeting", {"path": path, "category": "all others", **settings.__dict__})
+    root = output_dir(spark, "models", f"keyword_{path}_by_category", digest)
+    stored = live_version(spark, root)
+    setups = read_table(spark, data_dir, "kw_targeting")
+    if stored is None:
+        others = setups.where(F.col("camp_category") != KEYWORD_CATEGORY)
+        pairs = hist.interactions(others, "keyword", path, ("camp_category",)).checkpoint()
+        if split_pairs(pairs, path).where(~F.col("is_test")).isEmpty():
+            found = pairs.select("camp_category", hist.ENTITY_COLUMN[path], "tactic", F.lit(0).cast("float").alias("score")).limit(0)
+        else:
+            found = fit_candidates_by_scope(pairs, path, "camp_category", settings)
+        stored = new_version(root)
+        found.write.parquet(stored)
+        publish(spark, stored)
+    found = spark.read.parquet(stored)
+    own = hist.interactions(hist.filter_category(setups, KEYWORD_CATEGORY), "keyword", path)
+    if split_pairs(own, path).where(~F.col("is_test")).isEmpty():
+        return found
+    default = candidate_model(spark, data_dir, "keyword", path, settings).part("candidates")
+    return found.unionByName(default.withColumn("camp_category", F.lit(KEYWORD_CATEGORY)))
+
+
 ALL_MODELS = [(kind, path) for kind in hist.KINDS for path in hist.PATHS]
 
 

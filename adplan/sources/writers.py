@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adplan.sources.versions import new_version, publish
 
@@ -15,9 +16,12 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
     first, so each folder gets few files and a large one is still split.
     """
     version = new_version(path)
-    writer = (df.hint("rebalance", *partition_by) if partition_by else df).write
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
+    # Spark reads an empty partition value back as null, so folders are named after
+    # derived keys and the files keep the columns themselves.
+    keys = {f"{c}_key": F.when(F.col(c).isNull(), "none").otherwise(F.concat(F.lit("is "), F.col(c).cast("string"))) for c in partition_by or []}
+    writer = (df.withColumns(keys).hint("rebalance", *keys) if keys else df).write
+    if keys:
+        writer = writer.partitionBy(*keys)
     writer.parquet(version)
     publish(df.sparkSession, version)
     return df.sparkSession.read.schema(df.schema).parquet(version).select(*df.columns)

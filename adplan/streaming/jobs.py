@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from adplan.functions.text import clean_keyword
 from adplan.operators import history as hist
 from adplan.operators import planning
-from adplan.operators.upsert import merge_latest
+from adplan.operators.upsert import current_table, merge_latest
 from adplan.plans.candidates import candidate_models
 from adplan.plans.delivery import MODELS, fitted_model, predict
 from adplan.plans.history import LOAD_KEYWORD_HISTORY_SQL
@@ -21,7 +21,6 @@ from adplan.plans.recommend import PLAN_COLUMNS, plan_from_candidates
 from adplan.plans.requests import scoped_setups
 from adplan.settings import checkpoint_dir, output_dir, source_tag
 from adplan.sources import table_path
-from adplan.sources.versions import live_version
 from adplan.sources.schemas import CAP_SAMPLES, KW_TARGETING, PACING_SAMPLES, PLAN_REQUESTS, SEG_REACH
 
 SEGMENT_REACH_SCHEMA = "tactic string, user_reach bigint, measured_at timestamp"
@@ -120,10 +119,7 @@ def run_segment_reach_latest(
         .start()
     )
     query.awaitTermination()
-    current = live_version(spark, table_dir)
-    if current is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(current)
+    return current_table(spark, table_dir, schema)
 
 
 def stream_segment_reach_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import subprocess
@@ -11,11 +12,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from adplan.operators.candidates import CandidateSettings, fit_candidates
-from adplan.operators.upsert import merge_latest
+from adplan.operators.upsert import current_table, merge_latest
+from adplan.plans import history, recommend
 from adplan.plans.candidates import candidate_model
 from adplan.plans.delivery import frequency_cap, saved_model
 from adplan.sources import write_table
-from adplan.sources.schemas import KW_TARGETING
+from adplan.sources.schemas import KW_REACH, KW_TARGETING, PLAN_REQUESTS, SEG_TARGETING
 from adplan.sources.versions import live_version
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
@@ -41,6 +43,40 @@ def test_failed_write_leaves_the_table_and_earlier_results(spark, tmp_path):
     assert (first.count(), second.count()) == (3, 7)
 
 
+def test_partition_columns_keep_empty_and_null_apart(spark, tmp_path):
+    rows = [("", 1), (None, 2), ("none", 3), ("food ", 4), ("a=b/c", 5)]
+    stored = write_table(spark.createDataFrame(rows, "camp_category string, n int"), str(tmp_path / "t"), partition_by=["camp_category"])
+    assert sorted(map(tuple, stored.collect()), key=lambda r: r[1]) == rows
+
+
+def test_empty_category_stays_in_histories_and_plans(spark, tmp_path):
+    at = dt.datetime(2026, 1, 5)
+    setups = [(f"li{i}", i % 3, ("", "food")[i % 2], [f"kw{j}" for j in range(i % 7, i % 7 + 5)], at) for i in range(60)]
+    segments = [(*s[:3], ["s1"], at) for s in setups]
+    spark.createDataFrame(setups, KW_TARGETING).write.parquet(str(tmp_path / "kw_targeting.parquet"))
+    spark.createDataFrame(segments, SEG_TARGETING).write.parquet(str(tmp_path / "seg_targeting.parquet"))
+    spark.createDataFrame([(f"kw{j}", 100 + j, at) for j in range(12)], KW_REACH).write.parquet(str(tmp_path / "kw_reach.parquet"))
+    requests = [(i, f"li{i}", i % 3, None, None, at) for i in range(60)]
+    spark.createDataFrame(requests, PLAN_REQUESTS).write.parquet(str(tmp_path / "plan_requests.parquet"))
+    for job in (history.load_keyword_history, history.load_segment_history):
+        assert {r[0] for r in job(spark, str(tmp_path)).select("camp_category").distinct().collect()} == {"", "food"}
+    plans = recommend.recommend_keywords_by_category(spark, str(tmp_path))
+    assert {r[0] for r in plans.select("camp_category").distinct().collect()} == {"", "food"}
+
+
+def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    at = dt.datetime(2026, 1, 5)
+    rows = [(f"li{i}", 1, "food", ["x"], at) for i in range(200)]
+    table = str(tmp_path / "t")
+    merge_latest(spark, spark.createDataFrame(rows, KW_TARGETING), table, KW_TARGETING, buckets=8)
+    before = set(current_table(spark, table, KW_TARGETING).inputFiles())
+    late = spark.createDataFrame([("li3", 1, "food", ["y"], at + dt.timedelta(1))], KW_TARGETING)
+    after = merge_latest(spark, late, table, KW_TARGETING)
+    assert len({os.path.dirname(f) for f in before - set(after.inputFiles())}) == 1
+    assert {r.line_item_id: r.keywords[0] for r in after.collect()} == {f"li{i}": "xy"[i == 3] for i in range(200)}
+    assert after.count() == current_table(spark, table, KW_TARGETING).count() == 200
+
+
 def test_damaged_pointer_is_an_error_not_an_empty_table(spark, tmp_path):
     table = tmp_path / "t"
     rows = spark.createDataFrame([], KW_TARGETING)
@@ -87,7 +123,7 @@ def test_candidates_do_not_depend_on_shuffle_partitions(spark):
 
 def test_new_reach_shows_without_a_new_fit(spark, odd, tmp_path):
     for table in ("kw_targeting", "seg_targeting", "seg_reach"):
-        shutil.copy(f"{odd}/{table}.parquet", tmp_path)
+        shutil.copyfile(f"{odd}/{table}.parquet", tmp_path / f"{table}.parquet")
     fits = []
     for reach in (5, 6):
         rows = spark.read.parquet(f"{odd}/seg_reach.parquet").withColumn("user_reach", F.lit(reach).cast("long"))
