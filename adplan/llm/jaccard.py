@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adplan.llm.graph import connected_components
-from adplan.llm.tables import partitions, read
+from adplan.llm.tables import partitions, read, short_lived_shuffles
 from adplan.llm.words import blobs, chunks, deal, joined, mix, ngrams, split_words
 from adplan.settings import checkpoint_dir
 
@@ -45,8 +45,11 @@ SLACK = 20
 BROADCAST_ROWS = 200_000
 #: Texts of one shingle that meet in one task.
 GROUP = 2048
-#: Up to so many texts, those of a shingle meet in the same task as those of similar shingles.
-TOGETHER = 256
+#: Shingles of up to so many texts pass on pairs; the texts of others meet whole, so that
+#: what is written grows with their number and not with its square.
+TOGETHER = 32
+#: Shingles that are counted at once for all pairs of texts that meet.
+COLUMNS = 8192
 
 
 def shingles(texts: pa.Array, levels: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -256,20 +259,22 @@ def overlapping(bitmaps: np.ndarray, sizes: np.ndarray, rest: np.ndarray, groups
     return np.column_stack([a, b])[home[a] | home[b]]
 
 
-def _tree_pairs(shared: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs ``a, b`` of sets from different groups that share a shingle and may overlap enough."""
+def _meetings(shared: DataFrame, groups: DataFrame) -> DataFrame:
+    """``near, shingle, same, place, group, own, task, n``: who must meet in which task, as a shingle leads to several groups."""
     rows = shared.join(groups.select(F.col("node").alias("same"), F.col("component").alias("group")), "same", "left")
     rows = rows.withColumn("group", F.coalesce("group", "same"))
     sizes = rows.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.min("same").alias("least")).groupBy("shingle")
-    sizes = sizes.agg(F.sum("n").alias("n"), F.min("least").alias("least"), F.max_by("group", "n").alias("main"), F.count("*").alias("groups")).where("groups > 1")
+    # Shingles with the same least text mostly bring the same pairs, so their texts meet once.
+    sizes = sizes.agg(F.sum("n").alias("n"), F.min("least").alias("near"), F.max_by("group", "n").alias("main"), F.count("*").alias("groups")).where("groups > 1")
     tasks = F.ceil(F.col("n") / GROUP).cast("int")
     # The largest group is dealt out; the other texts of a shingle visit each of its parts.
-    own = F.pmod(F.col("same"), tasks).cast("int")
-    rows = rows.join(sizes, "shingle").withColumn("own", own)
-    # Shingles with the same least text mostly bring the same pairs, which are then counted at once.
-    near = F.when(F.col("n") <= TOGETHER, F.col("least")).otherwise(F.col("shingle")).alias("near")
+    rows = rows.join(sizes, "shingle").withColumn("own", F.pmod(F.col("same"), tasks).cast("int"))
     parts = F.when(F.col("group") == F.col("main"), F.array("own")).otherwise(F.sequence(F.lit(0), tasks - 1))
-    rows = rows.select(near, "shingle", "same", "place", "group", "own", F.explode(parts).alias("task"))
+    return rows.select("near", "shingle", "same", "place", "group", "own", "n", F.explode(parts).alias("task"))
+
+
+def _tree_pairs(rows: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets from different groups that share a shingle of few texts and may overlap enough."""
     rows = rows.join(sets.select("same", "n_shingles", "bitmap"), "same")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -326,19 +331,29 @@ def _whole_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         yield rest.combine_chunks()
 
 
-def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """Those of the pairs ``a, b`` of sets that overlap enough, by comparing the sets in full."""
-    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    members = pairs.join(parts, "b").select(F.col("a").alias("same"), F.col("b").alias("hub"), F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("task"))
-    hubs = parts.select(F.col("b").alias("same"), F.col("b").alias("hub"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("task"))
-    roles = members.union(hubs).join(sets.select("same", "doc_id"), "same").withColumn("member", F.col("same") != F.col("hub"))
+def _with_sets(texts: DataFrame, sets: DataFrame, roles: DataFrame, levels: np.ndarray) -> DataFrame:
+    """``roles`` with the whole set of each ``same`` as ``keys``."""
+    roles = roles.join(sets.select("same", "doc_id"), "same").checkpoint()
+    fields = [f for f in roles.schema if f.name != "doc_id"]
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
             keys, bounds = shingles(batch["text"], levels)
-            columns = {name: batch[name] for name in ("hub", "task", "member", "same")}
+            columns = {f.name: batch[f.name] for f in fields}
             yield pa.record_batch(columns | {"keys": blobs([keys[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])})
 
+    roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles.hint("shuffle_hash")
+    rows = texts.join(roles, "doc_id").select("text", *[f.name for f in fields])
+    return rows.mapInArrow(expand, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", keys binary")
+
+
+def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Those of the pairs ``a, b`` of sets that overlap enough, by comparing the sets in full."""
+    parts = pairs.groupBy("b").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    members = pairs.join(parts, "b").select(F.col("a").alias("same"), F.col("b").alias("hub"), F.pmod(F.xxhash64("a"), F.col("parts")).cast("int").alias("task"))
+    hubs = parts.select(F.col("b").alias("same"), F.col("b").alias("hub"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("task"))
+    roles = members.union(hubs).withColumn("member", F.col("same") != F.col("hub"))
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub = np.empty(0, np.uint64)
         for batch in batches:
@@ -355,14 +370,65 @@ def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarr
             found = pa.array(found, pa.int64())
             yield pa.record_batch({"a": batch["same"].take(found), "b": batch["hub"].take(found)})
 
-    roles = roles.select("doc_id", "hub", "task", "member", "same").checkpoint()
-    roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles.hint("shuffle_hash")
-    rows = texts.join(roles, "doc_id").select("text", "hub", "task", "member", "same")
-    rows = rows.mapInArrow(expand, "hub long, task int, member boolean, same long, keys binary")
+    rows = _with_sets(texts, sets, roles, levels)
     rows = rows.repartition("hub", "task").sortWithinPartitions("hub", "task", "member")
     return rows.mapInArrow(compare, "a long, b long")
 
 
+def common_shingles(keys: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    count = np.zeros((len(keys), len(keys)), np.float32)
+    _, column, uses = np.unique(np.concatenate(keys), return_inverse=True, return_counts=True)
+    row, kept = np.repeat(np.arange(len(keys)), [len(k) for k in keys]), uses[column] > 1
+    row, column = row[kept], (np.cumsum(uses > 1) - 1)[column[kept]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    for at in range(0, int(column[-1]) + 1 if len(column) else 0, COLUMNS):
+        a, b = np.searchsorted(column, [at, at + COLUMNS])
+        has = np.zeros((len(keys), COLUMNS), np.float32)
+        has[row[a:b], column[a:b] - at] = 1
+        count += has @ has.T
+    return count
+
+
+def _joining_links(texts: DataFrame, sets: DataFrame, meetings: DataFrame, levels: np.ndarray) -> DataFrame:
+    """Links ``a, b`` that join the groups of all texts that meet, at most one for each text."""
+    cell = F.xxhash64("near", F.ceil(F.col("n") / GROUP), "task").alias("cell")
+    roles = meetings.groupBy(cell, "same").agg(F.any_value("group").alias("group"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_keys(batches, ["cell"]):
+            cuts = np.append(_key_starts(table, ["cell"]), table.num_rows)
+            for at, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
+                own = table.slice(at, end - at)
+                keys = [np.frombuffer(k, np.uint64) for k in own["keys"].to_pylist()]
+                same, groups, sizes = own["same"].to_numpy(), own["group"].to_numpy(), np.array([len(k) for k in keys])
+                bits = np.zeros((len(keys), BITS), bool)
+                bits[np.repeat(np.arange(len(keys)), sizes), (np.concatenate(keys) % np.uint64(BITS)).astype(np.int64)] = True
+                bitmaps = np.packbits(bits, axis=1).view(np.uint64)
+                a, b = overlapping(bitmaps, sizes, sizes, groups, np.ones(len(keys), bool)).T
+                common = common_shingles(keys)[a, b].astype(np.int64)
+                linked = 100 * common >= PERCENT * (sizes[a] + sizes[b] - common)
+                least = _least_linked(len(keys), a[linked], b[linked])
+                joined_ = np.flatnonzero(least < np.arange(len(keys)))
+                yield pa.record_batch({"a": same[joined_], "b": same[least[joined_]]})
+
+    rows = _with_sets(texts, sets, roles, levels).repartition("cell").sortWithinPartitions("cell", "same")
+    return rows.mapInArrow(join, "a long, b long")
+
+
+def _least_linked(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The smallest number that links ``a, b`` lead to, for each number below ``n``."""
+    least = np.arange(n)
+    while True:
+        low = np.minimum(least[a], least[b])
+        if (least[a] == low).all() and (least[b] == low).all():
+            return least
+        np.minimum.at(least, least[a], low)
+        np.minimum.at(least, least[b], low)
+        least = least[least]
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the smallest ``doc_id`` that links lead to, or its own.
 
@@ -371,19 +437,25 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", docs["text"].cast("string").alias("text"))
-    levels = frequency_levels(texts)
-    every = _sets(texts, levels).checkpoint()
-    sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "frequent", "last", "bitmap")])
-    shared = _shared(texts, levels).checkpoint()
-    # The text with the fewest rare shingles before a shared one is the least edited; the other hub is any.
-    hubs = F.array(F.min_by("same", F.struct("place", "same")), F.min_by("same", F.xxhash64("same")))
-    pairs = shared.join(shared.groupBy("shingle").agg(hubs.alias("hubs")), "shingle").select("same", F.posexplode("hubs").alias("turn", "hub"))
-    pairs = pairs.where("same != hub").groupBy("same", "turn", "hub").agg(F.count("*").alias("n")).groupBy("same", "turn")
-    pairs = pairs.agg(F.max(F.struct("n", "hub")).alias("best")).join(sets.select("same", "n_shingles"), "same")
-    pairs = pairs.where(F.col("best.n") * 10 >= F.col("n_shingles")).select(F.col("same").alias("a"), F.col("best.hub").alias("b")).distinct()
-    links = _links(texts, sets, pairs.checkpoint(), levels).checkpoint()
-    more = _links(texts, sets, _tree_pairs(shared, sets, connected_components(links)).checkpoint(), levels)
-    groups = connected_components(links.union(more))
+    with short_lived_shuffles(docs.sparkSession):
+        levels = frequency_levels(texts)
+        every = _sets(texts, levels).checkpoint()
+        sets = every.where("same is not null").groupBy("same").agg(*[F.min_by(c, "doc_id").alias(c) for c in ("doc_id", "n_shingles", "frequent", "last", "bitmap")])
+        shared = _shared(texts, levels).checkpoint()
+        # The text with the fewest rare shingles before a shared one is the least edited; the other hub is any.
+        hubs = F.array(F.min_by("same", F.struct("place", "same")), F.min_by("same", F.xxhash64("same")))
+        pairs = shared.join(shared.groupBy("shingle").agg(hubs.alias("hubs")), "shingle").select("same", F.posexplode("hubs").alias("turn", "hub"))
+        pairs = pairs.where("same != hub").groupBy("same", "turn", "hub").agg(F.count("*").alias("n")).groupBy("same", "turn")
+        pairs = pairs.agg(F.max(F.struct("n", "hub")).alias("best")).join(sets.select("same", "n_shingles"), "same")
+        pairs = pairs.where(F.col("best.n") * 10 >= F.col("n_shingles")).select(F.col("same").alias("a"), F.col("best.hub").alias("b")).distinct()
+        links = _links(texts, sets, pairs.checkpoint(), levels).checkpoint()
+        meetings = _meetings(shared, connected_components(links)).checkpoint()
+        few = F.col("n") <= TOGETHER
+        pairs = _tree_pairs(meetings.where(few), sets).checkpoint()
+        links = links.union(_links(texts, sets, pairs, levels))
+        if not meetings.where(~few).isEmpty():
+            links = links.union(_joining_links(texts, sets, meetings.where(~few), levels))
+        groups = connected_components(links.checkpoint())
     labelled = every.join(groups.withColumnRenamed("node", "same"), "same", "left").withColumn("component", F.coalesce("component", "same"))
     smallest = labelled.where("same is not null").groupBy("component").agg(F.min("doc_id").alias("smallest"))
     return labelled.join(smallest, "component", "left").select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,3 +17,18 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def partitions(spark: SparkSession) -> int:
     """Partitions of a shuffle whose rows are dealt by hash range."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within this block, Spark deletes the shuffle files of each query as soon as it ends.
+
+    For jobs of many steps that store what later steps read.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)

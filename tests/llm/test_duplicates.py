@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 from itertools import combinations
 
 from adplan.llm import jaccard, substring
@@ -45,6 +46,22 @@ def test_groups_equal_brute_force(documents):
     assert {k: r.n_shingles for k, r in found.items()} == {k: len(shingle_set(t)) for k, t in by_id.items()}
 
 
+def test_many_edited_copies_equal_brute_force(documents):
+    base, other = prose(51, 110), prose(52, 110)
+    draw = random.Random(5)
+
+    def edited(text: str, name: str, edits: int) -> str:
+        words = text.split()
+        for i in draw.sample(range(len(words)), edits):
+            words[i] = f"{name}x{i}"
+        return " ".join(words)
+
+    texts = [edited((base, other)[i % 2], f"t{i}", draw.choice([2, 3, 4, 5])) for i in range(160)]
+    found = {r.doc_id: r.component_id for r in jaccard.near_duplicates(documents(texts)).collect()}
+    assert found == groups_by_brute_force(dict(enumerate(texts)))
+    assert 2 < len(set(found.values())) < 160
+
+
 def test_one_of_each_group_stays_with_its_columns(documents):
     docs = documents([prose(5, 80), prose(6, 80), prose(5, 80), None, ""])
     kept = jaccard.keep_one_of_each(docs)
