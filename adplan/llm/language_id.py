@@ -20,9 +20,8 @@ from adplan.llm.words import chunks, text_bytes
 WINDOW = 256
 WIDTHS = (2, 3, 4)
 FILTERS = 8
-#: Labelled texts that train one language, and the characters taken from each, at a random place.
-TEXTS_PER_LANGUAGE = 600
-SAMPLE_CHARS = 1024
+#: Labelled texts that train one language, on average.
+TEXTS_PER_LANGUAGE = 300
 EPOCHS = 12
 UNKNOWN = "und"
 
@@ -103,13 +102,12 @@ class ByteNetwork:
 
 
 def fit_languages(labelled: DataFrame) -> tuple[list[str], ByteNetwork]:
-    """Train on a hashed sample of the labelled texts: ``TEXTS_PER_LANGUAGE`` of each ``lang`` on average."""
+    """Train on a hashed sample of the labelled texts, each whole: ``TEXTS_PER_LANGUAGE`` of each ``lang`` on average."""
     rows = labelled.where("text is not null and lang is not null").select("lang", "text", F.xxhash64("doc_id", F.lit("train")).alias("hash"))
     counts = rows.groupBy("lang").agg(F.count("*").alias("n"))
     share = F.pmod("hash", F.lit(1_000_000)) / 1_000_000
-    place = 1 + F.pmod("hash", F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(1)))
     sample = rows.join(F.broadcast(counts), "lang").where(share < F.lit(TEXTS_PER_LANGUAGE) / F.col("n"))
-    sample = sample.select("lang", F.substring("text", place, F.lit(SAMPLE_CHARS)).alias("text")).toPandas().sort_values(["lang", "text"])
+    sample = sample.select("lang", "text").toPandas().sort_values(["lang", "text"])
     languages = sorted(set(sample["lang"]))
     network = ByteNetwork(max(len(languages), 1))
     if languages:

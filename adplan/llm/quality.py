@@ -15,17 +15,19 @@ WHITE_SPACE = "[\\x20\\x09-\\x0D]+"
 SYMBOLS = "#*$%&|<>"
 #: Words in a window that counts as repeated when a text holds it twice.
 WINDOW = 8
-#: Frequent function words of English, French, German and Spanish.
+#: Frequent function words of English, French, German, Spanish, Italian, Portuguese, Dutch and Indonesian.
 STOP_WORDS = (
     "the of and to in is that for with this on are was by it be as at or an "
     "le la les des et en un une du que est pour dans qui sur au par pas "
     "der die das und zu den von mit ist nicht ein eine auf im dem sich "
-    "el los las y del se por con una para es al lo como más"
+    "el los las y del se por con una para es al lo como más "
+    "il di che è non sono della o os um uma não com do da em "
+    "het een van dat niet zijn op te yang dan dengan untuk ini itu"
 ).split()
 
 
 class Rule(NamedTuple):
-    """A text passes when ``low <= metric <= high``; an open side is None."""
+    """A text passes when ``low <= metric <= high`` or the metric is null; an open side is None."""
 
     metric: str
     low: float | None
@@ -34,7 +36,10 @@ class Rule(NamedTuple):
 
 #: Least length, and most repeated words: a text that breaks one of these fails outright.
 BASE_RULES = (Rule("n_words", 20, None), Rule("repeat_percent", None, 30))
-#: Ratios that prose in any of the covered languages keeps.
+#: Of a text's word bytes, the share beyond one a character from which it is in none of those languages.
+#: French has about 4 in 100; Polish, Turkish and all other scripts have more than this.
+OTHER_LANGUAGE = 0.05
+#: Ratios that prose keeps in any language.
 RULES = (
     Rule("mean_word_chars", 2, 15),
     Rule("symbol_ratio", None, 0.25),
@@ -48,9 +53,9 @@ def passes(rules: tuple[Rule, ...], metrics: dict[str, Column]) -> Column:
     checks = [F.lit(True)]
     for rule in rules:
         if rule.low is not None:
-            checks.append(metrics[rule.metric] >= rule.low)
+            checks.append(F.coalesce(metrics[rule.metric] >= rule.low, F.lit(True)))
         if rule.high is not None:
-            checks.append(metrics[rule.metric] <= rule.high)
+            checks.append(F.coalesce(metrics[rule.metric] <= rule.high, F.lit(True)))
     return reduce(and_, checks)
 
 
@@ -87,14 +92,18 @@ def measure(docs: DataFrame) -> DataFrame:
         "n_dup_lines": (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         "n_repeat_words": F.coalesce(F.aggregate(covered, F.lit(0), lambda a, x: a + x), F.lit(0)).cast("long"),
         "n_lines": F.size("lines"),
+        "extra_bytes": F.octet_length(text) - F.char_length(text),
         "n_stop_words": F.size(F.array_intersect(F.array(*map(F.lit, STOP_WORDS)), "words")),
     }
     rows = rows.select("doc", F.struct(*[c.alias(k) for k, c in count.items()]).alias("n"))
     n = {k: F.col(f"n.{k}") for k in count}
     ratio = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    # Word lengths and stop words tell nothing about languages written otherwise.
+    covered_language = n["extra_bytes"] <= OTHER_LANGUAGE * n["word_chars"]
     metrics = n | {
         "repeat_percent": ratio(100 * n["n_repeat_words"], n["n_words"]),
-        "mean_word_chars": ratio(n["word_chars"], n["n_words"]),
+        "mean_word_chars": F.when(covered_language, ratio(n["word_chars"], n["n_words"])),
+        "n_stop_words": F.when(covered_language, n["n_stop_words"]),
         "symbol_ratio": ratio(n["n_symbols"], n["n_words"]),
         "dup_line_ratio": ratio(n["n_dup_lines"], n["n_lines"]),
     }
