@@ -42,7 +42,7 @@ def test_good_texts_in_other_languages_stay(documents):
     chinese = "清晨 渔民 出海 希望 在 风暴 到来 之前 返回 港口 海浪 很 高 但是 船只 稳定 傍晚 大家 聚集 在 岸边 一起 吃饭 聊天"
     polish = "Wczesnym rankiem rybacy wypłynęli w morze, żeby zdążyć przed burzą. Fale były wysokie, łodzie jednak trzymały się dobrze; wieczorem wszyscy świętowali wśród przyjaciół."
     docs = documents([russian, chinese, polish, prose(9, 40).replace(" ", "q ")])
-    assert [r.doc_id for r in quality.keep_good(docs).collect()] == [0, 1, 2]
+    assert sorted(r.doc_id for r in quality.keep_good(docs).collect()) == [0, 1, 2]
 
 
 def test_license_phrases_and_notices(documents):
