@@ -9,8 +9,6 @@ candidates are read, so new reach needs no new fit.
 
 from __future__ import annotations
 
-import hashlib
-import json
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -24,17 +22,11 @@ from adplan.operators.candidates import CandidateSettings, fit_candidates, fit_c
 from adplan.operators.splits import split_pairs
 from adplan.plans.requests import scoped_reach, scoped_setups
 from adplan.settings import KEYWORD_CATEGORY, checkpoint_dir, output_dir, source_tag
-from adplan.sources import read_table, table_path, write_table
+from adplan.sources import read_table, write_table
+from adplan.sources.digests import fingerprint
 from adplan.sources.versions import live_version, new_version, publish
 
 
-def fingerprint(spark: SparkSession, data_dir: str, table: str, settings: dict) -> str:
-    """Digest of a table's files (path, size, modification time), computed in Spark, and the settings."""
-    files = spark.read.parquet(table_path(data_dir, table)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
-    found = files.agg(F.count("*"), F.bit_xor(F.xxhash64(*files.columns))).first()
-    return hashlib.sha256(json.dumps([*found, settings], sort_keys=True).encode()).hexdigest()
-
-
 def model_name(kind: str, path: str, settings: CandidateSettings) -> str:
     name = f"{kind}_{path}"
     if settings.implicit_prefs:

@@ -139,3 +139,19 @@ def test_grouped_dense_index_numbers_each_group_from_zero(spark):
     for g in ("a", "b"):
         members = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))
         assert [got[1][(g, r[1])] for r in members] == list(range(len(members)))
+
+
+def test_stored_fits_follow_their_samples(spark, tmp_path, monkeypatch):
+    from adplan.operators import delivery as operators
+    from adplan.plans import delivery
+
+    fits = []
+    fit = operators.fit_line
+    monkeypatch.setattr(operators, "fit_line", lambda rows: fits.append(1) or fit(rows))
+    slopes = []
+    for slope in (2, 2, 5):
+        if len(slopes) != 1:
+            rows = [(i, 1000 + i, slope * i) for i in range(100)]
+            spark.createDataFrame(rows, "sample_id long, x long, y long").write.mode("append" if slopes else "error").parquet(str(tmp_path / "cap_samples.parquet"))
+        slopes.append(delivery.linear_fit(spark, str(tmp_path)).first()["slope"])
+    assert len(fits) == 2 and slopes[0] == slopes[1] != slopes[2]
