@@ -64,8 +64,9 @@ def cut_at_goal(
     extra_cols: list[str] | None = None,
     group_col: str = "request_id",
     key_cols: list[str] | None = None,
+    ties: tuple[str, ...] = ("tactic",),
 ) -> DataFrame:
-    """Order each group's candidates by reach and keep the prefix that meets the goal.
+    """Order each group's candidates by reach, then by ``ties``, and keep the prefix that meets the goal.
 
     ``candidates`` holds one row per (group, tactic) with ``user_reach``
     (non-null), ``average_freq_cap`` and ``number_of_impression``. Returns
@@ -78,7 +79,7 @@ def cut_at_goal(
     extra_cols = extra_cols or []
     if key_cols is None:
         key_cols = ["request_id", "line_item_id", "advertiser_id"]
-    order = Window.partitionBy(group_col).orderBy(F.col("user_reach").desc(), F.col("tactic").asc())
+    order = Window.partitionBy(group_col).orderBy(F.col("user_reach").desc(), *ties)
     running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     provided = (F.col("user_reach") * F.col("average_freq_cap")).cast("bigint")
     ranked = (

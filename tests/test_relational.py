@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adplan.plans import history, keywords, reach, requests
+from adplan.plans import history, keywords, reach, related, requests
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -42,6 +42,7 @@ CASES = [
     (requests.goal_attainment, requests.GOAL_ATTAINMENT_SQL),
     (requests.segment_goal_attainment, requests.SEGMENT_GOAL_ATTAINMENT_SQL),
     (requests.request_route_summary, requests.REQUEST_ROUTE_SUMMARY_SQL),
+    (related.related_tactics, related.RELATED_TACTICS_SQL),
 ]
 
 
