@@ -181,7 +181,7 @@ def score_texts(docs: DataFrame, learns: Column, epochs: int = EPOCHS) -> DataFr
             found = np.where(index[at] == keys, counts[at], 0)
             size = int(owners.max()) + 1
             sums = np.column_stack([np.bincount(owners, found > 0, size), np.bincount(owners, np.log10(found + SMOOTHING), size)])
-            yield pa.record_batch({"chunk": pa.array([chunk]), "sums": blobs([sums.astype(np.float32)]), "docs": pa.nulls(1, pa.list_(arrow_type)), "tokens": pa.array([tokens]), "distinct": pa.array([distinct])})
+            yield pa.record_batch({"chunk": pa.array([chunk]), "sums": blobs([sums]), "docs": pa.nulls(1, pa.list_(arrow_type)), "tokens": pa.array([tokens]), "distinct": pa.array([distinct])})
             tokens = distinct = 0
 
     from pyspark.sql.pandas.types import to_arrow_type
@@ -218,7 +218,7 @@ def score_texts(docs: DataFrame, learns: Column, epochs: int = EPOCHS) -> DataFr
                     current, docs = chunk, row["docs"].flatten()
                     total = np.column_stack([joined(row["sums"], np.float64).reshape(-1, 5), np.zeros(len(docs))])
                 else:
-                    sums = joined(row["sums"], np.float32).reshape(-1, 2)
+                    sums = joined(row["sums"], np.float64).reshape(-1, 2)
                     total[: len(sums), 1] += sums[:, 0]
                     total[: len(sums), 5] += sums[:, 1]
         if current is not None:
