@@ -47,7 +47,7 @@ BROADCAST_ROWS = 200_000
 GROUP = 2048
 #: Shingles of up to so many texts pass on pairs; the texts of others meet whole, so that
 #: what is written grows with their number and not with its square.
-TOGETHER = 32
+TOGETHER = 256
 #: Shingles that are counted at once for all pairs of texts that meet.
 COLUMNS = 8192
 

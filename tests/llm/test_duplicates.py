@@ -46,7 +46,8 @@ def test_groups_equal_brute_force(documents):
     assert {k: r.n_shingles for k, r in found.items()} == {k: len(shingle_set(t)) for k, t in by_id.items()}
 
 
-def test_many_edited_copies_equal_brute_force(documents):
+def test_many_edited_copies_equal_brute_force(documents, monkeypatch):
+    monkeypatch.setattr(jaccard, "TOGETHER", 30)
     base, other = prose(51, 110), prose(52, 110)
     draw = random.Random(5)
 
