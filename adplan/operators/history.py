@@ -33,8 +33,8 @@ def filter_category(setups: DataFrame, category: str | None) -> DataFrame:
     """Setups of one campaign category, matched exactly; ``None`` keeps all.
 
     Case and spaces matter and a null category never matches. As a plain
-    equality it is pushed into the Parquet scan, and into partition pruning
-    when the history is stored partitioned by category.
+    equality it is pushed into the Parquet scan, which skips the files of other
+    categories when the history is stored by category.
     """
     if category is None:
         return setups
