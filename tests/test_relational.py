@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from adplan.plans import history, keywords, reach, related, requests
+from adplan.plans import history, keywords, reach, related, requests, spelling
 from tests.compare import assert_same
 from tests.conftest import duck
 
@@ -43,6 +43,7 @@ CASES = [
     (requests.segment_goal_attainment, requests.SEGMENT_GOAL_ATTAINMENT_SQL),
     (requests.request_route_summary, requests.REQUEST_ROUTE_SUMMARY_SQL),
     (related.related_tactics, related.RELATED_TACTICS_SQL),
+    (spelling.correct_keywords, spelling.CORRECT_KEYWORDS_SQL),
 ]
 
 
