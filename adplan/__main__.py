@@ -19,11 +19,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every job of the library by name."""
-    from adplan.plans import candidates, delivery, features, history, keywords, reach, recommend, requests
+    from adplan.plans import backtest, campaigns, candidates, delivery, features, history, keywords, reach, recommend, related, requests, spelling
     from adplan.streaming import jobs as streams
 
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
-    for module in (keywords, history, reach, requests, features, delivery, candidates, recommend, streams):
+    for module in (keywords, history, reach, requests, features, delivery, candidates, recommend, campaigns, related, spelling, backtest, streams):
         for name in getattr(module, "__all__", None) or dir(module):
             fn = getattr(module, name)
             if (
@@ -31,7 +31,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
                 and not name.startswith("_")
                 and getattr(fn, "__module__", None) == module.__name__
                 and fn.__code__.co_varnames[:2] == ("spark", "data_dir")
-                and fn.__code__.co_argcount == 2
+                and fn.__code__.co_argcount - len(fn.__defaults__ or ()) == 2
             ):
                 found[name] = fn
     return found

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adplan.operators.indexing import dense_index
+from adplan.operators.skew import split_join
 
 #: Tactics in a block, and entities that one task scores against a block.
 BLOCK_SIZE = 4096
@@ -24,22 +25,31 @@ def _length(factors: str) -> Column:
 
 
 def _score_blocks(asked: DataFrame, tactics: DataFrame, entity_col: str, entity_type: str, parts: int, k: int) -> DataFrame:
-    """The ``k`` best tactics of each row of ``asked`` within the ``scope`` and ``block`` that it names."""
+    """The ``k`` best tactics of each row of ``asked`` within the ``scope`` and ``block`` that it names.
+
+    Rows of ``asked`` that name a ``tactic`` have no factors: they leave it out for their entity.
+    """
 
     def best(own: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
         columns = [entity_col, "tactic", "score"]
+        left_out, own = own[own["tactic"].notna()], own[own["tactic"].isna()]
         if own.empty or block.empty:
             return pd.DataFrame(columns=columns)
         block = block.sort_values("tactic")
         factors = np.stack(block["factors"]).astype(np.float64)
+        row = pd.Index(own[entity_col]).get_indexer(left_out[entity_col])
+        column = pd.Index(block["tactic"]).get_indexer(left_out["tactic"])
         found = []
         for at in range(0, len(own), 1000):
             part = own[at : at + 1000]
             scores = (np.stack(part["factors"]).astype(np.float64) @ factors.T).astype(np.float32)
+            here = (row >= at) & (row < at + 1000) & (column >= 0)
+            scores[row[here] - at, column[here]] = -np.inf
             order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
             names = np.repeat(part[entity_col].to_numpy(), order.shape[1])
             found.append(pd.DataFrame(dict(zip(columns, (names, block["tactic"].to_numpy()[order.ravel()], np.take_along_axis(scores, order, 1).ravel()), strict=True))))
-        return pd.concat(found)
+        found = pd.concat(found)
+        return found[found["score"] > -np.inf]
 
     asked = asked.withColumn("part", F.pmod(F.xxhash64(entity_col), F.lit(parts)).cast("int"))
     copies = tactics.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
@@ -47,12 +57,13 @@ def _score_blocks(asked: DataFrame, tactics: DataFrame, entity_col: str, entity_
     return asked.groupBy(*key).cogroup(copies.groupBy(*key)).applyInPandas(best, f"{entity_col} {entity_type}, tactic string, score float")
 
 
-def top_tactics(entities: DataFrame, tactics: DataFrame, entity_col: str, k: int, scope: str | None = None, block_size: int = BLOCK_SIZE) -> DataFrame:
+def top_tactics(entities: DataFrame, tactics: DataFrame, entity_col: str, k: int, scope: str | None = None, block_size: int = BLOCK_SIZE, left_out: DataFrame | None = None) -> DataFrame:
     """``entity_col, tactic, score``: the ``k`` tactics with the highest score, ties by tactic.
 
     ``entities`` holds ``entity_col`` and ``factors``, each entity once, and
     ``tactics`` holds ``tactic`` and ``factors``. With a ``scope`` column in
-    both, an entity meets only the tactics of its own scope.
+    both, an entity meets only the tactics of its own scope. Distinct pairs of
+    ``entity_col`` and ``tactic`` in ``left_out``, with the ``scope`` if there is one, are passed over.
     """
     own = (F.col(scope) if scope else F.lit("")).alias("scope")
     lengths = tactics.select(own, "tactic", "factors", _length("factors").alias("length"))
@@ -65,15 +76,25 @@ def top_tactics(entities: DataFrame, tactics: DataFrame, entity_col: str, k: int
     entities = entities.select(own, entity_col, "factors").checkpoint()
     kind = entities.schema[entity_col].dataType.simpleString()
     parts = max(1, -(-entities.count() // ENTITIES_PER_TASK))
-    scored = _score_blocks(entities.withColumn("block", F.lit(0)), blocks, entity_col, kind, parts, k)
+    columns = ["scope", "block", entity_col, "factors", "tactic"]
+    if left_out is not None:
+        left_out = split_join(left_out.select(own, entity_col, "tactic"), blocks.drop("factors"), ["scope", "tactic"])
+        left_out = left_out.withColumn("factors", F.lit(None).cast(entities.schema["factors"].dataType)).select(*columns).checkpoint()
+
+    def ask(rows: DataFrame, which: str) -> DataFrame:
+        rows = rows.withColumn("tactic", F.lit(None).cast("string")).select(*columns)
+        rows = rows if left_out is None else rows.union(left_out.where(which))
+        return _score_blocks(rows, blocks, entity_col, kind, parts, k)
+
+    scored = ask(entities.withColumn("block", F.lit(0)), "block = 0")
     if not blocks.where("block > 0").isEmpty():
         scored = scored.checkpoint()
         least = scored.groupBy(entity_col).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
-        more = entities.join(least, entity_col).join(longest, "scope").withColumn("length", _length("factors"))
+        more = entities.join(least, entity_col, "left").join(longest, "scope").withColumn("length", _length("factors"))
         # A little more than the bound, as scores are rounded.
         hopeful = F.filter("longest", lambda x: F.col("least").isNull() | (x * F.col("length") * 1.00001 >= F.col("least")))
         more = more.withColumn("blocks", F.array_size(hopeful)).where("blocks > 1")
         more = more.select("scope", entity_col, "factors", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block"))
-        scored = scored.union(_score_blocks(more, blocks, entity_col, kind, parts, k))
+        scored = scored.union(ask(more, "block > 0"))
     rank = F.row_number().over(Window.partitionBy(entity_col).orderBy(F.desc("score"), "tactic"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")

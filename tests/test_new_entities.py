@@ -64,18 +64,23 @@ def test_folding_in_a_trained_line_item_gives_back_its_factors(spark):
     assert max(np.abs(np.subtract(folded[i], trained[i])).max() for i in folded) < 0.02
 
 
-def test_top_tactics_equal_scoring_all_pairs(spark):
+@pytest.mark.parametrize("some_left_out", [False, True])
+def test_top_tactics_equal_scoring_all_pairs(spark, some_left_out):
     draw = np.random.default_rng(6)
     entities = {f"li{i}": draw.random(5).astype(np.float32) for i in range(30)}
     tactics = {f"t{i:03d}": (draw.random(5) ** 3 * (0.1 if i % 3 else 1)).astype(np.float32) for i in range(200)}
     tactics |= {f"copy{i}": tactics["t000"] for i in range(20)}
     left = spark.createDataFrame([(k, v.tolist()) for k, v in entities.items()], "line_item_id string, factors array<float>")
     right = spark.createDataFrame([(k, v.tolist()) for k, v in tactics.items()], "tactic string, factors array<float>")
+    # One line item leaves out the whole first block and more, another all but ten tactics.
+    by_length = sorted(tactics, key=lambda t: -np.linalg.norm(tactics[t]))
+    own = {"li1": by_length[:60], "li2": by_length[10:], "li3": [*by_length[::2], "unknown"], "unknown": ["t001"]} if some_left_out else {}
+    pairs = spark.createDataFrame([(i, t) for i, ts in own.items() for t in ts], "line_item_id string, tactic string")
     found: dict = {}
-    for r in top_tactics(left, right, "line_item_id", 15, block_size=25).collect():
+    for r in top_tactics(left, right, "line_item_id", 15, block_size=25, left_out=pairs if some_left_out else None).collect():
         found.setdefault(r["line_item_id"], []).append((-r["score"], r["tactic"]))
     for entity, x in entities.items():
-        scores = {t: np.float32(x.astype(float) @ y.astype(float)) for t, y in tactics.items()}
+        scores = {t: np.float32(x.astype(float) @ y.astype(float)) for t, y in tactics.items() if t not in own.get(entity, ())}
         assert sorted(found[entity]) == sorted((-float(s), t) for t, s in scores.items())[:15]
 
 
