@@ -11,10 +11,11 @@ from adplan.__main__ import jobs, main
 
 def test_runner_lists_the_jobs():
     found = jobs()
-    for name in ("recommend_keywords", "frequency_cap", "stream_plan_requests", "normalize_keywords"):
+    for name in ("recommend_keywords", "frequency_cap", "stream_plan_requests", "normalize_keywords", "recommend_tactics", "plan_new_line_items"):
         assert name in found
     for fn in found.values():
-        assert list(inspect.signature(fn).parameters) == ["spark", "data_dir"]
+        required = [name for name, p in inspect.signature(fn).parameters.items() if p.default is p.empty]
+        assert required == ["spark", "data_dir"]
 
 
 def test_runner_writes_the_result(spark, odd):
