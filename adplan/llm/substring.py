@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adplan.llm.tables import partitions, read
+from adplan.llm.tables import partitions, read, short_lived_shuffles
 from adplan.llm.words import blobs, chunks, deal, joined, lowest, mix, ngrams, row_list, split_words, window_starts
+from adplan.settings import checkpoint_dir
 
 #: Words in the shortest passage that is removed.
 PASSAGE = 50
@@ -178,7 +179,8 @@ def _repeats(texts: DataFrame) -> DataFrame:
                 own += keys
             yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "starts": blobs(starts)})
 
-    rows = texts.join(_anchor_hits(texts).groupBy("doc_id").agg(_all("hits")).hint("shuffle_hash"), "doc_id")
+    hits = _anchor_hits(texts).groupBy("doc_id").agg(_all("hits")).checkpoint()
+    rows = texts.join(hits.hint("shuffle_hash"), "doc_id")
     rows = rows.mapInArrow(passages, f"part int, doc_id {doc_type}, keys binary, starts binary")
     # In order of documents, a passage seen before stands in an earlier one.
     rows = rows.repartitionById(n, F.col("part")).sortWithinPartitions("doc_id")
@@ -195,7 +197,10 @@ def _cut(docs: DataFrame, made: str, finish: Callable[[str | None, list[bytes],
     new = T.StructType.fromDDL(made)
     schema = T.StructType([f for f in docs.schema.fields if f.name not in new.names] + new.fields)
     known = docs.where("doc_id is not null")
-    removed = _repeats(known.select("doc_id", known["text"].cast("string").alias("text")))
+    checkpoint_dir(docs.sparkSession)
+    # Each step is stored, so that its shuffle files are gone before the next one writes its own.
+    with short_lived_shuffles(docs.sparkSession):
+        removed = _repeats(known.select("doc_id", known["text"].cast("string").alias("text"))).checkpoint()
     places = "_".join(["starts", *docs.columns])  # a name that no column has
     removed = removed.withColumnRenamed("starts", places).hint("shuffle_hash")
     rows = known.join(removed, "doc_id", "left").select(*docs.columns, places)
