@@ -331,20 +331,20 @@ def _whole_keys(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[
         yield rest.combine_chunks()
 
 
-def _with_sets(texts: DataFrame, sets: DataFrame, roles: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``roles`` with the whole set of each ``same`` as ``keys``."""
+def _with_texts(texts: DataFrame, sets: DataFrame, roles: DataFrame) -> DataFrame:
+    """``roles`` with the text behind each ``same``; texts compress better in a shuffle than their sets."""
     roles = roles.join(sets.select("same", "doc_id"), "same").checkpoint()
-    fields = [f for f in roles.schema if f.name != "doc_id"]
+    fields = [f.name for f in roles.schema if f.name != "doc_id"]
+    roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles.hint("shuffle_hash")
+    return texts.join(roles, "doc_id").select("text", *fields)
 
-    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            keys, bounds = shingles(batch["text"], levels)
-            columns = {f.name: batch[f.name] for f in fields}
-            yield pa.record_batch(columns | {"keys": blobs([keys[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])})
 
-    roles = F.broadcast(roles) if roles.count() <= BROADCAST_ROWS else roles.hint("shuffle_hash")
-    rows = texts.join(roles, "doc_id").select("text", *[f.name for f in fields])
-    return rows.mapInArrow(expand, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in fields) + ", keys binary")
+def _expand(batches: Iterator[pa.RecordBatch], levels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Replace each ``text`` by its whole set, as ``keys``."""
+    for batch in chunks(batches):
+        keys, bounds = shingles(batch["text"], levels)
+        columns = {name: batch[name] for name in batch.schema.names if name != "text"}
+        yield pa.record_batch(columns | {"keys": blobs([keys[a:b] for a, b in zip(bounds[:-1], bounds[1:], strict=True)])})
 
 
 def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarray) -> DataFrame:
@@ -356,7 +356,7 @@ def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarr
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hub = np.empty(0, np.uint64)
-        for batch in batches:
+        for batch in _expand(batches, levels):
             found = []
             for i, (member, keys) in enumerate(zip(batch["member"].to_pylist(), batch["keys"].to_pylist(), strict=True)):
                 keys = np.frombuffer(keys, np.uint64)
@@ -370,8 +370,7 @@ def _links(texts: DataFrame, sets: DataFrame, pairs: DataFrame, levels: np.ndarr
             found = pa.array(found, pa.int64())
             yield pa.record_batch({"a": batch["same"].take(found), "b": batch["hub"].take(found)})
 
-    rows = _with_sets(texts, sets, roles, levels)
-    rows = rows.repartition("hub", "task").sortWithinPartitions("hub", "task", "member")
+    rows = _with_texts(texts, sets, roles).repartition("hub", "task").sortWithinPartitions("hub", "task", "member")
     return rows.mapInArrow(compare, "a long, b long")
 
 
@@ -397,7 +396,7 @@ def _joining_links(texts: DataFrame, sets: DataFrame, meetings: DataFrame, level
     roles = meetings.groupBy(cell, "same").agg(F.any_value("group").alias("group"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_keys(batches, ["cell"]):
+        for table in _whole_keys(_expand(batches, levels), ["cell"]):
             cuts = np.append(_key_starts(table, ["cell"]), table.num_rows)
             for at, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
                 own = table.slice(at, end - at)
@@ -413,7 +412,7 @@ def _joining_links(texts: DataFrame, sets: DataFrame, meetings: DataFrame, level
                 joined_ = np.flatnonzero(least < np.arange(len(keys)))
                 yield pa.record_batch({"a": same[joined_], "b": same[least[joined_]]})
 
-    rows = _with_sets(texts, sets, roles, levels).repartition("cell").sortWithinPartitions("cell", "same")
+    rows = _with_texts(texts, sets, roles).repartition("cell").sortWithinPartitions("cell", "same")
     return rows.mapInArrow(join, "a long, b long")
 
 
