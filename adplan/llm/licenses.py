@@ -4,7 +4,8 @@ Every rolling k-gram of every text is joined to the places where it stands in
 a license template. Matches of one template in one text that lie on the same
 diagonal (place in the text minus place in the template) belong together, and
 neighbouring diagonals are merged, since an inserted or missing word shifts
-the rest of a passage.
+the rest of a passage. A passage counts if it holds enough of the template and
+little else; of several templates that fit one place, the best covered one names it.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ NOT_WORD = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 K = 3
 #: Words that a passage may gain or lose and still count as one.
 DRIFT = 3
-#: Share of a template's k-grams that a passage must hold.
+#: Share of a template's k-grams that a passage must hold, and of a passage's k-grams that must be the template's.
 COVERAGE = 0.6
 
 #: Short phrases that name a license when they stand word for word.
@@ -36,16 +37,28 @@ TEMPLATES = (
     ("gpl-2", "licensed under the gnu general public license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3"),
     ("gpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation"),
+    ("lgpl", "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation"),
+    ("agpl", "this program is free software you can redistribute it and or modify it under the terms of the gnu affero general public license as published by the free software foundation"),
     ("mpl-2", "this source code form is subject to the terms of the mozilla public license v 2 0"),
+    ("epl-2", "this program and the accompanying materials are made available under the terms of the eclipse public license 2 0"),
     ("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies"),
+    ("zlib", "this software is provided as is without any express or implied warranty in no event will the authors be held liable for any damages arising from the use of this software"),
+    ("boost", "distributed under the boost software license version 1 0"),
+    ("ofl", "this font software is licensed under the sil open font license version 1 1"),
     ("unlicense", "this is free and unencumbered software released into the public domain"),
-    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
     ("cc-by", "licensed under a creative commons attribution 4 0 international license"),
+    ("cc-by-sa", "licensed under a creative commons attribution sharealike 4 0 international license"),
+    ("cc-by-nd", "licensed under a creative commons attribution noderivatives 4 0 international license"),
+    ("cc-by-nc", "licensed under a creative commons attribution noncommercial 4 0 international license"),
+    ("cc-by-nc-sa", "licensed under a creative commons attribution noncommercial sharealike 4 0 international license"),
+    ("cc-by-nc-nd", "licensed under a creative commons attribution noncommercial noderivatives 4 0 international license"),
 )
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(F.coalesce(text.cast("string"), F.lit(""))), NOT_WORD), "")
+    """Words of a text; only A to Z are lower-cased, as other letters could turn into several or into one of a to z."""
+    text = F.translate(F.coalesce(text.cast("string"), F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    return F.array_remove(F.split(text, NOT_WORD), "")
 
 
 def _kgrams(words: Column) -> Column:
@@ -73,22 +86,28 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     texts = docs.select("doc_id", _words(docs["text"]).alias("words"))
     kgrams = texts.select("doc_id", F.posexplode(_kgrams(F.col("words"))).alias("at", "kgram"))
     hits = kgrams.join(F.broadcast(template_places(docs.sparkSession)), "kgram")
-    diagonals = hits.groupBy("doc_id", "template", "label", "exact", "n_kgrams", (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
-    phrases = diagonals.where(F.col("exact") & (F.size("places") == F.col("n_kgrams")))
-    phrases = phrases.select("doc_id", "label", "exact", F.col("diagonal").alias("first_word"), F.lit(1.0).alias("coverage"))
+    template = ["doc_id", "template", "label", "exact", "n_kgrams"]
+    diagonals = hits.groupBy(*template, (F.col("at") - F.col("place")).alias("diagonal")).agg(F.collect_set("place").alias("places"))
 
+    # A phrase stands on one diagonal; the passages of a template join neighbouring ones.
     by_diagonal = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    apart = F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > DRIFT, F.lit(True))
-    passages = diagonals.where(~F.col("exact")).withColumn("passage", F.sum(apart.cast("int")).over(by_diagonal))
-    passages = passages.groupBy("doc_id", "template", "label", "exact", "n_kgrams", "passage").agg(
+    apart = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(by_diagonal) > DRIFT, F.lit(True))
+    passages = diagonals.withColumn("passage", F.sum(apart.cast("int")).over(by_diagonal)).groupBy(*template, "passage").agg(
+        F.min(F.col("diagonal") + F.array_min("places")).alias("start"),
+        F.max(F.col("diagonal") + F.array_max("places")).alias("end"),
         F.greatest(F.min("diagonal"), F.lit(0)).alias("first_word"),
         F.size(F.array_distinct(F.flatten(F.collect_list("places")))).alias("found"),
     )
-    passages = passages.withColumn("coverage", F.col("found") / F.col("n_kgrams")).where(F.col("coverage") >= COVERAGE)
-    # Templates of one family share most words; the best covered one names the passage.
-    best = Window.partitionBy("doc_id", F.split("label", "-")[0], "first_word").orderBy(F.desc("coverage"), F.desc("n_kgrams"), "label")
-    passages = passages.withColumn("rank", F.row_number().over(best)).where("rank = 1").select(*phrases.columns)
-    return phrases.unionByName(passages)
+    coverage, span = F.col("found") / F.col("n_kgrams"), F.col("end") - F.col("start") + 1
+    needed = F.when(F.col("exact"), 1.0).otherwise(COVERAGE)
+    passages = passages.withColumn("coverage", coverage).where((F.col("coverage") >= needed) & (F.col("found") >= needed * span))
+
+    # Notices share sentences, so several templates may fit one place in a text.
+    by_place = Window.partitionBy("doc_id", "exact").orderBy("first_word", "template")
+    new = F.coalesce(F.col("first_word") - F.lag("first_word").over(by_place) > DRIFT, F.lit(True))
+    best = Window.partitionBy("doc_id", "exact", "site").orderBy(F.desc("coverage"), F.desc("n_kgrams"), "template")
+    ranked = passages.withColumn("site", F.sum(new.cast("int")).over(by_place)).withColumn("rank", F.row_number().over(best))
+    return ranked.where("exact or rank = 1").select("doc_id", "label", "exact", "first_word", "coverage")
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pyarrow as pa
 import pytest
@@ -62,6 +63,42 @@ def test_license_phrases_and_notices(documents):
     }
 
 
+def test_every_notice_is_named_despite_edits(documents):
+    # Invented texts around the notices: each whole, and each long one with a word changed and one added.
+    texts, expected = [], []
+    for i, (label, notice) in enumerate(licenses.TEMPLATES):
+        words = notice.split()
+        texts.append(f"{prose(i, 20)} {notice} {prose(i + 50, 20)}")
+        expected.append(label)
+        if len(words) > 20:
+            texts.append(f"{prose(i, 20)} {' '.join([*words[:6], 'indeed', *words[6:-5], 'changed', *words[-4:]])} {prose(i + 50, 20)}")
+            expected.append(label)
+    found = sorted((r.doc_id, r.label, r.first_word) for r in licenses.find_licenses(documents(texts)).where("not exact").collect())
+    assert found == [(i, label, 20) for i, label in enumerate(expected)]
+
+
+def test_license_report_equals_brute_force(spark, documents, tmp_path):
+    # Invented texts; the Kelvin sign and the dotted capital I are no letters from A to Z.
+    draw = random.Random(3)
+    parts = ["under", "THE", "mit", "License", "apache", "license, version", "2", "cc", "by", "nc", "\u212a", "L\u0130CENSE", "字", "-", "\n"]
+    phrases = ["Under the MIT license", "Apache License, Version 2", "CC-BY-NC"]
+    texts = ODD_TEXTS + [" ".join(draw.choices(parts + phrases, k=draw.randint(1, 60))) for _ in range(80)]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    report = licenses.license_report(spark, str(tmp_path))
+    assert report.columns == ["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels", "labels", "score"]
+    rows = {r.doc_id: r for r in report.collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        lowered = "".join(c.lower() if c.isascii() else c for c in text or "")
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
+        places = [(at, label) for label, phrase in licenses.PHRASES for at in range(len(words)) if words[at : at + len(phrase.split())] == phrase.split()]
+        starts = [at for at, _ in places]
+        row = rows[i]
+        assert (row.n_words, row.n_base, row.first_word, row.last_word) == (len(words), len(places), min(starts, default=None), max(starts, default=None))
+        assert row.base_labels == ",".join(sorted({label for _, label in places}))
+        assert set(filter(None, row.base_labels.split(","))) <= set(row.labels.split(",")) and 0 <= row.score <= 1
+
+
 def plain_distance(pattern: list, text: list) -> int:
     row = [0] * (len(text) + 1)
     for i, p in enumerate(pattern, 1):
