@@ -15,6 +15,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,11 @@ def _among(index: np.ndarray, keys: np.ndarray) -> np.ndarray:
 
 
 def _repeats(texts: DataFrame) -> DataFrame:
-    """``doc_id, passages``: where passages start that also stand in a document with a smaller id."""
+    """``doc_id, starts``: where passages start that also stand in a document with a smaller id.
+
+    Of the documents of a chunk that share a passage, only the one with the smallest
+    id has to be looked up elsewhere, so few copies of a frequent passage meet in a task.
+    """
     n = partitions(texts.sparkSession)
     doc_type = texts.schema["doc_id"].dataType.simpleString()
 
@@ -149,6 +154,15 @@ def _repeats(texts: DataFrame) -> DataFrame:
             at = at[np.cumsum(near)[at] > 0]
             keys = ngrams(words.hashes, PASSAGE)[at]
             text = np.searchsorted(words.first, at, "right") - 1
+            later = _later_copies(keys, pc.rank(batch["doc_id"], tiebreaker="dense").to_numpy()[text])
+            own, cuts = np.unique(text[later], return_index=True)
+            yield pa.record_batch({
+                "part": pa.array(own % n, pa.int32()),
+                "doc_id": batch["doc_id"].take(pa.array(own)),
+                "keys": pa.nulls(len(own), pa.binary()),
+                "starts": blobs(np.split((at - words.first[text])[later].astype(np.uint32), cuts[1:]) if len(own) else []),
+            })
+            at, keys, text = at[~later], keys[~later], text[~later]
             # Dealt by their lowest block, most neighbouring passages go to the same task.
             order, cuts = deal(mix(lowest(ngrams(words.hashes, BLOCK), PASSAGE - BLOCK + 1)[at]), n)
             part = np.repeat(np.arange(n), np.diff(cuts))
@@ -168,6 +182,10 @@ def _repeats(texts: DataFrame) -> DataFrame:
         for batch in batches:
             rows, starts = [], []
             for i, (doc, keys, at) in enumerate(zip(batch["doc_id"].to_pylist(), batch["keys"].to_pylist(), batch["starts"].to_pylist(), strict=True)):
+                if keys is None:  # settled before
+                    rows.append(i)
+                    starts.append(np.frombuffer(at, np.uint32))
+                    continue
                 if doc != current:
                     seen.update(own)
                     current, own = doc, []
@@ -187,6 +205,16 @@ def _repeats(texts: DataFrame) -> DataFrame:
     return rows.mapInArrow(earlier, f"doc_id {doc_type}, starts binary").groupBy("doc_id").agg(_all("starts"))
 
 
+def _later_copies(keys: np.ndarray, rank: np.ndarray) -> np.ndarray:
+    """Which passages also stand in a document of lower rank."""
+    order = np.lexsort((rank, keys))
+    keys, ranks = keys[order], rank[order]
+    first = np.append(True, keys[1:] != keys[:-1])[: len(keys)]
+    later = np.empty(len(keys), bool)
+    later[order] = ranks > ranks[first][np.cumsum(first) - 1]
+    return later
+
+
 def _all(column: str) -> Column:
     """The bytes of all of a document's rows."""
     return F.aggregate(F.collect_list(column), F.lit(bytearray()), lambda a, x: F.concat(a, x)).alias(column)

@@ -95,6 +95,19 @@ def test_repeated_passages_equal_brute_force(documents):
         assert found[i] == (b" ".join(w for k, w in enumerate(words) if k not in gone).decode() if gone else texts[i]), i
 
 
+def test_frequent_passage_stays_in_its_first_document_only(documents):
+    passage, draw = prose(61, 70), random.Random(7)
+    ids = draw.sample(range(1000), 120)
+    texts = [f"{prose(100 + i, i % 9)} before{i} {passage} after{i} {prose(300 + i, 4)}".strip() for i in range(120)]
+    docs = documents(texts, ids).repartition(5, "doc_id")
+    docs = docs.union(docs.where(f"doc_id in ({min(ids)}, {max(ids)})"))  # repeated rows don't count as earlier
+    found = substring.remove_repeats(docs).collect()
+    assert len(found) == 122
+    for r in found:
+        text = texts[ids.index(r.doc_id)]
+        assert r.text == (text if r.doc_id == min(ids) else " ".join(text.replace(passage, "").split()))
+
+
 def test_digest_of_kept_words(spark, documents, tmp_path):
     documents([prose(41, 60), prose(41, 60) + " tail\nend", None]).write.parquet(str(tmp_path / "documents.parquet"))
     rows = {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in substring.repeat_digests(spark, str(tmp_path)).collect()}
