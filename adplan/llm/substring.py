@@ -143,6 +143,7 @@ def _repeats(texts: DataFrame) -> DataFrame:
     doc_type = texts.schema["doc_id"].dataType.simpleString()
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        turn = TaskContext.get().partitionId()
         for batch in chunks(batches):
             words = split_words(batch["text"])
             near = np.zeros(len(words.hashes) + 1, np.int64)
@@ -157,11 +158,12 @@ def _repeats(texts: DataFrame) -> DataFrame:
             later = _later_copies(keys, pc.rank(batch["doc_id"], tiebreaker="dense").to_numpy()[text])
             own, cuts = np.unique(text[later], return_index=True)
             yield pa.record_batch({
-                "part": pa.array(own % n, pa.int32()),
+                "part": pa.array((turn + np.arange(len(own))) % n, pa.int32()),
                 "doc_id": batch["doc_id"].take(pa.array(own)),
                 "keys": pa.nulls(len(own), pa.binary()),
                 "starts": blobs(np.split((at - words.first[text])[later].astype(np.uint32), cuts[1:]) if len(own) else []),
             })
+            turn += len(own)
             at, keys, text = at[~later], keys[~later], text[~later]
             # Dealt by their lowest block, most neighbouring passages go to the same task.
             order, cuts = deal(mix(lowest(ngrams(words.hashes, BLOCK), PASSAGE - BLOCK + 1)[at]), n)
@@ -198,7 +200,8 @@ def _repeats(texts: DataFrame) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"].take(pa.array(rows, pa.int64())), "starts": blobs(starts)})
 
     hits = _anchor_hits(texts).groupBy("doc_id").agg(_all("hits")).checkpoint()
-    rows = texts.join(hits.hint("shuffle_hash"), "doc_id")
+    # Sorted, so that a task that runs again makes the same chunks and sends the same rows to the same tasks.
+    rows = texts.join(hits.hint("shuffle_hash"), "doc_id").sortWithinPartitions("doc_id")
     rows = rows.mapInArrow(passages, f"part int, doc_id {doc_type}, keys binary, starts binary")
     # In order of documents, a passage seen before stands in an earlier one.
     rows = rows.repartitionById(n, F.col("part")).sortWithinPartitions("doc_id")
