@@ -4,8 +4,8 @@ Each of the four models factorises one interaction table: (line item or
 advertiser) x (keyword or segment), every observed pair rated 1. Pairs are
 split by a stable hash; the model is fitted on training pairs (or on all of
 them with ``refit``) and every entity with factors gets its ``k``
-highest-scoring tactics among all tactics with factors. Hold-out pairs are
-scored for the metrics.
+highest-scoring tactics among all tactics with factors, ties by tactic.
+Hold-out pairs are scored for the metrics.
 
 Ids are mapped to dense ints with ``adplan.operators.indexing.dense_index``,
 which never collects labels to the driver. ALS block counts are settings: the
@@ -112,12 +112,9 @@ def fit_candidates(
     train = indexed if settings.refit else indexed.where(~F.col("is_test"))
     model = estimator(settings).fit(train.select(USER, ITEM, "rating"))
 
-    top = model.recommendForAllUsers(settings.k).select(USER, F.inline("recommendations"))
-    candidates = (
-        top.join(users, USER)
-        .join(items, ITEM)
-        .select(entity, "tactic", F.col("rating").cast("float").alias("score"))
-    )
+    entities = model.userFactors.withColumnRenamed("id", USER).join(users, USER).select(entity, F.col("features").alias("factors"))
+    tactics = model.itemFactors.withColumnRenamed("id", ITEM).join(items, ITEM).select("tactic", F.col("features").alias("factors"))
+    candidates = top_tactics(entities, tactics, entity, settings.k)
 
     test = indexed.where(F.col("is_test"))
     holdout = (
@@ -125,14 +122,8 @@ def fit_candidates(
         .select(entity, "tactic", "rating", F.col("prediction").cast("float").alias("score"))
     )
 
-    factors = (
-        model.userFactors.join(users.withColumnRenamed(USER, "id_int"), F.col("id") == F.col("id_int"))
-        .select(F.lit("entity").alias("side"), F.col(entity).cast("string").alias("id"), F.col("features").alias("factors"))
-        .unionByName(
-            model.itemFactors.join(items.withColumnRenamed(ITEM, "id_int"), F.col("id") == F.col("id_int")).select(
-                F.lit("tactic").alias("side"), F.col("tactic").alias("id"), F.col("features").alias("factors")
-            )
-        )
+    factors = entities.select(F.lit("entity").alias("side"), F.col(entity).cast("string").alias("id"), "factors").unionByName(
+        tactics.select(F.lit("tactic").alias("side"), F.col("tactic").alias("id"), "factors")
     )
 
     metrics = holdout_metrics(marked, holdout)

@@ -1,60 +1,129 @@
 """The best-scoring tactics of each entity, by factors, without scoring all pairs.
 
 A score is the product of two factor vectors, so it is at most the product of
-their lengths. Tactics lie in blocks of falling length: each entity meets the
-first block, then only those that could still beat its k-th best score.
+their lengths. Tactics lie in blocks of falling length: an entity meets the
+first block, then only those that could still beat its k-th best score. Each
+task holds parts of the entities and reads the blocks one by one, so neither
+all tactics nor all scores have to fit into its memory.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adplan.operators.indexing import dense_index
 from adplan.operators.skew import split_join
 
-#: Tactics in a block, and entities that one task scores against a block.
-BLOCK_SIZE = 4096
-ENTITIES_PER_TASK = 20_000
+#: Tactics in a block.
+BLOCK_SIZE = 1024
+#: Entities in a part at most; parts get smaller, down to the second number, while there are fewer than tasks.
+ENTITIES_PER_PART, FEW_ENTITIES = 50_000, 1000
+#: Entities that are scored against a block at once.
+ROWS_AT_ONCE = 1000
 
 
 def _length(factors: str) -> Column:
     return F.sqrt(F.aggregate(factors, F.lit(0.0), lambda total, x: total + x * x))
 
 
-def _score_blocks(asked: DataFrame, tactics: DataFrame, entity_col: str, entity_type: str, parts: int, k: int) -> DataFrame:
-    """The ``k`` best tactics of each row of ``asked`` within the ``scope`` and ``block`` that it names.
+def _matrix(factors: pa.Array) -> np.ndarray:
+    return factors.flatten().to_numpy().astype(np.float64).reshape(len(factors), -1)
 
-    Rows of ``asked`` that name a ``tactic`` have no factors: they leave it out for their entity.
-    """
 
-    def best(own: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
-        columns = [entity_col, "tactic", "score"]
-        left_out, own = own[own["tactic"].notna()], own[own["tactic"].isna()]
-        if own.empty or block.empty:
-            return pd.DataFrame(columns=columns)
-        block = block.sort_values("tactic")
-        factors = np.stack(block["factors"]).astype(np.float64)
-        row = pd.Index(own[entity_col]).get_indexer(left_out[entity_col])
-        column = pd.Index(block["tactic"]).get_indexer(left_out["tactic"])
-        found = []
-        for at in range(0, len(own), 1000):
-            part = own[at : at + 1000]
-            scores = (np.stack(part["factors"]).astype(np.float64) @ factors.T).astype(np.float32)
-            here = (row >= at) & (row < at + 1000) & (column >= 0)
-            scores[row[here] - at, column[here]] = -np.inf
-            order = np.argsort(-scores, axis=1, kind="stable")[:, :k]
-            names = np.repeat(part[entity_col].to_numpy(), order.shape[1])
-            found.append(pd.DataFrame(dict(zip(columns, (names, block["tactic"].to_numpy()[order.ravel()], np.take_along_axis(scores, order, 1).ravel()), strict=True))))
-        found = pd.concat(found)
-        return found[found["score"] > -np.inf]
-
-    asked = asked.withColumn("part", F.pmod(F.xxhash64(entity_col), F.lit(parts)).cast("int"))
-    copies = tactics.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    key = ["scope", "block", "part"]
-    return asked.groupBy(*key).cogroup(copies.groupBy(*key)).applyInPandas(best, f"{entity_col} {entity_type}, tactic string, score float")
+class _Part:
+    """Some entities with the ``k`` best of the tactics that they have met."""
+
+    def __init__(self, entities: pa.Array, factors: pa.Array, k: int):
+        self.entities, self.factors = entities, _matrix(factors)
+        self.lengths = np.linalg.norm(self.factors, axis=1)
+        self.scores = np.full((len(entities), k), -np.inf, np.float32)
+        self.numbers = np.zeros(self.scores.shape, np.int64)
+        self.tactics = np.full(self.scores.shape, None, object)
+
+    def meet(self, block: pa.StructArray, longest: float, left_out: tuple[np.ndarray, np.ndarray]) -> None:
+        """Score a block, sorted by number, for the entities that could gain from it.
+
+        ``left_out``: entities' positions, in order, and the numbers of tactics that they pass over.
+        """
+        # A little more than the bound, as scores are rounded.
+        hopeful = np.flatnonzero(self.lengths * longest * 1.00001 >= self.scores[:, -1])
+        if not len(hopeful):
+            return
+        factors, numbers = _matrix(block.field("factors")).T, block.field("number").to_numpy()
+        tactics = block.field("tactic").to_numpy(zero_copy_only=False)
+        row, column = left_out[0], np.searchsorted(numbers, left_out[1])
+        for at in range(0, len(hopeful), ROWS_AT_ONCE):
+            rows = hopeful[at : at + ROWS_AT_ONCE]
+            scores = (self.factors[rows] @ factors).astype(np.float32)
+            a, b = np.searchsorted(row, [rows[0], rows[-1] + 1])
+            place = np.searchsorted(rows, row[a:b])
+            asked = rows[place] == row[a:b]
+            scores[place[asked], column[a:b][asked]] = -np.inf
+            self._keep_best(rows, scores, numbers, tactics)
+
+    def _keep_best(self, rows: np.ndarray, scores: np.ndarray, numbers: np.ndarray, tactics: np.ndarray) -> None:
+        k = self.scores.shape[1]
+        least = self.scores[rows, -1]
+        if scores.shape[1] > k:
+            least = np.maximum(least, np.partition(scores, -k, axis=1)[:, -k])
+        row, column = np.nonzero((scores >= least[:, None]) & (scores > -np.inf))
+        better, row = np.unique(row, return_inverse=True)
+        rows, old = rows[better], np.repeat(np.arange(len(better)), k)
+        found = scores[better[row], column]
+        row, score = np.append(row, old), np.append(found, self.scores[rows])
+        number, tactic = np.append(numbers[column], self.numbers[rows]), np.append(tactics[column], self.tactics[rows])
+        order = np.lexsort((number, -score, row))
+        best = order[np.searchsorted(row[order], np.arange(len(rows)))[:, None] + np.arange(k)]
+        self.scores[rows], self.numbers[rows], self.tactics[rows] = score[best], number[best], tactic[best]
+
+    def result(self, entity_col: str) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(self.entities), ROWS_AT_ONCE):
+            row, place = np.nonzero(self.scores[at : at + ROWS_AT_ONCE] > -np.inf)
+            row += at
+            yield pa.record_batch({entity_col: self.entities.take(pa.array(row)), "tactic": pa.array(self.tactics[row, place], pa.string()), "score": pa.array(self.scores[row, place])})
+
+
+def _meet_blocks(entity_col: str, k: int):
+    """A function over sorted rows: the entities of a part, then each block after the pairs that leave out its tactics."""
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, part, waiting, left_out = None, None, [], []
+        for batch in batches:
+            kinds = np.column_stack([batch["part"].to_numpy(), batch["kind"].to_numpy()])
+            # Rows of one kind come together, but each block on its own.
+            cut = np.append(True, (kinds[1:] != kinds[:-1]).any(1) | (kinds[1:, 1] == 2))
+            starts = np.flatnonzero(cut)
+            for start, end in zip(starts, np.append(starts[1:], len(kinds)), strict=True):
+                rows = batch.slice(start, end - start)
+                number, kind = kinds[start]
+                if number != current:
+                    if part is not None:
+                        yield from part.result(entity_col)
+                    current, part, waiting, left_out = number, None, [], []
+                if kind == 0:
+                    waiting.append(rows.select([entity_col, "factors"]))
+                    continue
+                if part is None:
+                    own = pa.Table.from_batches(waiting).combine_chunks()
+                    part, waiting = _Part(own[entity_col].chunk(0), own["factors"].chunk(0), k), []
+                if kind == 1:
+                    at = pc.index_in(rows[entity_col], value_set=part.entities)
+                    known = at.is_valid().to_numpy(zero_copy_only=False)
+                    left_out.append(np.stack([at.fill_null(0).to_numpy(zero_copy_only=False), rows["number"].to_numpy(zero_copy_only=False)])[:, known])
+                else:
+                    pairs = np.concatenate([np.empty((2, 0), np.int64), *left_out], axis=1)
+                    part.meet(rows["tactics"].flatten(), rows["longest"][0].as_py(), tuple(pairs[:, np.argsort(pairs[0], kind="stable")]))
+                    left_out = []
+        if part is not None:
+            yield from part.result(entity_col)
+
+    return best
 
 
 def top_tactics(entities: DataFrame, tactics: DataFrame, entity_col: str, k: int, scope: str | None = None, block_size: int = BLOCK_SIZE, left_out: DataFrame | None = None) -> DataFrame:
@@ -64,37 +133,34 @@ def top_tactics(entities: DataFrame, tactics: DataFrame, entity_col: str, k: int
     ``tactics`` holds ``tactic`` and ``factors``. With a ``scope`` column in
     both, an entity meets only the tactics of its own scope. Distinct pairs of
     ``entity_col`` and ``tactic`` in ``left_out``, with the ``scope`` if there is one, are passed over.
+    All rows of an entity come from one task.
     """
     own = (F.col(scope) if scope else F.lit("")).alias("scope")
-    lengths = tactics.select(own, "tactic", "factors", _length("factors").alias("length"))
-    order = dense_index(lengths.select("scope", "tactic", "length"), "tactic", "length", group_col="scope")
-    lengths = lengths.join(order, ["scope", "tactic"]).withColumn("block", F.floor(F.col("idx") / block_size).cast("int")).checkpoint()
-    blocks = lengths.select("scope", "block", "tactic", "factors")
-    # A scope's longest factors of each block, in falling order.
-    longest = lengths.groupBy("scope", "block").agg(F.max("length").alias("length")).groupBy("scope")
-    longest = longest.agg(F.sort_array(F.collect_list("length"), asc=False).alias("longest"))
-    entities = entities.select(own, entity_col, "factors").checkpoint()
+    tasks = int(entities.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Range partitions follow one another, so these numbers rise with the tactic's name.
+    named = tactics.select(own, "tactic", "factors", _length("factors").alias("length")).repartitionByRange("tactic").sortWithinPartitions("tactic")
+    named = named.withColumn("number", F.monotonically_increasing_id()).checkpoint()
+    order = dense_index(named.select("scope", "tactic", "length"), "tactic", "length", group_col="scope")
+    named = named.join(order, ["scope", "tactic"]).withColumn("block", F.floor(F.col("idx") / block_size).cast("int"))
+    blocks = named.groupBy("scope", "block").agg(
+        F.max("length").alias("longest"), F.sort_array(F.collect_list(F.struct("number", "tactic", "factors"))).alias("tactics")
+    )
+    # One row per scope, so broadcasting is safe.
+    count = F.count("*")
+    n_parts = F.greatest(F.ceil(count / ENTITIES_PER_PART), F.least(F.ceil(count / FEW_ENTITIES), F.lit(tasks))).cast("int")
+    sizes = entities.groupBy(own).agg(n_parts.alias("parts"))
+    before = F.sum("parts").over(Window.orderBy("scope").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = F.broadcast(sizes.withColumn("first", F.coalesce(before, F.lit(0)).cast("int")).checkpoint())
+
+    part = (F.col("first") + F.pmod(F.xxhash64(entity_col), F.col("parts"))).cast("int").alias("part")
+    asked = entities.select(own, entity_col, "factors").join(sizes, "scope").select(part, F.lit(-1).alias("block"), F.lit(0).alias("kind"), entity_col, "factors")
+    every_part = F.explode(F.sequence("first", F.col("first") + F.col("parts") - 1)).alias("part")
+    rows = asked.unionByName(blocks.join(sizes, "scope").select(every_part, "block", F.lit(2).alias("kind"), "longest", "tactics"), allowMissingColumns=True)
+    if left_out is None:
+        rows = rows.withColumn("number", F.lit(None).cast("long"))
+    else:
+        pairs = split_join(left_out.select(own, entity_col, "tactic"), named.select("scope", "tactic", "number", "block"), ["scope", "tactic"])
+        rows = rows.unionByName(pairs.join(sizes, "scope").select(part, "block", F.lit(1).alias("kind"), entity_col, "number"), allowMissingColumns=True)
+    dealt = rows.repartitionById(tasks, F.pmod("part", F.lit(tasks))).sortWithinPartitions("part", "block", "kind")
     kind = entities.schema[entity_col].dataType.simpleString()
-    parts = max(1, -(-entities.count() // ENTITIES_PER_TASK))
-    columns = ["scope", "block", entity_col, "factors", "tactic"]
-    if left_out is not None:
-        left_out = split_join(left_out.select(own, entity_col, "tactic"), blocks.drop("factors"), ["scope", "tactic"])
-        left_out = left_out.withColumn("factors", F.lit(None).cast(entities.schema["factors"].dataType)).select(*columns).checkpoint()
-
-    def ask(rows: DataFrame, which: str) -> DataFrame:
-        rows = rows.withColumn("tactic", F.lit(None).cast("string")).select(*columns)
-        rows = rows if left_out is None else rows.union(left_out.where(which))
-        return _score_blocks(rows, blocks, entity_col, kind, parts, k)
-
-    scored = ask(entities.withColumn("block", F.lit(0)), "block = 0")
-    if not blocks.where("block > 0").isEmpty():
-        scored = scored.checkpoint()
-        least = scored.groupBy(entity_col).agg(F.when(F.count("*") >= k, F.min("score")).alias("least"))
-        more = entities.join(least, entity_col, "left").join(longest, "scope").withColumn("length", _length("factors"))
-        # A little more than the bound, as scores are rounded.
-        hopeful = F.filter("longest", lambda x: F.col("least").isNull() | (x * F.col("length") * 1.00001 >= F.col("least")))
-        more = more.withColumn("blocks", F.array_size(hopeful)).where("blocks > 1")
-        more = more.select("scope", entity_col, "factors", F.explode(F.sequence(F.lit(1), F.col("blocks") - 1)).alias("block"))
-        scored = scored.union(ask(more, "block > 0"))
-    rank = F.row_number().over(Window.partitionBy(entity_col).orderBy(F.desc("score"), "tactic"))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).drop("rank")
+    return dealt.mapInArrow(_meet_blocks(entity_col, k), f"{entity_col} {kind}, tactic string, score float")

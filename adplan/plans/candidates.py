@@ -91,7 +91,8 @@ def candidate_model(
         fit = fit_candidates(hist.interactions(setups, kind, path), path, settings)
         fit.model.write().save(posixpath.join(stored, "model"))
         entity = hist.ENTITY_COLUMN[path]
-        candidates = fit.candidates.repartition(entity).sortWithinPartitions(entity)
+        # Each entity's candidates come from one task, so sorting puts them side by side.
+        candidates = fit.candidates.sortWithinPartitions(entity)
         for name, part in {"candidates": candidates, "holdout": fit.holdout, "factors": fit.factors, "metrics": fit.metrics}.items():
             part.write.parquet(posixpath.join(stored, name))
         publish(spark, stored)

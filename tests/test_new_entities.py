@@ -5,8 +5,10 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from adplan.operators import scoring
 from adplan.operators.candidates import CandidateSettings, fit_candidates
 from adplan.operators.folding import fold_in, non_negative_solutions
 from adplan.operators.scoring import top_tactics
@@ -84,6 +86,36 @@ def test_top_tactics_equal_scoring_all_pairs(spark, some_left_out):
         assert sorted(found[entity]) == sorted((-float(s), t) for t, s in scores.items())[:15]
 
 
+def test_blocks_that_cannot_win_are_not_scored(monkeypatch):
+    part = scoring._Part(pa.array(["long", "short"]), pa.array([[2.0, 0.0], [0.0, 1.0]], pa.list_(pa.float32())), 1)
+    scored = []
+    keep = part._keep_best
+    monkeypatch.setattr(part, "_keep_best", lambda rows, *rest: (scored.append(rows.tolist()), keep(rows, *rest)))
+    nothing = np.empty(0, np.int64), np.empty(0, np.int64)
+    for number, factors in enumerate([[3.0, 0.0], [0.0, 2.0], [1.0, 1.0]]):
+        block = pa.array([{"number": number, "tactic": f"t{number}", "factors": factors}], pa.struct({"number": pa.int64(), "tactic": pa.string(), "factors": pa.list_(pa.float32())}))
+        part.meet(block, float(np.linalg.norm(factors)), nothing)
+    assert scored == [[0, 1], [1]]
+    assert part.tactics.tolist() == [["t0"], ["t1"]]
+
+
+def test_candidates_of_a_fit_are_the_best_ties_by_tactic(spark):
+    draw = np.random.default_rng(8)
+    pairs = {(f"li{i}", f"t{t}") for i in range(40) for t in draw.integers(0, 30, 5)}
+    # Tactics of the same line items have the same factors, so they tie.
+    pairs |= {(i, f"{t}{copy}") for i, t in pairs if t == "t7" for copy in "abc"}
+    df = spark.createDataFrame([(*p, 1.0) for p in sorted(pairs)], "line_item_id string, tactic string, rating double")
+    fit = fit_candidates(df, "warm", CandidateSettings(k=6, rank=4, refit=True))
+    factors = {(r["side"], r["id"]): np.array(r["factors"]) for r in fit.factors.collect()}
+    found: dict = {}
+    for r in fit.candidates.collect():
+        found.setdefault(r["line_item_id"], []).append((-r["score"], r["tactic"]))
+    for entity in {i for i, _ in pairs}:
+        scores = [(-float(np.float32(factors["entity", entity] @ x)), t) for (side, t), x in factors.items() if side == "tactic"]
+        assert sorted(found[entity]) == sorted(scores)[:6]
+    fit.release()
+
+
 def test_plans_of_new_line_items(spark, sf001):
     plans = recommend.plan_new_line_items(spark, sf001).collect()
     assert plans and plans[0].asDict().keys() == {"line_item_id", "pos", "tactic", "score", "impression_provided", "cum_impression"}
