@@ -23,6 +23,10 @@ from adplan.settings import checkpoint_dir, output_dir, source_tag
 from adplan.sources import table_path
 from adplan.sources.schemas import CAP_SAMPLES, KW_TARGETING, PACING_SAMPLES, PLAN_REQUESTS, SEG_REACH
 
+#: Input of one batch, unless a number of files is given. Each batch costs a commit of
+#: the whole state and new files, so a table of many small files is not read one by one.
+BATCH_BYTES = 1 << 30
+
 SEGMENT_REACH_SCHEMA = "tactic string, user_reach bigint, measured_at timestamp"
 
 
@@ -32,16 +36,18 @@ def _stream_folders(spark: SparkSession, name: str, source: str) -> tuple[str, s
     return posixpath.join(folder, "progress"), posixpath.join(folder, "output")
 
 
-def read_stream(spark: SparkSession, source: str, schema, max_files: int) -> DataFrame:
+def read_stream(spark: SparkSession, source: str, schema, max_files: int | None = None) -> DataFrame:
     """A file stream of the Parquet table at ``source``: a folder of files, or one file.
 
     A single file is streamed from its folder with a file-name filter, as
-    file streams watch folders.
+    file streams watch folders. A batch takes ``max_files`` files, or else
+    ``BATCH_BYTES``, and always at least one file.
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
+    limit = ("maxFilesPerTrigger", max_files) if max_files else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.schema(schema).option(*limit)
     if fs.exists(path) and fs.getFileStatus(path).isFile():
         folder, name = posixpath.split(source.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
@@ -68,7 +74,7 @@ def keyword_history_stream(setups: DataFrame) -> DataFrame:
 
 
 def run_keyword_history(
-    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source: str, sink: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Ingest every keyword setup file under ``source`` now available; returns the history table."""
     stream = read_stream(spark, source, KW_TARGETING, max_files)
@@ -95,7 +101,7 @@ def stream_keyword_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_segment_reach_latest(
-    spark: SparkSession, source: str, table_dir: str, checkpoint: str, max_files: int = 1
+    spark: SparkSession, source: str, table_dir: str, checkpoint: str, max_files: int | None = None
 ) -> DataFrame:
     """Upsert the current reach per segment from every measurement file under ``source``.
 
@@ -137,7 +143,7 @@ def run_plan_requests(
     setups: DataFrame,
     warm: DataFrame,
     cold: DataFrame,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Answer every request under ``source`` from stored candidates; returns the plan table.
 
@@ -211,7 +217,7 @@ def run_delivery_predictions(
     models: dict[str, PipelineModel],
     sink: str,
     checkpoint: str,
-    max_files: int = 1,
+    max_files: int | None = None,
 ) -> DataFrame:
     """Score every sample file now available with fitted pipelines; returns the prediction table.
 

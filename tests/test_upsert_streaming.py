@@ -72,6 +72,15 @@ def test_keyword_history_stream_survives_a_restart(spark, odd):
     assert rows_of(final.collect()) == rows_of(expected.collect())
 
 
+def test_many_small_files_arrive_in_one_batch(spark, tmp_path):
+    rows = [_setup(f"li{i % 6}", i % 6 + 1, ["Pizza!", None]) for i in range(12)]
+    spark.createDataFrame(rows, KW_TARGETING).repartition(4).write.parquet(str(tmp_path / "in"))
+    for name, limit, batches in (("default", {}, 1), ("limited", {"max_files": 1}, 4)):
+        found = jobs.run_keyword_history(spark, str(tmp_path / "in"), str(tmp_path / name), str(tmp_path / f"{name}-progress"), **limit)
+        assert found.count() == 12
+        assert len([f for f in os.listdir(tmp_path / f"{name}-progress" / "commits") if f.isdigit()]) == batches
+
+
 def test_segment_reach_stream_survives_a_restart(spark, odd):
     scratch = tempfile.mkdtemp(prefix="stream-seg-")
     measurements = read_table(spark, odd, "seg_reach").orderBy(F.col("measured_at").desc())
