@@ -22,10 +22,16 @@ OTHER, END = 0, 1
 STEPS = 32
 TRAIN_LANES = 64
 LANE_WORDS = 1024
+#: Weights that are updated at once, so that they stay in the processor's cache.
+CACHED = 16_384
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+def _sigmoid(x: np.ndarray) -> None:
+    """Replace each value by its logistic function."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    np.reciprocal(x, out=x)
 
 
 def lanes(texts: list[np.ndarray], n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,51 +74,63 @@ class RecurrentModel:
         self.words = scaled(CLASSES, HIDDEN + 1, CLASS_SIZE)
 
     def run(self, read: np.ndarray, state: np.ndarray, trace: list | None = None) -> np.ndarray:
-        """States after each step, from the words read; a column of ones is appended for the output's bias."""
+        """States after each step, from the words read; a column of ones is appended for the output's bias.
+
+        ``trace`` gets what the way back needs of all steps: the states before, both gates and the new states.
+        """
         out = np.ones((*read.shape, HIDDEN + 1), np.float32)
-        for t, x in enumerate(read):
-            state = state * (x != END)[:, None]
-            given = self.inputs[x]
-            gate = _sigmoid(given[:, : 2 * HIDDEN] + state @ self.gates)
-            keep, reset = gate[:, :HIDDEN], gate[:, HIDDEN:]
-            new = np.tanh(given[:, 2 * HIDDEN :] + (reset * state) @ self.candidate)
-            if trace is not None:
-                trace.append((state, keep, reset, new))
-            state = new + keep * (state - new)
+        keeps, resets, news = (self.inputs[:, i * HIDDEN : (i + 1) * HIDDEN][read] for i in range(3))
+        to_keep, to_reset = (np.ascontiguousarray(w) for w in (self.gates[:, :HIDDEN], self.gates[:, HIDDEN:]))
+        befores, going = np.empty_like(news), (read != END)[:, :, None]
+        for t, (before, keep, reset, new) in enumerate(zip(befores, keeps, resets, news, strict=True)):
+            np.multiply(state, going[t], out=before)
+            keep += before @ to_keep
+            reset += before @ to_reset
+            _sigmoid(keep)
+            _sigmoid(reset)
+            new += (reset * before) @ self.candidate
+            np.tanh(new, out=new)
+            state = before - new
+            state *= keep
+            state += new
             out[t, :, :HIDDEN] = state
+        if trace is not None:
+            trace += [befores, keeps, resets, news]
         return out
 
     def log_probabilities(self, states: np.ndarray, target: np.ndarray, gradients: list[np.ndarray] | None = None) -> tuple[np.ndarray, np.ndarray]:
         """Natural log probability of each target; with ``gradients``, also the loss's slope in the states."""
         kind, place = np.divmod(target, CLASS_SIZE)
-        rows = np.arange(len(target))
-        logits = states @ self.classes
-        shares = np.exp(logits)
-        total = shares.sum(1)
-        result = logits[rows, kind] - np.log(total)
-        slope = np.zeros_like(states) if gradients is not None else states
-        if gradients is not None:
-            shares /= total[:, None]
-            shares[rows, kind] -= 1
-            gradients[3] += states.T @ shares
-            slope += shares @ self.classes.T
         order = np.argsort(kind.astype(np.uint8), kind="stable")
-        cuts = np.searchsorted(kind[order], np.arange(CLASSES + 1))
-        for c in range(CLASSES):
-            own = order[cuts[c] : cuts[c + 1]]
-            if not len(own):
-                continue
-            given = states[own]
-            logits = given @ self.words[c]
-            shares = np.exp(logits)
-            total = shares.sum(1)
-            result[own] += logits[np.arange(len(own)), place[own]] - np.log(total)
-            if gradients is not None:
-                shares /= total[:, None]
-                shares[np.arange(len(own)), place[own]] -= 1
-                gradients[4][c] += given.T @ shares
-                slope[own] += shares @ self.words[c].T
-        return result, slope
+        # Sorted by class, the rows of each class are one slice.
+        given, kind, place, rows = states[order], kind[order], place[order], np.arange(len(target))
+        cuts = np.searchsorted(kind, np.arange(CLASSES + 1))
+        own = [(c, slice(cuts[c], cuts[c + 1])) for c in range(CLASSES) if cuts[c] < cuts[c + 1]]
+        shares, inner = given @ self.classes, np.empty((len(given), CLASS_SIZE), np.result_type(given, self.words))
+        for c, at in own:
+            np.matmul(given[at], self.words[c], out=inner[at])
+        found = shares[rows, kind] + inner[rows, place]
+        totals = []
+        for x in (shares, inner):
+            np.exp(x, out=x)
+            totals.append(x @ np.ones(x.shape[1], x.dtype))
+        found -= np.log(totals[0])
+        found -= np.log(totals[1])
+        result = np.empty_like(found)
+        result[order] = found
+        if gradients is None:
+            return result, states
+        for x, total, right in zip((shares, inner), totals, (kind, place), strict=True):
+            x *= (1 / total)[:, None]
+            x[rows, right] -= 1
+        gradients[3] += given.T @ shares
+        slope = shares @ self.classes.T
+        for c, at in own:
+            gradients[4][c] += given[at].T @ inner[at]
+            slope[at] += inner[at] @ self.words[c].T
+        slopes = np.empty_like(slope)
+        slopes[order] = slope
+        return result, slopes
 
     def score(self, texts: list[np.ndarray]) -> np.ndarray:
         """Log probability (base 10) of each whole text, with its end."""
@@ -132,24 +150,35 @@ class RecurrentModel:
         return scores / np.log(10)
 
     def _back(self, read: np.ndarray, trace: list, slopes: np.ndarray, gradients: list[np.ndarray]) -> None:
+        before, keep, reset, new = trace
+        # All that doesn't depend on later steps is worked out for the whole window at once.
+        by_new = (1 - keep) * (1 - new * new)
+        by_keep = (before - new) * keep * (1 - keep)
+        by_reset = before * reset * (1 - reset)
+        going = (read != END)[:, :, None]
+        from_keep, from_reset, from_new = (np.ascontiguousarray(w.T) for w in (self.gates[:, :HIDDEN], self.gates[:, HIDDEN:], self.candidate))
         flow = np.zeros_like(slopes[0])
-        inputs = np.empty((*read.shape, 3 * HIDDEN), np.float32)
         for t in reversed(range(len(read))):
-            state, keep, reset, new = trace[t]
-            flow = flow + slopes[t]
-            d_new = flow * (1 - keep) * (1 - new * new)
-            d_keep = flow * (state - new) * keep * (1 - keep)
-            through = d_new @ self.candidate.T
-            d_reset = through * state * reset * (1 - reset)
-            d_gates = np.concatenate([d_keep, d_reset], 1)
-            gradients[1] += state.T @ d_gates
-            gradients[2] += (reset * state).T @ d_new
-            inputs[t] = np.concatenate([d_gates, d_new], 1)
-            flow = (flow * keep + through * reset + d_gates @ self.gates.T) * (read[t] != END)[:, None]
+            flow += slopes[t]
+            # The factors are replaced by the slopes in what the gates and the new state were made from.
+            by_new[t] *= flow
+            by_keep[t] *= flow
+            through = by_new[t] @ from_new
+            by_reset[t] *= through
+            flow *= keep[t]
+            through *= reset[t]
+            flow += through
+            flow += by_keep[t] @ from_keep
+            flow += by_reset[t] @ from_reset
+            flow *= going[t]
+        flat = lambda x: x.reshape(-1, HIDDEN)
+        gradients[1] += flat(before).T @ (gates := np.concatenate([flat(by_keep), flat(by_reset)], 1))
+        gradients[2] += flat(reset * before).T @ flat(by_new)
+        inputs = np.concatenate([gates, flat(by_new)], 1)
         order = np.argsort(read.ravel(), kind="stable")
         words = read.ravel()[order]
         first = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-        gradients[0][words[first]] += np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], first)
+        gradients[0][words[first]] += np.add.reduceat(inputs[order], first)
 
 
 class Trainer:
@@ -157,18 +186,48 @@ class Trainer:
 
     def __init__(self, model: RecurrentModel):
         self.model = model
-        self.weights = [model.inputs, model.gates, model.candidate, model.classes, model.words]
-        self.first, self.second = [np.zeros_like(w) for w in self.weights], [np.zeros_like(w) for w in self.weights]
+        names = ("inputs", "gates", "candidate", "classes", "words")
+        self.weights = np.concatenate([getattr(model, x).ravel() for x in names])
+        self.slopes, self.first, self.second = (np.zeros_like(self.weights) for _ in range(3))
         self.updates = np.zeros(1, np.float32)
+        # The model's arrays and their gradients are parts of one long array each.
+        self.gradients, at = [], 0
+        for name in names:
+            old = getattr(model, name)
+            setattr(model, name, self.weights[at : at + old.size].reshape(old.shape))
+            self.gradients.append(self.slopes[at : at + old.size].reshape(old.shape))
+            at += old.size
 
     def state(self) -> np.ndarray:
-        return np.concatenate([x.ravel() for x in (*self.weights, *self.first, *self.second, self.updates)])
+        return np.concatenate([self.weights, self.first, self.second, self.updates])
 
     def restore(self, state: np.ndarray) -> None:
-        for x in (*self.weights, *self.first, *self.second, self.updates):
-            x[...] = state[: x.size].reshape(x.shape)
+        for x in (self.weights, self.first, self.second, self.updates):
+            x[...] = state[: x.size]
             state = state[x.size :]
 
+    def _update(self, words: int) -> None:
+        """Change the weights by the gradients of so many words, and clear these."""
+        self.updates += 1
+        past = float(self.updates[0])
+        scale, step = 1 / (1 - 0.99**past), 0.01 / (1 - 0.9**past)
+        for at in range(0, len(self.weights), CACHED):
+            w, g, m, v = (x[at : at + CACHED] for x in (self.weights, self.slopes, self.first, self.second))
+            g /= words
+            m *= 0.9
+            m += 0.1 * g
+            g *= g
+            g *= 0.01
+            v *= 0.99
+            v += g
+            np.multiply(v, scale, out=g)
+            np.sqrt(g, out=g)
+            g += 1e-6
+            np.divide(m, g, out=g)
+            g *= step
+            w -= g
+            g[:] = 0
+
     def learn(self, texts: list[np.ndarray]) -> int:
         """Train once on every word of the texts and their ends; returns how many these are.
 
@@ -185,18 +244,11 @@ class Trainer:
         state = np.zeros((n, HIDDEN), np.float32)
         for t in range(0, length if n else 0, STEPS):
             x, used = read[t : t + STEPS], known[t : t + STEPS]
-            gradients = [np.zeros_like(w) for w in self.weights]
             trace: list = []
             states = model.run(x, state, trace)
             state = states[-1, :, :HIDDEN]
             slopes = np.zeros_like(states)
-            slopes[used] = model.log_probabilities(states[used], target[t : t + STEPS][used], gradients)[1]
-            model._back(x, trace, slopes[:, :, :HIDDEN], gradients)
-            self.updates += 1
-            past = float(self.updates[0])
-            for w, g, m, v in zip(self.weights, gradients, self.first, self.second, strict=True):
-                g /= int(used.sum())
-                m += 0.1 * (g - m)
-                v += 0.01 * (g * g - v)
-                w -= 0.01 * (m / (1 - 0.9**past)) / (np.sqrt(v / (1 - 0.99**past)) + 1e-6)
+            slopes[used] = model.log_probabilities(states[used], target[t : t + STEPS][used], self.gradients)[1]
+            model._back(x, trace, slopes[:, :, :HIDDEN], self.gradients)
+            self._update(int(used.sum()))
         return len(words)
