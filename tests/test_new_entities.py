@@ -7,6 +7,7 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from adplan.operators import scoring
 from adplan.operators.candidates import CandidateSettings, fit_candidates
@@ -86,6 +87,19 @@ def test_top_tactics_equal_scoring_all_pairs(spark, some_left_out):
         assert sorted(found[entity]) == sorted((-float(s), t) for t, s in scores.items())[:15]
 
 
+def test_blocks_go_only_to_tasks_that_need_them(spark):
+    # Factors are set so that only the last line item needs more than the first block.
+    entities = [(f"li{i}", [1.0, 0.0]) for i in range(3000)] + [("far", [0.0, 1.0])]
+    tactics = [(f"t{i:03d}", [1.0 + (400 - i) / 400, 0.0]) for i in range(390)] + [(f"u{i}", [0.0, 0.5]) for i in range(10)]
+    left = spark.createDataFrame(entities, "line_item_id string, factors array<float>")
+    right = spark.createDataFrame(tactics, "tactic string, factors array<float>")
+    dealt = scoring.deal_blocks(left, right, "line_item_id", 5, block_size=10)
+    copies = {r["part"]: r["blocks"] for r in dealt.groupBy("part").agg(F.count_if(F.expr("kind = 2")).alias("blocks"), F.count_if(F.expr("kind = 0")).alias("entities")).where("entities > 100").collect()}
+    assert len(copies) >= 2 and max(copies.values()) <= 2
+    found = {(r["line_item_id"], r["tactic"]) for r in top_tactics(left, right, "line_item_id", 5, block_size=10).where("line_item_id in ('li7', 'far')").collect()}
+    assert found == {("li7", f"t{i:03d}") for i in range(5)} | {("far", f"u{i}") for i in range(5)}
+
+
 def test_blocks_that_cannot_win_are_not_scored(monkeypatch):
     part = scoring._Part(pa.array(["long", "short"]), pa.array([[2.0, 0.0], [0.0, 1.0]], pa.list_(pa.float32())), 1)
     scored = []
