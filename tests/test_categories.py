@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
+from adplan.operators.candidates import fit_candidates_by_scope
 from adplan.plans import candidates, delivery, recommend
+from adplan.settings import checkpoint_dir
 from adplan.sources import read_table
 from adplan.streaming import jobs
 
@@ -35,6 +39,23 @@ def test_one_request_in_a_given_category(spark, odd):
     assert {(r.camp_category, r.route) for r in rows} <= {("travel", "cold")}
 
 
+def test_a_fit_by_scope_checkpoints_ids_but_not_pairs(spark):
+    folder = Path(checkpoint_dir(spark).removeprefix("file:"))
+    size = lambda: sum(f.stat().st_size for f in folder.rglob("*") if f.is_file())
+    sides = F.concat(F.lit("li-"), F.col("id") % 200).alias("line_item_id"), F.concat(F.lit("tactic "), F.floor(F.col("id") / 200)).alias("tactic")
+    pairs = spark.range(20_000).select(F.lit("travel").alias("camp_category"), *sides, F.lit(1.0).alias("rating"))
+    before = size()
+    found = fit_candidates_by_scope(pairs, "warm", "camp_category")
+    assert size() - before < 3 * 20_000
+    assert found.groupBy("line_item_id").count().where("count = 15").count() == 200
+
+
+def test_a_fit_by_scope_without_training_pairs_is_empty(spark):
+    pairs = spark.createDataFrame([], "camp_category string, advertiser_id bigint, tactic string, rating double")
+    found = fit_candidates_by_scope(pairs, "cold", "camp_category")
+    assert found.columns == ["camp_category", "advertiser_id", "tactic", "score"] and found.isEmpty()
+
+
 def test_tuning_counts_servable_pairs_and_chooses_the_best(spark, odd):
     rows = candidates.tune_keyword_model(spark, odd).collect()
     assert len(rows) == 4 and len({r.n_scored for r in rows}) == 1
